@@ -1,43 +1,22 @@
-"""The cost dimension: its placeholder member, point-in-time lookup and reports on its history."""
+"""The cost dimension: point-in-time lookup, takeover of an older history, and reports."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_array, date_literal
 from tallyhouse.functions.text import normalised_sku, trimmed
 from tallyhouse.operators import history
 from tallyhouse.operators.constraints import history_violations
-from tallyhouse.operators.history import COST_HISTORY, UNKNOWN_KEY, UNKNOWN_MEMBER
+from tallyhouse.operators.history import COST_HISTORY
 from tallyhouse.operators.rows import splittable, stack
-from tallyhouse.runtime import local_frame
-from tallyhouse.schema.rules import OPEN_END
-from tallyhouse.schema.tables import DIM_PRODUCT_COST
-
-# The member that a sale without a known cost points to. It is never current.
-UNKNOWN_COST = {
-    "cost_key": UNKNOWN_KEY,
-    "sku": UNKNOWN_MEMBER,
-    "unit_cost": 0,
-    "supplier_id": UNKNOWN_MEMBER,
-    "currency": "NZD",
-    "uom": "each",
-    "effective_from": COST_HISTORY.first_effective_from,
-    "effective_to": OPEN_END,
-    "is_current": False,
-}
 
 # The kinds of change that buyers can declare.
 DECLARED_KINDS = ("new", "discontinued", "both", "unit_cost", "supplier", "uom")
 
 
-def unknown_cost(spark: SparkSession) -> DataFrame:
-    """Give the placeholder member as a row of the cost dimension."""
-    return local_frame(spark, [UNKNOWN_COST], DIM_PRODUCT_COST.columns)
-
-
 def with_cost(
     rows: DataFrame, costs: DataFrame, day: str, known_by: str | None = None
 ) -> DataFrame:

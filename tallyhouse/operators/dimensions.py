@@ -113,11 +113,15 @@ def upsert(stored: DataFrame, members: DataFrame, key: str, surrogate: str) -> D
 
 
 def _latest_members(rows: DataFrame, key: str, rank_in_drop: Column) -> DataFrame:
-    """Keep each key's highest-ranking row of its latest drop, and note when it first came."""
-    attributes = [name for name in rows.columns if name not in (key, "drop_date")]
+    """Keep each key's highest-ranking row of its latest drop, and note when it first came.
+
+    The key is read from the winning row, not from the grouping. That has the effect of
+    :func:`~tallyhouse.operators.rows.splittable` without its extra stage.
+    """
+    row = F.struct(*(name for name in rows.columns if name != "drop_date"))
     members = rows.groupBy(key).agg(
-        F.max_by(F.struct(*attributes), F.struct("drop_date", rank_in_drop)).alias("latest"),
+        F.max_by(row, F.struct("drop_date", rank_in_drop)).alias("latest"),
         F.min("drop_date").alias("first_drop_date"),
         F.max("drop_date").alias("last_drop_date"),
     )
-    return members.select(key, "latest.*", "first_drop_date", "last_drop_date")
+    return members.select("latest.*", "first_drop_date", "last_drop_date")

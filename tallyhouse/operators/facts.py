@@ -77,6 +77,7 @@ def screen(
     stores: DataFrame,
     calendar: Period,
     as_of_drop: bool = False,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """Clean raw rows, look up their keys and give each the ``reason`` why it cannot load, if any.
 
@@ -90,17 +91,22 @@ def screen(
         stores: The store dimension.
         calendar: The days that facts may be dated on.
         as_of_drop: Count a member as known only from the drop that first delivered it.
+        labels: Attributes of the two dimensions to bring along, which saves joining them again.
     """
 
-    def resolved(rows: DataFrame, column: str, members: DataFrame, surrogate: str) -> DataFrame:
-        known = members.toDF("_member", surrogate, "_since")
+    def resolved(rows: DataFrame, column: str, members: DataFrame, key: str, surrogate: str):
+        known = members.selectExpr(
+            f"{key} AS _member",
+            "first_drop_date AS _since",
+            surrogate,
+            *(label for label in labels if label in members.columns),
+        )
         match = f"{column} = _member" + (" AND _since <= drop_date" if as_of_drop else "")
         return rows.join(known, F.expr(match), "left").drop("_member", "_since")
 
-    sites = stores.select("store_id", "store_key", "first_drop_date")
-    skus = products.select("sku", "product_key", "first_drop_date")
-    rows = resolved(spec.clean(raw, spec.place), spec.site, sites, spec.site_key)
-    rows = resolved(rows, "sku", skus, "product_key")
+    rows = spec.clean(raw, spec.place)
+    rows = resolved(rows, spec.site, stores, "store_id", f"store_key AS {spec.site_key}")
+    rows = resolved(rows, "sku", products, "sku", "product_key")
     day = F.col(spec.table.dated_by)
     in_calendar = day.between(date_literal(calendar.start), date_literal(calendar.end))
     reason = (

@@ -5,17 +5,18 @@ a list is merged, the current versions equal that list. So each list only has to
 the one before it, which is one window over a member's rows: at most one row per list.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_array, date_literal
 from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.rows import new_key, stack
 from tallyhouse.runtime import local_frame
+from tallyhouse.schema.columns import empty_frame
 from tallyhouse.schema.rules import OPEN_END
 from tallyhouse.schema.tables import DIM_PRODUCT_COST, DIM_PRODUCT_HISTORY, Table
 
@@ -50,6 +51,7 @@ class HistorySpec:
         first_effective_from: Where the versions of the very first list start, so that older facts
             find them. None starts them on the list's own date.
         extracted_at: The timestamp whose latest value dates a list. None uses the drop date.
+        placeholder: The attributes of a member for facts without a version to point to, if any.
     """
 
     table: Table
@@ -58,6 +60,7 @@ class HistorySpec:
     overwritten: tuple[str, ...] = ()
     first_effective_from: date | None = None
     extracted_at: str | None = None
+    placeholder: Mapping[str, object] | None = None
 
     @property
     def attributes(self) -> tuple[str, ...]:
@@ -72,6 +75,7 @@ COST_HISTORY = HistorySpec(
     overwritten=("currency", "uom"),
     first_effective_from=date(2000, 1, 1),
     extracted_at="extracted_at",
+    placeholder={"unit_cost": 0, "supplier_id": UNKNOWN_MEMBER, "currency": "NZD", "uom": "each"},
 )
 
 PRODUCT_HISTORY = HistorySpec(
@@ -120,6 +124,21 @@ def deliveries(
     return dated
 
 
+def new_dimension(spark: SparkSession, spec: HistorySpec) -> DataFrame:
+    """Give a dimension without history: only its placeholder, which is never current."""
+    if spec.placeholder is None:
+        return empty_frame(spark, spec.table.columns)
+    member = {
+        spec.table.surrogate: UNKNOWN_KEY,
+        spec.key: UNKNOWN_MEMBER,
+        **spec.placeholder,
+        "effective_from": spec.first_effective_from or date.min,
+        "effective_to": OPEN_END,
+        "is_current": False,
+    }
+    return local_frame(spark, [member], spec.table.columns)
+
+
 def real_versions(dimension: DataFrame, spec: HistorySpec) -> DataFrame:
     """Leave out a dimension's placeholder member."""
     placeholder = f"{spec.table.surrogate} = {UNKNOWN_KEY} AND {spec.key} = '{UNKNOWN_MEMBER}'"

@@ -9,6 +9,9 @@ from tallyhouse.operators.costs import with_cost
 from tallyhouse.operators.history import COST_HISTORY, real_versions
 from tallyhouse.operators.rows import top_rows
 
+# The attributes of stores and products that the mart is broken down by.
+LABELS = ("region", "store_type", "category")
+
 # Stands in for a missing region or store type, so that the mart's key is never null.
 UNKNOWN_LABEL = "Unknown"
 
@@ -21,8 +24,15 @@ def store_labels(stores: DataFrame) -> DataFrame:
     return stores.select("store_id", "region", "store_type").fillna(UNKNOWN_LABEL)
 
 
-def daily_margin(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Sum sales by day, region, store type and category, at the cost pinned on each sale.
+def with_labels(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the present ``LABELS`` of each sale's store and product."""
+    return sales.join(store_labels(stores), "store_id").join(
+        products.select("sku", "category"), "sku"
+    )
+
+
+def daily_margin(labelled_sales: DataFrame) -> DataFrame:
+    """Sum sales by day and ``LABELS``, at the cost pinned on each sale.
 
     Returns keep their negative sign. ``total_cost`` covers sales only, while ``gross_margin`` also
     gives back the cost of returned goods.
@@ -31,10 +41,9 @@ def daily_margin(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Da
     sold, cost = ~returned, F.expr(_LINE_COST)
     margin, revenue = F.sum(F.expr(_LINE_MARGIN)), F.sum("total_amount")
     return (
-        sales.join(store_labels(stores), "store_id")
-        .join(products.select("sku", "category"), "sku")
+        labelled_sales.fillna(UNKNOWN_LABEL, list(LABELS))
         .withColumnRenamed("transaction_date", "summary_date")
-        .groupBy("summary_date", "region", "store_type", "category")
+        .groupBy("summary_date", *LABELS)
         .agg(
             F.count_if(sold).alias("transaction_count"),
             sum_where(sold, "quantity").alias("units_sold"),

@@ -2,6 +2,7 @@
 
 from tallyhouse.errors import EmptyFeedError
 from tallyhouse.operators import facts
+from tallyhouse.operators.history import COST_HISTORY
 from tallyhouse.plans import dimensions, histories, inspection, marts
 from tallyhouse.plans.loads import load_fact
 from tallyhouse.runtime import in_parallel
@@ -14,7 +15,7 @@ def initialise(warehouse: Warehouse) -> None:
     """Publish a warehouse without facts: its calendar and the placeholder cost. Nothing is lost."""
     with warehouse.transaction() as tx:
         dimensions.load_calendar(tx)
-        histories.seed_unknown_cost(tx)
+        histories.initialise(tx, COST_HISTORY)
 
 
 def backfill(warehouse: Warehouse, source: FeedSource) -> None:

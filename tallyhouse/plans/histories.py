@@ -54,6 +54,7 @@ def merge_history(
     elif arrived:
         no_changes = empty_frame(tx.spark, tables.CHANGE_LOG.columns)
         tx.append(tables.MERGE_LOG, history.merge_counts(arrived, no_changes, spec))
+    initialise(tx, spec)
     return arrived
 
 
@@ -64,20 +65,17 @@ def clean_cost_lists(tx: Transaction, raw: DataFrame) -> DataFrame:
     return positive
 
 
-def seed_unknown_cost(tx: Transaction) -> None:
-    """Give a new cost dimension the member that orphan sales point to."""
-    if not tx.loads(tables.DIM_PRODUCT_COST):
-        tx.append(tables.DIM_PRODUCT_COST, costs.unknown_cost(tx.spark))
+def initialise(tx: Transaction, spec: HistorySpec) -> None:
+    """Store a dimension's placeholder member, unless the dimension exists."""
+    if not tx.loads(spec.table):
+        tx.append(spec.table, history.new_dimension(tx.spark, spec))
 
 
 def merge_costs(
     tx: Transaction, raw: DataFrame, effective_date: date | None = None
 ) -> list[Delivery]:
     """Clean raw cost lists and merge them into the cost dimension."""
-    lists, _ = in_parallel(
-        tx.spark, lambda: clean_cost_lists(tx, raw), lambda: seed_unknown_cost(tx)
-    )
-    return merge_history(tx, COST_HISTORY, lists, effective_date)
+    return merge_history(tx, COST_HISTORY, clean_cost_lists(tx, raw), effective_date)
 
 
 def take_over_costs(tx: Transaction, legacy: DataFrame, raw: DataFrame) -> list[Delivery]:
@@ -93,7 +91,7 @@ def take_over_costs(tx: Transaction, legacy: DataFrame, raw: DataFrame) -> list[
         tx.spark,
         lambda: clean_cost_lists(tx, raw),
         lambda: legacy.agg(F.max("cost_key")).first()[0],
-        lambda: seed_unknown_cost(tx),
+        lambda: initialise(tx, COST_HISTORY),
     )
     merged = (each for each in history.deliveries(lists, COST_HISTORY) if each.merged)
     takeover = next((delivery.effective_date for delivery in merged), None)
@@ -132,7 +130,8 @@ def _apply(
         first_load=not _has_versions(tx, spec),
     )
     plan = materialise(plan)
-    dimension = stack([stored.where("NOT is_current"), history.versions(plan, spec)])
+    before = stored if tx.loads(spec.table) else history.new_dimension(tx.spark, spec)
+    dimension = stack([before.where("NOT is_current"), history.versions(plan, spec)])
     changes = history.change_log(plan, spec)
     changes = changes.withColumn("dag_run_id", run_of_drop(F.col("drop_date")))
     in_parallel(

@@ -142,7 +142,8 @@ def update_positions(tx: Transaction) -> None:
 
 
 def _margin(tx: Transaction, fact: DataFrame) -> DataFrame:
-    return margin.daily_margin(fact, tx.read(tables.DIM_PRODUCT), tx.read(tables.DIM_STORE))
+    products, stores = tx.read(tables.DIM_PRODUCT), tx.read(tables.DIM_STORE)
+    return margin.daily_margin(margin.with_labels(fact, products, stores))
 
 
 def _dimension_loads(tx: Transaction) -> list[str]:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import EmptyFeedError
 from tallyhouse.operators import alerts, feed_checks
-from tallyhouse.plans.audit import quarantine
+from tallyhouse.plans.audit import LANDED_PLACE, quarantine
 from tallyhouse.runtime import in_parallel, materialise
 from tallyhouse.schema import feeds, tables
 from tallyhouse.schema.feeds import Feed
 from tallyhouse.sources import uploads
+from tallyhouse.sources.extracts import ExtractFiles
 from tallyhouse.storage import Transaction
 
 
@@ -47,6 +48,16 @@ def warn_of_orphans(tx: Transaction, orphans: DataFrame, drops: DataFrame) -> No
     tx.add_absent(tables.ALERTS, raised.join(drops, "drop_date", "left_semi"))
 
 
+def quarantine_malformed(tx: Transaction, files: ExtractFiles) -> None:
+    """Quarantine the lines of a day's extract files that cannot be read."""
+
+    def set_aside(feed: Feed) -> None:
+        faulty = files.parse(feed).where("problem IS NOT NULL")
+        quarantine(tx, feed.name, faulty.select(*LANDED_PLACE, "problem", "text"), F.col("problem"))
+
+    in_parallel(tx.spark, *(partial(set_aside, feed) for feed in feeds.DAILY + feeds.MASTER))
+
+
 def stage_uploads(tx: Transaction, files: DataFrame, feed: Feed, append: bool = False) -> DataFrame:
     """Stage the typed rows of a feed's uploads, and quarantine bad lines and refused files.
 

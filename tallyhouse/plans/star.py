@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import (
     cleaning,
-    costs,
     dimensions,
     facts,
     history,
@@ -18,7 +17,7 @@ from tallyhouse.operators import (
 )
 from tallyhouse.operators.history import COST_HISTORY
 from tallyhouse.operators.reconciliation import Extent
-from tallyhouse.operators.rows import splittable, stack
+from tallyhouse.operators.rows import stack
 from tallyhouse.policy import DEFAULT_POLICY, Policy
 from tallyhouse.runtime import materialise
 from tallyhouse.schema import feeds, tables
@@ -66,19 +65,19 @@ class Star:
     def products(self) -> DataFrame:
         """The product dimension."""
         members = dimensions.product_members(self._feeds.read(feeds.PRODUCTS))
-        return splittable(members.withColumnRenamed("row_id", "product_key"))
+        return members.withColumnRenamed("row_id", "product_key")
 
     @_stored_as(tables.DIM_STORE)
     def stores(self) -> DataFrame:
         """The store dimension."""
         members = dimensions.store_members(self._feeds.read(feeds.STORES))
-        return splittable(members.withColumnRenamed("row_id", "store_key"))
+        return members.withColumnRenamed("row_id", "store_key")
 
     @_stored_as(tables.DIM_PRODUCT_COST)
     def costs(self) -> DataFrame:
         """The cost dimension, with its placeholder member."""
         versions = history.versions(self._cost_merge, COST_HISTORY)
-        return stack([versions, costs.unknown_cost(self._spark)])
+        return stack([versions, history.new_dimension(self._spark, COST_HISTORY)])
 
     @_stored_as(tables.CHANGE_LOG)
     def change_log(self) -> DataFrame:
@@ -113,7 +112,7 @@ class Star:
     @_stored_as(tables.DAILY_MARGIN)
     def daily_margin(self) -> DataFrame:
         """The daily margin mart."""
-        return margin.daily_margin(self.sales, self.products, self.stores)
+        return margin.daily_margin(self.sales)
 
     @_stored_as(tables.RECONCILIATION_SCOPE)
     def scope(self) -> DataFrame:
@@ -145,8 +144,8 @@ class Star:
 
     def screened(self, spec: facts.FactSpec) -> DataFrame:
         """Screen a fact's landed feed against the dimensions."""
-        raw = self._feeds.read(spec.feed)
-        return facts.screen(raw, spec, self.products, self.stores, self._policy.calendar)
+        raw, calendar = self._feeds.read(spec.feed), self._policy.calendar
+        return facts.screen(raw, spec, self.products, self.stores, calendar, labels=margin.LABELS)
 
     @cached_property
     def stock_events(self) -> DataFrame:

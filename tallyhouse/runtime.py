@@ -21,13 +21,26 @@ _REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Defaults for a session that this library starts itself.
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A load runs hundreds of generated classes, and again on every batch; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression doubles the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let Spark free materialised rows once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one, with the settings that the jobs rely on."""
     builder = SparkSession.builder.appName("tallyhouse").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
+        map={**_SESSION_DEFAULTS, **(settings or {})}
     )
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
