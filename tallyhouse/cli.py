@@ -14,11 +14,12 @@ from tallyhouse import queries
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators import facts
-from tallyhouse.plans import backfill, daily, inspection
+from tallyhouse.plans import backfill, daily, inspection, marts
 from tallyhouse.policy import DEFAULT_POLICY, Period, Policy, Thresholds
 from tallyhouse.runtime import build_session
 from tallyhouse.schema import feeds, tables
 from tallyhouse.sources import arrival, uploads
+from tallyhouse.sources.arrival import Patience
 from tallyhouse.sources.extracts import ExtractFiles
 from tallyhouse.sources.landed import LandedFeeds
 from tallyhouse.storage import Warehouse
@@ -52,16 +53,19 @@ def _init(spark: SparkSession, options: Options) -> None:
 
 def _daily(spark: SparkSession, options: Options) -> None:
     """Run the daily load for one landed drop or a range. Fails unless every run ends well."""
-    warehouse = _warehouse(spark, options)
+    warehouse, source = _warehouse(spark, options), LandedFeeds(spark, options.feeds)
     first, last = options.drop or options.first, options.drop or options.last
-    daily.run_drops(warehouse, LandedFeeds(spark, options.feeds), first, last, options.stop_after)
+    if options.drop and options.wait:
+        arrival.wait_for_drop(source, options.drop, Patience(timeout=options.wait))
+    daily.run_drops(warehouse, source, first, last, options.stop_after, options.drops_per_pass)
     _report_runs(warehouse, first, last)
 
 
 def _extracts(spark: SparkSession, options: Options) -> None:
     """Wait for one day's CSV and JSON extract files, and run the daily load on them."""
     warehouse = _warehouse(spark, options)
-    daily.run_extracts(warehouse, ExtractFiles(spark, options.files, options.drop), options.timeout)
+    files = ExtractFiles(spark, options.files, options.drop)
+    daily.run_extracts(warehouse, files, Patience(timeout=options.wait))
     _report_runs(warehouse, options.drop, options.drop)
 
 
@@ -72,6 +76,14 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     inspection.control_totals(warehouse.snapshot()).show(truncate=False)
 
 
+def _rebuild(spark: SparkSession, options: Options) -> None:
+    """Rebuild the margin and reconciliation marts from the stored facts."""
+    _published(spark, options)
+    with _warehouse(spark, options).transaction() as tx:
+        marts.rebuild_margin(tx)
+        marts.refresh_reconciliation(tx, rebuild=True)
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Process the drops that have landed since a streaming job last ran."""
     warehouse, every = _warehouse(spark, options), options.every
@@ -135,6 +147,14 @@ def _check(spark: SparkSession, options: Options) -> None:
     log.info("All constraints hold")
 
 
+def _unused(spark: SparkSession, options: Options) -> None:
+    """List the folders that the published tables no longer use."""
+    state = _published(spark, options).snapshot()
+    for table in tables.ALL:
+        for folder in state.unused_folders(table):
+            print(folder)
+
+
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     thresholds = Thresholds(options.alert_units, options.alert_share)
     policy = Policy(Period(*options.calendar), thresholds, options.scope_days)
@@ -206,9 +226,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_init, writing)
     command(_backfill, writing, landed)
+    command(_rebuild, writing)
 
     sub = command(_daily, writing, landed)
     sub.add_argument("--drop", type=day, help="run only this drop date")
+    sub.add_argument("--wait", type=float, help="seconds to wait for all four feeds of --drop")
+    sub.add_argument("--drops-per-pass", type=int, help="split a long range into several passes")
     sub.add_argument("--first", type=day, default=date.min)
     sub.add_argument("--last", type=day, default=date.max)
     sub.add_argument("--stop-after", choices=daily.TASK_NAMES, default=daily.TASK_NAMES[-1])
@@ -216,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_extracts, writing)
     sub.add_argument("--files", required=True, help="the folder of the day's files")
     sub.add_argument("--drop", type=day, required=True, help="the date to load them under")
-    sub.add_argument("--timeout", type=float, default=arrival.TIMEOUT_SECONDS, help="in seconds")
+    sub.add_argument("--wait", type=float, default=Patience().timeout, help="at most, in seconds")
 
     sub = command(_stream, writing, landed, streaming)
     sub.add_argument("job", choices=_STREAMS)
@@ -236,4 +259,5 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_tables, reading)
     command(_check, reading)
+    command(_unused, reading)
     return parser

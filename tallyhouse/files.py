@@ -29,6 +29,11 @@ class Location:
         """Tell whether anything is stored here."""
         return self._system.exists(self._path)
 
+    def names(self, pattern: str) -> list[str]:
+        """List the entries of this folder that match a glob."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return [match.getPath().getName() for match in matches or ()]
+
     def last_match(self, pattern: str) -> "Location | None":
         """Return the entry of this folder that matches a glob and sorts last by name."""
         matches = self._system.globStatus((self / pattern)._path)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.rows import top_rows
+from tallyhouse.operators.rows import stack, top_rows
 from tallyhouse.operators.run_log import drop_of_run, run_of_drop
 from tallyhouse.schema import feeds
 from tallyhouse.schema.tables import ALERTS, STAGING, STOCK_RECONCILIATION, Table
@@ -70,10 +70,18 @@ def raise_per_drop(
         order: Which rows come first, and so become the samples.
     """
     counts = offenders.groupBy("drop_date").agg(F.count("*").alias("affected_rows"))
-    first_rows = top_rows(offenders, ["drop_date"], order, SAMPLE_SIZE, "sample_no")
-    ordered = F.sort_array(F.collect_list(F.struct("sample_no", sample.alias("sample"))))
-    samples = first_rows.groupBy("drop_date").agg(ordered["sample"].alias(kind.sample_field))
-    alerts = counts.join(samples, "drop_date").select(
+    samples = top_rows(offenders, ["drop_date"], order, SAMPLE_SIZE, "sample_no").select(
+        "drop_date", F.struct("sample_no", sample.alias("sample")).alias("numbered")
+    )
+    findings = (
+        stack([counts, samples])
+        .groupBy("drop_date")
+        .agg(
+            F.max("affected_rows").alias("affected_rows"),
+            F.sort_array(F.collect_list("numbered"))["sample"].alias(kind.sample_field),
+        )
+    )
+    alerts = findings.select(
         "drop_date",
         run_of_drop(F.col("drop_date")).alias("dag_run_id"),
         F.lit(kind.severity).alias("alert_severity"),

@@ -16,7 +16,6 @@ from tallyhouse.functions.dates import date_array, date_literal
 from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.rows import new_key, stack
 from tallyhouse.runtime import local_frame
-from tallyhouse.schema.columns import empty_frame
 from tallyhouse.schema.rules import OPEN_END
 from tallyhouse.schema.tables import DIM_PRODUCT_COST, DIM_PRODUCT_HISTORY, Table
 
@@ -124,10 +123,8 @@ def deliveries(
     return dated
 
 
-def new_dimension(spark: SparkSession, spec: HistorySpec) -> DataFrame:
-    """Give a dimension without history: only its placeholder, which is never current."""
-    if spec.placeholder is None:
-        return empty_frame(spark, spec.table.columns)
+def placeholder_member(spark: SparkSession, spec: HistorySpec) -> DataFrame:
+    """Give the spec's placeholder as a row of the dimension. It is never current."""
     member = {
         spec.table.surrogate: UNKNOWN_KEY,
         spec.key: UNKNOWN_MEMBER,

@@ -30,6 +30,15 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key), list(key), "left_anti")
 
 
+def in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Keep the stored rows that lie between a batch's lowest and highest value of a column.
+
+    Ids grow over time, so Parquet statistics let this skip most of a large table.
+    """
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(lowest, highest))
+
+
 def missing_keys(wanted: DataFrame, present: DataFrame) -> DataFrame:
     """Give the distinct rows of ``wanted`` that ``present`` lacks, ignoring rows with a null.
 

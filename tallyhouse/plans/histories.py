@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -66,9 +67,9 @@ def clean_cost_lists(tx: Transaction, raw: DataFrame) -> DataFrame:
 
 
 def initialise(tx: Transaction, spec: HistorySpec) -> None:
-    """Store a dimension's placeholder member, unless the dimension exists."""
-    if not tx.loads(spec.table):
-        tx.append(spec.table, history.new_dimension(tx.spark, spec))
+    """Store a dimension's placeholder member, unless that has been done."""
+    for member in _placeholder_due(tx, spec):
+        tx.append(spec.table, member)
 
 
 def merge_costs(
@@ -82,16 +83,16 @@ def take_over_costs(tx: Transaction, legacy: DataFrame, raw: DataFrame) -> list[
     """Start the cost dimension from another system's history, then merge the new cost lists.
 
     Inherited versions keep their keys, and no key of that system is ever given out again. SKUs
-    whose history cannot be trusted go to the quarantine and start afresh.
+    whose history cannot be trusted go to the quarantine and start afresh. The placeholder member is
+    left to the first ordinary merge.
     """
     dimension = tables.DIM_PRODUCT_COST
     if _has_versions(tx, COST_HISTORY):
         raise TallyhouseError(f"{dimension.name} already has a history of its own")
-    lists, highest_key, _ = in_parallel(
+    lists, highest_key = in_parallel(
         tx.spark,
         lambda: clean_cost_lists(tx, raw),
         lambda: legacy.agg(F.max("cost_key")).first()[0],
-        lambda: initialise(tx, COST_HISTORY),
     )
     merged = (each for each in history.deliveries(lists, COST_HISTORY) if each.merged)
     takeover = next((delivery.effective_date for delivery in merged), None)
@@ -103,7 +104,7 @@ def take_over_costs(tx: Transaction, legacy: DataFrame, raw: DataFrame) -> list[
         lambda: tx.append(dimension, screened.where("reason IS NULL")),
         lambda: quarantine(tx, feeds.LEGACY_COSTS.name, set_aside, F.col("reason"), ["cost_key"]),
     )
-    return merge_history(tx, COST_HISTORY, lists)
+    return merge_history(tx, replace(COST_HISTORY, placeholder=None), lists)
 
 
 def merge_product_history(tx: Transaction, catalog: DataFrame) -> list[Delivery]:
@@ -130,8 +131,8 @@ def _apply(
         first_load=not _has_versions(tx, spec),
     )
     plan = materialise(plan)
-    before = stored if tx.loads(spec.table) else history.new_dimension(tx.spark, spec)
-    dimension = stack([before.where("NOT is_current"), history.versions(plan, spec)])
+    closed = stored.where("NOT is_current")
+    dimension = stack([closed, history.versions(plan, spec), *_placeholder_due(tx, spec)])
     changes = history.change_log(plan, spec)
     changes = changes.withColumn("dag_run_id", run_of_drop(F.col("drop_date")))
     in_parallel(
@@ -143,5 +144,14 @@ def _apply(
     )
 
 
+def _placeholder_due(tx: Transaction, spec: HistorySpec) -> list[DataFrame]:
+    """Give the dimension's placeholder member the first time only. The caller must store it."""
+    mark = f"{spec.table.name} has its placeholder"
+    if spec.placeholder is None or tx.marks.get(mark):
+        return []
+    tx.marks[mark] = True
+    return [history.placeholder_member(tx.spark, spec)]
+
+
 def _has_versions(tx: Transaction, spec: HistorySpec) -> bool:
     return not history.real_versions(tx.read(spec.table), spec).isEmpty()

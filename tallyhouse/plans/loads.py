@@ -83,7 +83,8 @@ def load_fact(
 
     def set_aside() -> None:
         reason = F.when(F.col("reason") == RULE_BROKEN, first_broken(spec.table.rules))
-        quarantine(tx, spec.feed.name, rejected, F.coalesce(reason, "reason"), spec.arrival)
+        own_fields = rejected.drop(*spec.table.parents)
+        quarantine(tx, spec.feed.name, own_fields, F.coalesce(reason, "reason"), spec.arrival)
 
     def alert() -> None:
         if any(drop.violations for drop in drops):

@@ -18,9 +18,6 @@ from tallyhouse.storage import Transaction
 
 log = logging.getLogger(__name__)
 
-# The margin mart is small, so it is gathered into one folder again once it has this many.
-MAX_MARGIN_LOADS = 30
-
 # What an alert shows of a flagged stock position.
 VARIANCE_SAMPLE = (
     *reconciliation.POSITION,
@@ -58,8 +55,7 @@ def update_margin(tx: Transaction) -> list[date] | None:
     dates = distinct_dates(tx.take_unseen(tables.FACT_SALES, mart.name), "transaction_date")
     if dates:
         tx.replace_dates(mart, _margin(tx, tx.read(tables.FACT_SALES, dates)), dates)
-    if len(tx.loads(mart)) > MAX_MARGIN_LOADS:
-        tx.replace(mart, tx.read(mart).hint("rebalance"))
+        tx.compact(mart)
     return dates
 
 

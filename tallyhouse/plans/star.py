@@ -1,6 +1,6 @@
 """The star schema for reading: from a published warehouse, or derived on the spot from raw feeds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +77,7 @@ class Star:
     def costs(self) -> DataFrame:
         """The cost dimension, with its placeholder member."""
         versions = history.versions(self._cost_merge, COST_HISTORY)
-        return stack([versions, history.new_dimension(self._spark, COST_HISTORY)])
+        return stack([versions, history.placeholder_member(self._spark, COST_HISTORY)])
 
     @_stored_as(tables.CHANGE_LOG)
     def change_log(self) -> DataFrame:
@@ -112,7 +112,8 @@ class Star:
     @_stored_as(tables.DAILY_MARGIN)
     def daily_margin(self) -> DataFrame:
         """The daily margin mart."""
-        return margin.daily_margin(self.sales)
+        labelled = self._fact(facts.SALES, margin.LABELS)
+        return margin.daily_margin(facts.pin_costs(labelled, self.costs))
 
     @_stored_as(tables.RECONCILIATION_SCOPE)
     def scope(self) -> DataFrame:
@@ -142,10 +143,10 @@ class Star:
         """The task attempts. Among landed feeds, those of the branches."""
         return run_log.accepted(self._feeds.read(feeds.BRANCH_RUNS))
 
-    def screened(self, spec: facts.FactSpec) -> DataFrame:
+    def screened(self, spec: facts.FactSpec, labels: Sequence[str] = ()) -> DataFrame:
         """Screen a fact's landed feed against the dimensions."""
         raw, calendar = self._feeds.read(spec.feed), self._policy.calendar
-        return facts.screen(raw, spec, self.products, self.stores, calendar, labels=margin.LABELS)
+        return facts.screen(raw, spec, self.products, self.stores, calendar, labels=labels)
 
     @cached_property
     def stock_events(self) -> DataFrame:
@@ -182,5 +183,5 @@ class Star:
         )
         return materialise(plan)
 
-    def _fact(self, spec: facts.FactSpec) -> DataFrame:
-        return facts.first_loadable(self.screened(spec), spec)
+    def _fact(self, spec: facts.FactSpec, labels: Sequence[str] = ()) -> DataFrame:
+        return facts.first_loadable(self.screened(spec, labels), spec)

@@ -4,19 +4,19 @@ from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import facts
 from tallyhouse.operators.facts import FactSpec
-from tallyhouse.operators.rows import distinct_dates
+from tallyhouse.operators.rows import stack
 from tallyhouse.plans import backfill
-from tallyhouse.plans.loads import DropLoad, load_fact
+from tallyhouse.plans.loads import load_fact
 from tallyhouse.runtime import in_parallel, local_frame
 from tallyhouse.schema import tables
 from tallyhouse.sources.landed import LandedFeeds
 from tallyhouse.storage import Transaction, Warehouse
 
 _VERDICT_COLUMNS = {
-    "feed": "string",
     "drop_date": "date",
     "candidates": "bigint",
     "violations": "bigint",
@@ -52,16 +52,17 @@ def strict_fact_load(
     """Load the three facts so that one broken rule refuses a whole drop, and report each drop."""
     source = LandedFeeds(spark, folder)
 
-    def verdicts(tx: Transaction, spec: FactSpec) -> list[dict]:
+    def verdicts(tx: Transaction, spec: FactSpec) -> DataFrame:
         raw = source.read(spec.feed)
-        loads = {day: DropLoad(day) for day in distinct_dates(raw)}
-        loads |= {load.drop_date: load for load in load_fact(tx, spec, raw, all_or_nothing=True)}
-        return [{"feed": spec.feed.name, **asdict(load)} for load in loads.values()]
+        loads = map(asdict, load_fact(tx, spec, raw, all_or_nothing=True))
+        drops = raw.select(F.lit(spec.feed.name).alias("feed"), "drop_date").distinct()
+        return drops.join(local_frame(spark, loads, _VERDICT_COLUMNS), "drop_date", "left")
 
     with (warehouse or Warehouse.scratch(spark)).transaction() as tx:
         backfill.load_dimensions(tx, source)
         per_feed = in_parallel(spark, *(partial(verdicts, tx, spec) for spec in facts.ALL))
-    return local_frame(spark, (drop for drops in per_feed for drop in drops), _VERDICT_COLUMNS)
+    # A drop without any clean row has no verdict: it adds nothing and breaks nothing.
+    return stack(per_feed).select("feed", *_VERDICT_COLUMNS).fillna(0).fillna(True)
 
 
 def _load(

@@ -1,5 +1,7 @@
 """Staging of the raw feeds, and the checks that decide whether to trust them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +18,19 @@ from tallyhouse.storage import Warehouse
 def source_arrival_wait(
     spark: SparkSession,
     folder: str,
-    poll_seconds: float = arrival.POLL_SECONDS,
-    timeout_seconds: float = arrival.TIMEOUT_SECONDS,
+    drop_date: date | None = None,
+    patience: arrival.Patience = arrival.DEFAULT_PATIENCE,
 ) -> DataFrame:
     """Wait until the four daily feeds are in the folder, then show how complete each drop is.
 
-    Raises ``SourceTimeoutError`` if a feed is still missing when the time is up.
+    Given a ``drop_date``, wait until each feed holds that drop. Raises ``SourceTimeoutError`` if
+    one is still missing when the time is up.
     """
     source = LandedFeeds(spark, folder)
-    arrival.wait_for(spark, map(source.path, feeds.DAILY), poll_seconds, timeout_seconds)
+    if drop_date:
+        arrival.wait_for_drop(source, drop_date, patience)
+    else:
+        arrival.wait_for_files(spark, map(source.path, feeds.DAILY), patience)
     return feed_checks.readiness(feed_checks.rows_per_drop(source.read_each(*feeds.DAILY)))
 
 

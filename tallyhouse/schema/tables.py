@@ -26,6 +26,7 @@ class Table:
         optional: Columns that a writer may leave out; they are stored as null.
         dated_by: The business date, by which readers can ask for single days.
         monthly: Whether the files are partitioned by the month of that date.
+        append_only: Whether stored rows are final, which the marts that follow the table rely on.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Table:
     optional: tuple[str, ...] = ()
     dated_by: str | None = None
     monthly: bool = False
+    append_only: bool = False
 
     @property
     def layer(self) -> str:
@@ -229,6 +231,7 @@ FACT_SALES = Table(
     optional=("file_id", "line_no"),
     dated_by="transaction_date",
     monthly=True,
+    append_only=True,
 )
 
 FACT_MOVEMENTS = Table(
@@ -254,6 +257,7 @@ FACT_MOVEMENTS = Table(
     clock="loaded_at",
     dated_by="movement_date",
     monthly=True,
+    append_only=True,
 )
 
 BRIDGE_SNAPSHOTS = Table(
@@ -277,6 +281,7 @@ BRIDGE_SNAPSHOTS = Table(
     clock="loaded_at",
     dated_by="snapshot_date",
     monthly=True,
+    append_only=True,
 )
 
 DAILY_MARGIN = Table(

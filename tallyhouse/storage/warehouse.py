@@ -27,6 +27,7 @@ from tallyhouse.runtime import prepare, scratch_folder
 from tallyhouse.schema.columns import ddl, empty_frame, require_columns
 from tallyhouse.schema.tables import Table
 
+MAX_LOADS = 30
 _MONTH = "month_start"
 
 
@@ -108,15 +109,29 @@ class Snapshot:
         """Read a table, or only its rows of the given business dates."""
         return self._scan(table, self.loads(table), dates)
 
-    def _folder(self, table: Table) -> str:
-        return (self._root / table.layer / table.short_name).uri
+    def unused_folders(self, table: Table) -> list[str]:
+        """List the table's folders from earlier states and failed jobs, for someone to delete.
+
+        Nothing here deletes them, as a reader of an earlier state may still need them. Folders of
+        a job that can still publish are not listed.
+        """
+        folder, used = self._folder(table), set(self.loads(table))
+        loads = (name.removeprefix("load=") for name in folder.names("load=*"))
+        return [
+            (folder / f"load={load}").uri
+            for load in loads
+            if load not in used and int(load.partition("-")[0]) <= self._manifest.number
+        ]
+
+    def _folder(self, table: Table) -> Location:
+        return self._root / table.layer / table.short_name
 
     def _scan(
         self, table: Table, loads: Sequence[str], dates: Collection[date] | None = None
     ) -> DataFrame:
         if not loads:
             return empty_frame(self.spark, table.columns)
-        folder = self._folder(table)
+        folder = self._folder(table).uri
         partitions = {"load": "string", **({_MONTH: "date"} if table.monthly else {})}
         rows = (
             self.spark.read.schema(ddl({**table.columns, **partitions}))
@@ -154,6 +169,8 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored. They may derive from it."""
+        if table.append_only:
+            raise ValueError(f"the stored rows of {table.name} are final")
         load = self._write(table, rows)
         with self._lock:
             for old in self.loads(table):
@@ -170,6 +187,11 @@ class Transaction(Snapshot):
             for load in older:
                 superseded[load] = sorted({*superseded.get(load, ()), *map(str, dates)})
 
+    def compact(self, table: Table, max_loads: int = MAX_LOADS) -> None:
+        """Gather a small table into one folder again once it has more than ``max_loads``."""
+        if len(self.loads(table)) > max_loads:
+            self.replace(table, self.read(table).hint("rebalance"))
+
     def take_unseen(self, table: Table, reader: str) -> DataFrame:
         """Give the rows written since ``reader`` last asked, and save that it has seen them.
 
@@ -202,7 +224,7 @@ class Transaction(Snapshot):
             writer = rows.write
         # The manifest, not a marker file, says that a folder is complete.
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(f"{self._folder(table)}/load={load}")
+        writer.parquet(f"{self._folder(table).uri}/load={load}")
         return load
 
     def _conform(self, table: Table, rows: DataFrame) -> DataFrame:

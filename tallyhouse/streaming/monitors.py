@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import feed_checks, matching
-from tallyhouse.operators.rows import absent_from, stack
+from tallyhouse.operators.rows import absent_from, in_range_of, stack
 from tallyhouse.runtime import materialise
 from tallyhouse.schema import feeds, tables
 from tallyhouse.schema.feeds import Feed
@@ -38,21 +39,24 @@ def watch_unmatched_sales(
     The ids that have moved are stored too, because a movement may come any time before its sale,
     and a matched sale may be sent again.
     """
+    key = "transaction_id"
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        sold = batch.where(batch.feed == feeds.TRANSACTIONS.name)
-        moved = batch.where(batch.feed == feeds.MOVEMENTS.name)
-        tx.add_absent(tables.MOVED_SALES, moved.select("transaction_id").distinct())
+        sold = batch.where(F.col("feed") == feeds.TRANSACTIONS.name)
+        moved = batch.where(F.col("feed") == feeds.MOVEMENTS.name).select(key).distinct()
+        # Waiting sales are known not to have moved before, so only the batch's range matters.
+        moved_before = in_range_of(tx.read(tables.MOVED_SALES), batch, key)
+        moved_now = tx.append(tables.MOVED_SALES, absent_from(moved, moved_before, [key]))
         waiting = tx.read(tables.UNMATCHED_SALES)
         tx.replace(
             tables.UNMATCHED_SALES,
-            matching.still_unmatched(waiting, sold, tx.read(tables.MOVED_SALES)),
+            matching.still_unmatched(waiting, sold, stack([moved_before, moved_now])),
         )
 
     ids = interleave(
         {
-            feeds.TRANSACTIONS: transactions.select("transaction_id", "drop_date"),
-            feeds.MOVEMENTS: matching.sale_movements(movements).select("transaction_id"),
+            feeds.TRANSACTIONS: transactions.select(key, "drop_date"),
+            feeds.MOVEMENTS: matching.sale_movements(movements).select(key),
         }
     )
     follow(warehouse, tables.UNMATCHED_SALES.short_name, ids, apply, every)
