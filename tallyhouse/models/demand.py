@@ -43,7 +43,9 @@ def backtest(sales: DataFrame, horizon_days: int = 14, half_life_days: float = 1
     day_number = F.date_diff("day", date_literal(min(totals, default=None)))
     in_history = day_number < len(history)
     weighted_units = F.col("units") * F.get(_constants(weights, "bigint"), day_number)
-    actuals = (sum_where(day_number == len(history) + ahead, "units") for ahead in range(horizon_days))
+    actuals = (
+        sum_where(day_number == len(history) + ahead, "units") for ahead in range(horizon_days)
+    )
     products = daily.groupBy("sku").agg(
         F.try_divide(sum_where(in_history, "units"), F.lit(len(history))).alias("baseline_units"),
         F.try_divide(sum_where(in_history, weighted_units), F.lit(exposure)).alias("level"),

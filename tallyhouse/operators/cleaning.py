@@ -49,7 +49,7 @@ class Recipe:
         """Apply every step but the removal of invalid rows."""
         rows = self.normalise(raw)
         if self.key:
-            rows = keep_first(rows, ("drop_date", self.key), order)
+            rows = keep_first(rows, (self.key, "drop_date"), order)
         return rows.where(self.is_complete())
 
 
@@ -146,7 +146,7 @@ def _fates(raw: DataFrame, recipe: Recipe) -> DataFrame:
         recipe.is_complete().alias("complete"), F.expr(recipe.invalid_when).alias("invalid")
     )
     if recipe.key:
-        keys = rows.groupBy("drop_date", recipe.key).agg(
+        keys = rows.groupBy(recipe.key, "drop_date").agg(
             F.count("*").alias("copies"), F.min_by(state, "row_id").alias("state")
         )
     else:

@@ -311,7 +311,12 @@ def side_by_side(spec: HistorySpec) -> list[Column]:
 
 def merge_counts(arrived: Sequence[Delivery], log: DataFrame, spec: HistorySpec) -> DataFrame:
     """Count from the change log what each list changed. A refused one changed nothing."""
-    columns = {"drop_date": "date", "effective_date": "date", "members": "long", "merged": "boolean"}
+    columns = {
+        "drop_date": "date",
+        "effective_date": "date",
+        "members": "bigint",
+        "merged": "boolean",
+    }
     lists = local_frame(log.sparkSession, map(asdict, arrived), columns)
 
     def entries(kind: str) -> Column:

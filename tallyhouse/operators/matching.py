@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_where
-from tallyhouse.operators.rows import absent_from, keep_first, stack
+from tallyhouse.operators.rows import absent_from, keep_first, never_broadcast, stack
 
 # A movement belongs to a sale if it has one of these types and its reference has this prefix.
 SALE_MOVEMENT_TYPES = ("sale_out", "receipt")
@@ -91,7 +91,7 @@ def match_transfers(movements: DataFrame) -> DataFrame:
 
 
 def still_unmatched(unmatched: DataFrame, raw_sales: DataFrame, moved: DataFrame) -> DataFrame:
-    """Add raw sales to the list of those awaiting a movement, and strike off the ids in ``moved``."""
+    """Add raw sales to those awaiting a movement, and strike off the ids in ``moved``."""
     arrived = raw_sales.where("transaction_id IS NOT NULL").selectExpr(
         "transaction_id", "drop_date AS first_drop", "1L AS copies"
     )
@@ -100,4 +100,4 @@ def still_unmatched(unmatched: DataFrame, raw_sales: DataFrame, moved: DataFrame
         .groupBy("transaction_id")
         .agg(F.min("first_drop").alias("first_drop"), F.sum("copies").alias("copies"))
     )
-    return absent_from(waiting, moved, ["transaction_id"])
+    return absent_from(waiting, never_broadcast(moved), ["transaction_id"])

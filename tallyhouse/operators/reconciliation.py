@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal, month_start
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.operators.rows import absent_from, splittable, stack
+from tallyhouse.operators.rows import absent_from, never_broadcast, splittable, stack
 from tallyhouse.operators.scope import warehouse_names
 from tallyhouse.operators.stock import fill_days, in_order, so_far
 from tallyhouse.policy import Period, Thresholds
@@ -42,7 +42,7 @@ class Extent:
 
 
 def stock_events(movements: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Put both stock facts in one frame: a pair and ``day`` with a ``daily_qty`` or a ``report``."""
+    """Stack both stock facts as a pair and ``day`` with either a ``daily_qty`` or a ``report``."""
     require_columns(movements, (*PAIR, "drop_date", "movement_date", "quantity"), "movements")
     require_columns(snapshots, (*PAIR, "drop_date", "snapshot_date", *REPORT_FIELDS), "snapshots")
     moved = movements.selectExpr(
@@ -78,7 +78,7 @@ def extent(events: DataFrame) -> Extent:
 
 
 def recent_pairs(activity: DataFrame, as_of: date | None, window_days: int) -> DataFrame:
-    """Give the pairs that moved within ``window_days`` of ``as_of``: a fresh scope's active pairs."""
+    """Give a fresh scope's active pairs: those moved within ``window_days`` of ``as_of``."""
     recent = F.col("movement_date") >= F.date_sub(date_literal(as_of), window_days)
     return movements_among(activity).where(recent).select(*PAIR).distinct()
 
@@ -174,7 +174,7 @@ def restated_positions(old: DataFrame, new: DataFrame) -> DataFrame:
 
     return (
         side(old, "old")
-        .join(side(new, "new"), list(POSITION))
+        .join(never_broadcast(side(new, "new")), list(POSITION))
         .where("old_derived_qty <> new_derived_qty OR NOT old_reported_qty <=> new_reported_qty")
         .select(*POSITION, *(f"{prefix}_{name}" for name in shown for prefix in ("old", "new")))
     )

@@ -60,6 +60,15 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep a join side that grows with the facts from being broadcast.
+
+    Spark judges a stored table by its file size, which for sorted keys is a tiny part of their
+    size in memory.
+    """
+    return rows.hint("merge")
+
+
 def new_key(after: int) -> Column:
     """Give each row a different key above ``after``, with gaps, and without a shuffle.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal, month_start
 from tallyhouse.functions.numbers import sum_where
+from tallyhouse.operators.rows import never_broadcast
 from tallyhouse.policy import Period
 from tallyhouse.schema.rules import MOVEMENT_TYPES
 from tallyhouse.schema.tables import PAIR
@@ -70,7 +71,7 @@ def fill_days(sparse: DataFrame, pairs: DataFrame, last_day: date) -> DataFrame:
         columns of the sparse row that it came from.
     """
     end = date_literal(last_day)
-    days = pairs.join(sparse.where(F.col("day") <= end), list(PAIR), "left")
+    days = pairs.join(never_broadcast(sparse.where(F.col("day") <= end)), list(PAIR), "left")
     is_first = F.lag("day").over(in_order("day")).isNull()
     spans = days.withColumns(
         {

@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import on_dates
 from tallyhouse.operators import alerts, facts
 from tallyhouse.operators.constraints import first_broken
 from tallyhouse.operators.facts import RULE_BROKEN, FactSpec
-from tallyhouse.operators.rows import absent_from
+from tallyhouse.operators.rows import absent_from, never_broadcast
 from tallyhouse.plans.audit import quarantine
 from tallyhouse.runtime import in_parallel, materialise
 from tallyhouse.schema import tables
@@ -126,7 +126,8 @@ def _stored_in_range(tx: Transaction, spec: FactSpec, drops: Sequence[Row]) -> D
     """
     ends = [end for drop in drops for end in (drop.lowest, drop.highest) if end is not None]
     key = F.col(spec.table.key[0])
-    return tx.read(spec.table).where(key.between(min(ends), max(ends)) if ends else F.lit(False))
+    in_range = key.between(min(ends, default=None), max(ends, default=None))
+    return never_broadcast(tx.read(spec.table).where(in_range))
 
 
 def _alert_of_broken_rules(tx: Transaction, spec: FactSpec, offenders: DataFrame) -> None:

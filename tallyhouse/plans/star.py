@@ -1,4 +1,4 @@
-"""The star schema for reading: from a published warehouse, or derived on the spot from raw feeds."""
+"""The star schema for reading: from a published warehouse, or derived from raw feeds."""
 
 from collections.abc import Callable, Sequence
 from functools import cached_property, wraps

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal, month_start, on_dates
 from tallyhouse.operators import margin, sales
-from tallyhouse.operators.rows import distinct_dates, latest_date
+from tallyhouse.operators.rows import latest_date
 from tallyhouse.plans import marts
 from tallyhouse.plans.star import Star
 from tallyhouse.runtime import in_parallel, materialise
@@ -97,7 +97,7 @@ def sales_cost_pinning(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inactive_products(spark: SparkSession, folder: str, idle_days: int = 90) -> DataFrame:
-    """Report the products that never sold, or not in the ``idle_days`` up to the last transaction."""
+    """Report the products that never sold, or not in the last ``idle_days`` on record."""
     star = Star(spark, folder)
     last_sold = materialise(sales.last_sales(star.uncosted_sales))
     as_of = latest_date(last_sold, "last_transaction_date")

@@ -3,7 +3,8 @@ WITH raw AS (
         row_id IN (SELECT row_id FROM clean_transactions) AS kept, false AS bad_cost
     FROM pos_transactions
     UNION ALL
-    SELECT 'movements', drop_date, movement_id, row_id IN (SELECT row_id FROM clean_movements), false
+    SELECT 'movements', drop_date, movement_id,
+        row_id IN (SELECT row_id FROM clean_movements), false
     FROM inv_movements
     UNION ALL
     SELECT 'snapshots', drop_date, row_id::VARCHAR,

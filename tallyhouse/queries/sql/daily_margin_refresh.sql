@@ -2,7 +2,8 @@ WITH lines AS (
     SELECT transaction_date AS summary_date, ifnull(region, 'Unknown') AS region,
         ifnull(store_type, 'Unknown') AS store_type, category, quantity, total_amount AS amount,
         quantity::DECIMAL(20, 0) * unit_cost AS cost,
-        is_return::INTEGER AS back, 1 - is_return::INTEGER AS sold, is_orphan_cost::INTEGER AS orphan
+        is_return::INTEGER AS back, 1 - is_return::INTEGER AS sold,
+        is_orphan_cost::INTEGER AS orphan
     FROM sales_fact_load
     JOIN store_dim_upsert USING (store_key)
     JOIN product_dim_upsert USING (product_key))

@@ -4,7 +4,8 @@ SELECT s.*, unit_cost
 FROM (
     SELECT *, (
         SELECT max(step) FROM lists l
-        WHERE l.drop_date <= t.drop_date AND (step = 1 OR effective_date <= transaction_date)) AS step
+        WHERE l.drop_date <= t.drop_date
+            AND (step = 1 OR effective_date <= transaction_date)) AS step
     FROM clean_transactions t
     WHERE row_id IN (SELECT row_id FROM daily_candidates WHERE feed = 'transactions' AND added)) s
 LEFT JOIN daily_cost_lists USING (step, sku)

@@ -2,7 +2,8 @@ WITH reports AS (
     SELECT *,
         row_number() OVER (PARTITION BY sku, warehouse_id ORDER BY reconciliation_date DESC) AS age,
         row_number() OVER (
-            PARTITION BY sku, warehouse_id, alert_flag ORDER BY reconciliation_date DESC) AS like_age
+            PARTITION BY sku, warehouse_id, alert_flag ORDER BY reconciliation_date DESC)
+            AS like_age
     FROM stock_reconciliation_refresh
     WHERE snapshot_source IS NOT NULL)
 SELECT sku, warehouse_id, min(reconciliation_date) AS start_date,

@@ -59,7 +59,7 @@ def read_catalog_files(
 
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Account for every upload: its status, its good and bad records, and whether it came before."""
+    """Account for every upload: its status, its good and bad records, and earlier copies."""
     return uploads.audit(LandedFeeds(spark, folder).read(feeds.UPLOADS))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import feed_checks, matching
-from tallyhouse.operators.rows import absent_from, in_range_of, stack
+from tallyhouse.operators.rows import absent_from, in_range_of, never_broadcast, stack
 from tallyhouse.runtime import materialise
 from tallyhouse.schema import feeds, tables
 from tallyhouse.schema.feeds import Feed
@@ -46,7 +46,8 @@ def watch_unmatched_sales(
         moved = batch.where(F.col("feed") == feeds.MOVEMENTS.name).select(key).distinct()
         # Waiting sales are known not to have moved before, so only the batch's range matters.
         moved_before = in_range_of(tx.read(tables.MOVED_SALES), batch, key)
-        moved_now = tx.append(tables.MOVED_SALES, absent_from(moved, moved_before, [key]))
+        newly_moved = absent_from(moved, never_broadcast(moved_before), [key])
+        moved_now = tx.append(tables.MOVED_SALES, newly_moved)
         waiting = tx.read(tables.UNMATCHED_SALES)
         tx.replace(
             tables.UNMATCHED_SALES,

@@ -10,7 +10,7 @@ from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
 from tallyhouse.schema import feeds
-from tallyhouse.schema.rules import MOVEMENT_TYPES, OPEN_END, OUTBOUND_TYPES
+from tallyhouse.schema.rules import MOVEMENT_TYPES, OPEN_END, OUTBOUND_TYPES, STORE_TYPES
 from tests.builders import day
 
 DROPS = (3, 4, 5, 20, 21, 60, 118, 119, 160, 161, 255, 256, 300, 301)
@@ -60,7 +60,8 @@ class Retailer:
 
     def _date_text(self, drop):
         on = day(drop - self._mostly(0, 1, 2, 15, 89, 90, 91, 120, -3, share=0.4))
-        readable = self._pick(str(on), f"{on.day}/{on.month}/{on.year}", f"{on:%Y}-{on.month}-{on.day}")
+        unpadded = (f"{on.day}/{on.month}/{on.year}", f"{on.year}-{on.month}-{on.day}")
+        readable = self._pick(str(on), *unpadded)
         return self._mostly(readable, None, "2026-02-30", f"{on}\n", f" {on}", "1/1/26", "0001-1-1")
 
     def _sale(self, drop):
@@ -107,12 +108,11 @@ class Retailer:
 
     def _cost(self, drop):
         extracted = datetime.combine(day(drop + {5: -1, 60: 30, 161: -50}.get(drop, 0)), time(23))
+        odd_costs = (Decimal("3.1001"), Decimal("999999.9999"), Decimal(0), None)
         return {
             "sku": self._sku(),
             "supplier_id": self._mostly("V1", " V1\t", "V2", "v1", " ", None, share=0.2),
-            "unit_cost": self._mostly(
-                Decimal("3.1"), Decimal("3.1001"), Decimal("999999.9999"), Decimal(0), None, share=0.2
-            ),
+            "unit_cost": self._mostly(Decimal("3.1"), *odd_costs, share=0.2),
             "currency": self._mostly("NZD", "NZD ", "AUD", None, share=0.2),
             "uom": self._mostly("each", "%s box", "", None, share=0.2),
             "extracted_at": None if drop == 20 else self._mostly(extracted, None),
@@ -135,15 +135,15 @@ class Retailer:
             "store_id": self._mostly(self._pick(*SITES), None),
             "store_name": self._pick(None, "Quay, East"),
             "region": self._pick(None, "North", "Unknown"),
-            "store_type": self._mostly(self._pick(None, "Physical", "Online"), "online", share=0.15),
+            "store_type": self._mostly(self._pick(None, *STORE_TYPES), "online", share=0.15),
             "is_warehouse": self._pick(None, "True", "YES", "1", " true", "no"),
             "home_warehouse_id": self._pick(None, "W1"),
             "open_date": self._date_text(drop),
         }
 
     def _declaration(self, _drop):
-        kinds = ("new", "discontinued", "both", "unit_cost", "supplier", "uom", "orphan", "New", None)
-        return {"sku": self._sku(), "change_kind": self._pick(*kinds)}
+        kinds = ("new", "discontinued", "both", "unit_cost", "supplier", "uom", "orphan")
+        return {"sku": self._sku(), "change_kind": self._pick(*kinds, "New", None)}
 
     def _legacy(self):
         versions = []

@@ -76,7 +76,8 @@ def product(sku, drop=1, **fields):
 
 
 def site(store_id, drop=1, **fields):
-    return _record(drop, store_id=store_id, **{"region": "North", "store_type": "Physical"} | fields)
+    usual = {"region": "North", "store_type": "Physical"}
+    return _record(drop, store_id=store_id, **usual | fields)
 
 
 def master_data():

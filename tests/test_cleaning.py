@@ -18,7 +18,9 @@ def test_a_bad_first_row_hides_a_good_one_of_its_drop_only(spark):
 
     clean = cleaning.clean_transactions(raw)
 
-    assert rows(clean, "drop_date", "sku", "total_amount", "is_return") == [(day(2), "A", -30, True)]
+    assert rows(clean, "drop_date", "sku", "total_amount", "is_return") == [
+        (day(2), "A", -30, True)
+    ]
     assert rows(cleaning.step_counts({feeds.TRANSACTIONS: raw})) == [
         ("transactions", day(1), 4, 2, 2, 0, 0),
         ("transactions", day(2), 1, 0, 0, 0, 1),
@@ -29,7 +31,8 @@ def test_wrong_signs_and_repeated_reports_survive_cleaning(spark):
     movements = [movement("M1", 5, movement_type="sale_out"), movement("M2", None)]
     snapshots = [snapshot(0), snapshot(0), snapshot(-2), snapshot(None)]
 
-    assert rows(cleaning.clean_movements(frame(spark, feeds.MOVEMENTS, movements)), "quantity") == [5]
+    moves = cleaning.clean_movements(frame(spark, feeds.MOVEMENTS, movements))
+    assert rows(moves, "quantity") == [5]
     reports = cleaning.clean_snapshots(frame(spark, feeds.SNAPSHOTS, snapshots))
     assert rows(reports, "reported_qty") == [-2, 0, 0]
 

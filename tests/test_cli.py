@@ -9,7 +9,10 @@ from tallyhouse.sources.extracts import FILE_NAMES
 from tests.builders import cost, land, rows
 
 LINES = {
-    feeds.TRANSACTIONS: ["TXN1,01/04/2026,S1, a ,2,10.00,0,,cash", "TXN2,2026-04-01,S1,A,two,1,1,,"],
+    feeds.TRANSACTIONS: [
+        "TXN1,01/04/2026,S1, a ,2,10.00,0,,cash",
+        "TXN2,2026-04-01,S1,A,two,1,1,,",
+    ],
     feeds.MOVEMENTS: ['M1,2026-04-01,A,S1,receipt,50,PO1,"opening, counted"'],
     feeds.COSTS: ["A,V1,4.0,NZD,each,2026-04-01 02:00:00"],
     feeds.SNAPSHOTS: ["2026-04-01,A,S1,30,ERP,2026-04-01 23:55:00"],
@@ -42,7 +45,7 @@ def test_extract_files_become_reports(spark, warehouse, extracts, tmp_path, caps
     assert "variance_above_threshold" in capsys.readouterr().out
 
 
-def test_a_stream_fills_a_warehouse_that_can_be_listed_and_checked(spark, warehouse, tmp_path, capsys):
+def test_streamed_tables_can_be_listed_and_checked(spark, warehouse, tmp_path, capsys):
     folder, source = warehouse.root.uri, land(spark, tmp_path / "feeds", costs=[cost("A", 1)])
 
     assert main(["init", folder]) == 0

@@ -85,7 +85,10 @@ def test_history_violations_equal_a_comparison_of_all_pairs(spark):
     found = constraints.history_violations(frame(spark, feeds.LEGACY_COSTS, versions), "sku")
 
     assert rows(found, "cost_key", "rule_name") == sorted(
-        (one["cost_key"], rule) for one in versions for rule, broken in broken_by(one).items() if broken
+        (one["cost_key"], rule)
+        for one in versions
+        for rule, broken in broken_by(one).items()
+        if broken
     )
 
 

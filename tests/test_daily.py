@@ -17,7 +17,7 @@ from tests.builders import (
     snapshot,
 )
 
-COMPARED = (*tables.STAR, tables.QUARANTINE, tables.MERGE_LOG)
+COMPARED = (*tables.STAR, tables.QUARANTINE, tables.MERGE_LOG, tables.ALERTS)
 
 
 @pytest.fixture(scope="module")
@@ -108,8 +108,6 @@ def test_day_by_day_with_a_stop_and_a_crash_ends_like_one_pass(
     assert contents(warehouse) == contents(undisturbed)
     assert rows(warehouse.read(tables.FACT_SALES)) == sales_before
     assert rows(run_report(warehouse.snapshot())) == rows(run_report(undisturbed.snapshot()))
-    alerts = (rows(each.read(tables.ALERTS).drop("detected_at")) for each in (warehouse, undisturbed))
-    assert next(alerts) == next(alerts)
 
 
 def test_a_backfill_blocks_no_drop_is_repeatable_and_validates(warehouse, source):

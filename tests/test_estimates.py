@@ -70,7 +70,8 @@ def test_the_forecast_beats_the_daily_mean(spark, sample):
 
 def test_the_forecast_repeats_a_weekly_pattern_and_ignores_the_horizon(spark):
     def forecast(last_day, horizon_factor):
-        sold = [("A", n, (1 + n % 7) * (horizon_factor if n > 28 else 1)) for n in range(1, last_day + 1)]
+        days = range(1, last_day + 1)
+        sold = [("A", n, (1 + n % 7) * (horizon_factor if n > 28 else 1)) for n in days]
         records = (
             {"sku": sku, "transaction_date": day(on), "quantity": units, "is_return": units < 0}
             for sku, on, units in [*sold, ("A", 99, -5), ("TOO NEW", last_day, 1)]
@@ -87,7 +88,8 @@ def test_the_forecast_repeats_a_weekly_pattern_and_ignores_the_horizon(spark):
 
 def test_risk_ranks_alerting_pairs_above_quiet_ones(spark, sample):
     scores = models.stock_alert_risk(spark, sample).collect()
-    alerting, quiet = ([row.risk for row in scores if row.had_alert is had] for had in (True, False))
+    alerting = [row.risk for row in scores if row.had_alert]
+    quiet = [row.risk for row in scores if not row.had_alert]
 
     assert min(len(alerting), len(quiet)) >= 25
     assert all(0 <= row.risk <= 1 for row in scores)
@@ -120,7 +122,8 @@ def test_risk_ignores_the_week_that_it_predicts(spark):
 
 def test_customer_estimates_are_within_five_percent(spark, sample):
     counted = """
-        SELECT date_trunc('month', transaction_date)::DATE AS month, ifnull(region, 'Unknown') AS area,
+        SELECT date_trunc('month', transaction_date)::DATE AS month,
+            ifnull(region, 'Unknown') AS area,
             count(*) AS sales, count(DISTINCT customer_id) AS customers
         FROM sales_fact_load JOIN store_dim_upsert USING (store_id)
         WHERE NOT is_return AND customer_id IS NOT NULL
@@ -138,9 +141,8 @@ def test_daily_sketches_count_a_returning_customer_once(spark):
         {"transaction_date": day(on), "customer_id": who, "store_id": "S1", "is_return": False}
         for on, who in visits
     )
-    sketches = sales.customer_sketches(
-        frame(spark, tables.FACT_SALES, records), frame(spark, tables.DIM_STORE, [{"store_id": "S1"}])
-    )
+    stores = frame(spark, tables.DIM_STORE, [{"store_id": "S1"}])
+    sketches = sales.customer_sketches(frame(spark, tables.FACT_SALES, records), stores)
 
     monthly = sales.distinct_customers(sketches, month_start("summary_date"), "region")
     assert rows(monthly) == [(day(1), "Unknown", 4, 3), (day(32), "Unknown", 1, 1)]

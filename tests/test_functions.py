@@ -57,10 +57,9 @@ def test_prices_are_rounded_as_written_not_as_stored(spark):
 def test_ratios_are_rounded_once_and_away_from_zero(spark):
     chance = random.Random(1)
     pairs = [(Decimal("1234.4951"), Decimal(10_000)), (Decimal(-3), Decimal(160))]
-    pairs += [
-        (Decimal(chance.randint(-(10**15), 10**15)) / 10**4, Decimal(chance.randint(1, 10**6)) / 100)
-        for _ in range(500)
-    ]
+    for _ in range(500):
+        margin, revenue = chance.randint(-(10**15), 10**15), chance.randint(1, 10**6)
+        pairs.append((Decimal(margin) / 10**4, Decimal(revenue) / 100))
     records = [{"margin": margin, "revenue": revenue} for margin, revenue in [*pairs, (1, 0)]]
     table = frame(spark, {"margin": numbers.COST, "revenue": numbers.REVENUE}, records)
 

@@ -79,7 +79,7 @@ def test_staging_is_replaced_even_by_nothing(spark, warehouse):
         assert rows(staged, "sku") == [record["sku"] for record in records]
 
 
-def test_an_orphan_warning_counts_all_skus_samples_ten_and_is_raised_once(spark, warehouse, tmp_path):
+def test_one_orphan_warning_counts_all_skus_and_samples_ten(spark, warehouse, tmp_path):
     skus = [f"K{number:02}" for number in range(14)]
     sales = [sale("T", sku=sku) for sku in reversed(skus * 2)]
     source = land(spark, tmp_path / "feeds", transactions=sales, costs=[cost("k00", 0)])

@@ -95,13 +95,14 @@ def scope_by_hand(movements):
     """Refresh the scope after every drop, looking at all movements loaded by then."""
     listed = {}
     for drop in sorted({movement["drop_date"] for movement in movements}):
-        seen = [(each["sku"], each["movement_date"]) for each in movements if each["drop_date"] <= drop]
+        loaded = (each for each in movements if each["drop_date"] <= drop)
+        seen = [(each["sku"], each["movement_date"]) for each in loaded]
         as_of = max(on for _, on in seen)
         recent = {sku for sku, on in seen if on >= as_of - timedelta(days=90)}
         for sku in recent | listed.keys():
             added_at, removed_at = listed.get(sku, (as_of, None))
             listed[sku] = added_at, None if sku in recent else removed_at or as_of
-    return sorted((sku, removed is None, added, removed) for sku, (added, removed) in listed.items())
+    return sorted((sku, left is None, added, left) for sku, (added, left) in listed.items())
 
 
 @pytest.mark.parametrize("cuts", [(365,), (100, 101, 220, 290, 365)])
