@@ -14,7 +14,7 @@ from tallyhouse import queries
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators import facts
-from tallyhouse.plans import backfill, daily, inspection, marts
+from tallyhouse.plans import audit, backfill, daily, inspection, marts
 from tallyhouse.policy import DEFAULT_POLICY, Period, Policy, Thresholds
 from tallyhouse.runtime import build_session
 from tallyhouse.schema import feeds, tables
@@ -137,8 +137,19 @@ def _sql(spark: SparkSession, options: Options) -> None:
 
 def _tables(spark: SparkSession, options: Options) -> None:
     """List the tables by layer, with their control totals."""
-    totals = inspection.control_totals(_published(spark, options).snapshot(), tables.ALL)
-    totals.orderBy("layer", "table_name").show(len(tables.ALL), truncate=False)
+    state = _published(spark, options).snapshot()
+    if options.layers:
+        totals = inspection.layer_totals(state).orderBy("layer")
+    else:
+        totals = inspection.control_totals(state, tables.ALL).orderBy("layer", "table_name")
+    totals.show(len(tables.ALL), truncate=False)
+
+
+def _resolve(spark: SparkSession, options: Options) -> None:
+    """Mark alerts as resolved."""
+    with _published(spark, options).transaction() as tx:
+        if not audit.resolve_alerts(tx, options.alert_ids, options.notes):
+            raise TallyhouseError("no open alert has any of these ids")
 
 
 def _check(spark: SparkSession, options: Options) -> None:
@@ -257,7 +268,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("statement")
     sub.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
-    command(_tables, reading)
+    sub = command(_resolve, reading)
+    sub.add_argument("alert_ids", nargs="+", type=int)
+    sub.add_argument("--notes", required=True, help="what was done about them")
+
+    sub = command(_tables, reading)
+    sub.add_argument("--layers", action="store_true", help="show one line per layer")
+
     command(_check, reading)
     command(_unused, reading)
     return parser

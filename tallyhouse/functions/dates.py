@@ -46,6 +46,11 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def time_literal(moment: datetime) -> Column:
+    """Give a constant zoneless timestamp. ``lit`` would convert it by the session's time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def date_array(days: Iterable[date]) -> Column:
     """Give a constant array of dates, in the order given."""
     return F.expr(f"array({_date_list(days)})").cast("array<date>")

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import parse_date
+from tallyhouse.functions.dates import month_start, parse_date
+from tallyhouse.functions.numbers import REVENUE, sum_where
 from tallyhouse.functions.text import normalised_sku
 from tallyhouse.operators.rows import keep_first, stack
 from tallyhouse.schema import feeds
@@ -97,6 +98,22 @@ def clean_transactions(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> Dat
     )
 
 
+def till_differences(raw: DataFrame) -> DataFrame:
+    """Show per store and month how far the tills' totals were from those that cleaning computes."""
+    difference = F.expr("total_amount - quantity * unit_price")
+    return (
+        RECIPES[feeds.TRANSACTIONS]
+        .complete_rows(raw)
+        .groupBy("store_id", month_start("transaction_date"))
+        .agg(
+            F.count(difference).alias("rows_checked"),
+            F.count_if(difference != 0).alias("wrong_totals"),
+            sum_where(difference > 0, difference).cast(REVENUE).alias("overstated"),
+            sum_where(difference < 0, -difference).cast(REVENUE).alias("understated"),
+        )
+    )
+
+
 def clean_movements(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """Clean stock movements. Wrong signs stay, so that the load can refuse them loudly."""
     return RECIPES[feeds.MOVEMENTS].complete_rows(raw, order)

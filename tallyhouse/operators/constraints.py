@@ -120,20 +120,21 @@ def table_breaches(table: Table, rows: DataFrame, parents: Mapping[Table, DataFr
     Returns:
         ``rule_name``, ``column_name`` and ``violations`` for each constraint that is broken.
     """
-    rules = dict.fromkeys((*not_null(*table.key), *table.rules))
-    found = [rule_counts(rows, list(rules)).drop("rows_checked")]
-    for key in filter(None, (table.key, table.surrogate and (table.surrogate,))):
-        repeats = repeated_keys(rows, key).agg(F.sum("copies").alias("violations"))
-        found.append(_labelled(repeats, "unique", F.lit(", ".join(key))))
+    rules = list(dict.fromkeys((*not_null(*table.key), *table.rules)))
+    found = [violations(rows, rules).selectExpr("rule_name", "column_name", "1L AS copies")]
+    unique_keys = [table.key, [table.surrogate]] if table.surrogate else [table.key]
+    for key in unique_keys:
+        about = ("'unique' AS rule_name", f"'{', '.join(key)}' AS column_name")
+        found.append(repeated_keys(rows, key).selectExpr(*about, "copies"))
     if table.parents:
         links = {
             column: (column, parents[parent].select(target))
             for column, (parent, target) in table.parents.items()
         }
-        dangling = dangling_values(rows, links, F.count("*").alias("rows"))
-        per_link = dangling.groupBy("link").agg(F.sum("rows").alias("violations"))
-        found.append(_labelled(per_link, "foreign_key", F.col("link")))
-    return stack(found).where("violations > 0")
+        dangling = dangling_values(rows, links, F.count("*").alias("copies"))
+        about = ("'foreign_key' AS rule_name", "link AS column_name")
+        found.append(dangling.selectExpr(*about, "copies"))
+    return stack(found).groupBy("rule_name", "column_name").agg(F.sum("copies").alias("violations"))
 
 
 def enforce(breaches: DataFrame, what: str) -> None:
@@ -147,9 +148,3 @@ def enforce(breaches: DataFrame, what: str) -> None:
 
 def _about(rule: Rule) -> Column:
     return F.expr(f"struct('{rule.name}' AS rule_name, '{rule.column}' AS column_name)")
-
-
-def _labelled(counts: DataFrame, rule_name: str, column_name: Column) -> DataFrame:
-    return counts.select(
-        F.lit(rule_name).alias("rule_name"), column_name.alias("column_name"), "violations"
-    )

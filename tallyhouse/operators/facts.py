@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_key, date_literal, parse_time
+from tallyhouse.functions.dates import date_key, date_literal, month_start, parse_time
+from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import breaks_any, dangling_values
 from tallyhouse.operators.costs import with_cost
@@ -158,6 +159,25 @@ def never_loaded(screened: DataFrame, spec: FactSpec) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
+def lateness(fact: DataFrame, spec: FactSpec) -> DataFrame:
+    """Count a fact's rows per month by how many days after their date they were delivered.
+
+    ``share_arrived`` is the share of the month's rows that were at most so late, which tells how
+    long a day's figures keep changing.
+    """
+    days_late = F.date_diff("drop_date", spec.table.dated_by).alias("days_late")
+    counts = fact.groupBy(month_start(spec.table.dated_by), days_late).agg(
+        F.count("*").alias("row_count")
+    )
+    of_month = Window.partitionBy("month_start")
+    arrived = F.sum("row_count").over(of_month.orderBy("days_late"))
+    return counts.select(
+        F.lit(spec.feed.name).alias("feed"),
+        "*",
+        ratio(arrived, F.sum("row_count").over(of_month)).alias("share_arrived"),
+    )
+
+
 def unknown_members(
     raw: DataFrame, spec: FactSpec, products: DataFrame, stores: DataFrame, days: DataFrame
 ) -> DataFrame:

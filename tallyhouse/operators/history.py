@@ -6,7 +6,7 @@ the one before it, which is one window over a member's rows: at most one row per
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +16,7 @@ from tallyhouse.functions.dates import date_array, date_literal
 from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.rows import new_key, stack
 from tallyhouse.runtime import local_frame
+from tallyhouse.schema.columns import require_columns
 from tallyhouse.schema.rules import OPEN_END
 from tallyhouse.schema.tables import DIM_PRODUCT_COST, DIM_PRODUCT_HISTORY, Table
 
@@ -50,7 +51,8 @@ class HistorySpec:
         first_effective_from: Where the versions of the very first list start, so that older facts
             find them. None starts them on the list's own date.
         extracted_at: The timestamp whose latest value dates a list. None uses the drop date.
-        placeholder: The attributes of a member for facts without a version to point to, if any.
+        defaults: Values for attributes that a list has no column for. A null stays null.
+        placeholder: The other attributes of a member for facts without a version to point to.
     """
 
     table: Table
@@ -59,6 +61,7 @@ class HistorySpec:
     overwritten: tuple[str, ...] = ()
     first_effective_from: date | None = None
     extracted_at: str | None = None
+    defaults: Mapping[str, object] = field(default_factory=dict)
     placeholder: Mapping[str, object] | None = None
 
     @property
@@ -74,7 +77,8 @@ COST_HISTORY = HistorySpec(
     overwritten=("currency", "uom"),
     first_effective_from=date(2000, 1, 1),
     extracted_at="extracted_at",
-    placeholder={"unit_cost": 0, "supplier_id": UNKNOWN_MEMBER, "currency": "NZD", "uom": "each"},
+    defaults={"currency": "NZD", "uom": "each"},
+    placeholder={"unit_cost": 0, "supplier_id": UNKNOWN_MEMBER},
 )
 
 PRODUCT_HISTORY = HistorySpec(
@@ -128,6 +132,7 @@ def placeholder_member(spark: SparkSession, spec: HistorySpec) -> DataFrame:
     member = {
         spec.table.surrogate: UNKNOWN_KEY,
         spec.key: UNKNOWN_MEMBER,
+        **spec.defaults,
         **spec.placeholder,
         "effective_from": spec.first_effective_from or date.min,
         "effective_to": OPEN_END,
@@ -147,8 +152,8 @@ def compare(current: DataFrame, source: DataFrame, spec: HistorySpec) -> DataFra
 
     ``change_type`` is ``new``, ``discontinued``, ``type2``, ``type1`` or ``unchanged``.
     """
-    old = current.select(spec.key, _state(spec).alias("old"))
-    new = source.select(spec.key, _state(spec).alias("new"))
+    old = current.select(spec.key, _state(current, spec).alias("old"))
+    new = source.select(spec.key, _state(source, spec).alias("new"))
     return old.join(new, spec.key, "full").withColumn("change_type", _change_type(spec))
 
 
@@ -164,12 +169,12 @@ def transitions(
     """
     step, state = F.col("step"), F.col("state")
     place = F.array_position(date_array(drops), F.col("drop_date")).cast("int")
-    timeline = lists.select(spec.key, place.alias("step"), _state(spec).alias("state"))
+    timeline = lists.select(spec.key, place.alias("step"), _state(lists, spec))
     timeline = timeline.where(step > 0)
     if current is not None:
         version = _version(F.col(spec.table.surrogate), F.col("effective_from"), "opened_by_drop")
         held = current.select(
-            spec.key, F.lit(0).alias("step"), _state(spec).alias("state"), version.alias("version")
+            spec.key, F.lit(0).alias("step"), _state(current, spec), version.alias("version")
         )
         timeline = stack([timeline, held])
 
@@ -357,14 +362,16 @@ def differs(spec: HistorySpec, *attributes: str) -> Column:
     return ~F.expr(" AND ".join(map(same, attributes)) or "true")
 
 
-def _state(spec: HistorySpec) -> Column:
+def _state(rows: DataFrame, spec: HistorySpec) -> Column:
     """Gather a row's attributes in the dimension's types, with text trimmed."""
 
     def conformed(name: str) -> Column:
         kind = spec.table.columns[name]
-        return (trimmed(name) if kind == "string" else F.col(name).cast(kind)).alias(name)
+        value = F.col(name) if name in rows.columns else F.lit(spec.defaults[name])
+        return (trimmed(value) if kind == "string" else value.cast(kind)).alias(name)
 
-    return F.struct(*map(conformed, spec.attributes))
+    require_columns(rows, set(spec.attributes) - set(spec.defaults), f"lists for {spec.table.name}")
+    return F.struct(*map(conformed, spec.attributes)).alias("state")
 
 
 def _version(key: Column, effective_from: Column, opened_by: str) -> Column:

@@ -181,6 +181,22 @@ def top_products(sales: DataFrame, limit: int = 10) -> DataFrame:
     return best.select(*group, "margin_rank", "sku", "net_units", "net_revenue", "gross_margin")
 
 
+def below_cost(sales: DataFrame) -> DataFrame:
+    """Show per product and month how much was sold for less than it cost. Returns do not count."""
+    at_a_loss = F.expr("unit_price < unit_cost")
+    return (
+        sales.where("NOT is_return AND NOT is_orphan_cost")
+        .groupBy("sku", month_start("transaction_date"))
+        .agg(
+            F.count("*").alias("sales_count"),
+            F.count_if(at_a_loss).alias("below_cost_count"),
+            sum_where(at_a_loss, "quantity").alias("below_cost_units"),
+            (-sum_where(at_a_loss, F.expr(_LINE_MARGIN))).cast(COST).alias("loss"),
+        )
+        .where("below_cost_count > 0")
+    )
+
+
 def cost_change_impact(sales: DataFrame, costs: DataFrame) -> DataFrame:
     """Measure what each change of a cost gained or lost on the sales made at the new cost."""
     previous = F.lag("unit_cost").over(Window.partitionBy("sku").orderBy("effective_from"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal, month_start
-from tallyhouse.functions.numbers import sum_where
+from tallyhouse.functions.numbers import ratio, sum_where
 from tallyhouse.operators.rows import never_broadcast
 from tallyhouse.policy import Period
 from tallyhouse.schema.rules import MOVEMENT_TYPES
@@ -149,6 +149,20 @@ def stock_out_spells(flows: DataFrame, as_of: date | None) -> DataFrame:
     )
 
 
+def days_of_cover(flows: DataFrame, as_of: date | None, window_days: int = 28) -> DataFrame:
+    """Tell how long each pair's stock lasts at its rate of sale in the days up to ``as_of``.
+
+    The cover is 0 without stock, and null for a pair that did not sell in those days.
+    """
+    recent = F.date_diff(date_literal(as_of), "movement_date") < window_days
+    held, sold = F.sum("daily_qty"), -sum_where(recent, "sale_out_qty")
+    return flows.groupBy(*PAIR).agg(
+        held.alias("on_hand"),
+        sold.alias("recent_units"),
+        ratio(F.greatest(held, F.lit(0)) * window_days, sold, 18, 1).alias("days_of_cover"),
+    )
+
+
 def ageing(flows: DataFrame, as_of: date | None) -> DataFrame:
     """Split each pair's stock by the day it came in, assuming that the oldest units leave first."""
     newest_first = Window.partitionBy(*PAIR).orderBy(F.desc("movement_date"))

@@ -1,9 +1,10 @@
 """Stock and stock variances in money, at the cost valid on the day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import COST, sum_where
+from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.numbers import COST, ratio, sum_where
 from tallyhouse.operators.costs import with_cost
 from tallyhouse.operators.stock import so_far
 from tallyhouse.schema.tables import PAIR
@@ -28,6 +29,42 @@ def month_end_value(months: DataFrame, costs: DataFrame, products: DataFrame) ->
     )
 
 
+def turnover(month_ends: DataFrame, daily_margin: DataFrame) -> DataFrame:
+    """Relate each category's monthly sales to the money that its stock tied up.
+
+    ``turns`` is the cost of goods sold, and ``margin_return`` the gross margin, over the mean of
+    the month's opening and closing stock value. Both are null unless that mean is positive.
+
+    Args:
+        month_ends: The result of :func:`month_end_value`.
+        daily_margin: The daily margin mart.
+    """
+    group = ["month_start", "category"]
+    by_month = Window.partitionBy("category").orderBy("month_start")
+    opening = F.lag("closing", default=0).over(by_month)
+    held = (
+        month_ends.groupBy(month_start("valuation_date"), "category")
+        .agg(F.sum("stock_value").alias("closing"))
+        .withColumn("average_stock_value", ((opening + F.col("closing")) / 2).cast(COST))
+    )
+    sold = daily_margin.groupBy(month_start("summary_date"), "category").agg(
+        F.expr("sum(total_cost + return_cost)").alias("cost_of_sales"),
+        F.sum("gross_margin").alias("gross_margin"),
+    )
+    tied_up = F.expr("if(average_stock_value > 0, average_stock_value, NULL)")
+    return (
+        held.join(sold, group, "full")
+        .select(*group, "average_stock_value", "cost_of_sales", "gross_margin")
+        .fillna(0)
+        .withColumns(
+            {
+                "turns": ratio(F.col("cost_of_sales"), tied_up),
+                "margin_return": ratio(F.col("gross_margin"), tied_up),
+            }
+        )
+    )
+
+
 def variance_value(reconciliation: DataFrame, costs: DataFrame) -> DataFrame:
     """Value each day's flagged shortages and surpluses per warehouse."""
     short = F.expr("reported_qty < derived_qty")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import time_literal, utc_now
 from tallyhouse.operators import alerts, run_log
 from tallyhouse.operators.constraints import breaks_any, first_broken
 from tallyhouse.runtime import in_parallel
@@ -64,6 +65,16 @@ def import_alerts(tx: Transaction, raised: DataFrame) -> None:
     )
 
 
+def resolve_alerts(tx: Transaction, alert_ids: Sequence[int], notes: str) -> int:
+    """Close the open alerts with these ids, and count them. A rerun does not raise them again."""
+    stored = tx.read(tables.ALERTS)
+    closing = F.col("alert_id").isin(*alert_ids) & F.isnull("resolved_at")
+    closed = {"resolved_at": time_literal(utc_now()), "resolution_notes": F.lit(notes)}
+    updates = {name: F.when(closing, new).otherwise(stored[name]) for name, new in closed.items()}
+    tx.replace(tables.ALERTS, stored.withColumns(updates))
+    return stored.where(closing).count()
+
+
 def import_runs(tx: Transaction, attempts: DataFrame) -> None:
     """Add the task attempts of other jobs to the run log, each once, with its duration."""
     rules = tables.RUN_LOG.rules

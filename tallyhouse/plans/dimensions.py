@@ -1,9 +1,8 @@
 """Loading of the date, product and store dimensions."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import utc_now
+from tallyhouse.functions.dates import time_literal, utc_now
 from tallyhouse.operators import dimensions
 from tallyhouse.plans.audit import quarantine_rule_breakers
 from tallyhouse.runtime import in_parallel
@@ -48,5 +47,5 @@ def load_master_data(tx: Transaction, catalog: DataFrame, stores: DataFrame) ->
 
 def _upsert(tx: Transaction, table: Table, members: DataFrame) -> None:
     (key,) = table.key
-    stamped = members.withColumn("updated_at", F.lit(str(utc_now())).cast("timestamp_ntz"))
+    stamped = members.withColumn("updated_at", time_literal(utc_now()))
     tx.replace(table, dimensions.upsert(tx.read(table), stamped, key, table.surrogate))

@@ -48,6 +48,11 @@ def cleaning_step_counts(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.step_counts(LandedFeeds(spark, folder).read_each(*feeds.DAILY))
 
 
+def till_total_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which stores' tills send totals that are not quantity times price, month by month."""
+    return cleaning.till_differences(LandedFeeds(spark, folder).read(feeds.TRANSACTIONS))
+
+
 def movement_rule_violations(spark: SparkSession, folder: str, enforce: bool = False) -> DataFrame:
     """List the clean movements that have an unknown type, no quantity or the wrong sign.
 

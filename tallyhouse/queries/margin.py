@@ -84,6 +84,11 @@ def top_products_by_margin(spark: SparkSession, folder: str, limit: int = 10) ->
     return margin.top_products(Star(spark, folder).sales, limit)
 
 
+def below_cost_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Report per product and month the sales that brought in less than they cost."""
+    return margin.below_cost(Star(spark, folder).sales)
+
+
 def cost_change_margin_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Report what each change of a cost gained or lost on the sales that followed."""
     star = Star(spark, folder)

@@ -108,3 +108,10 @@ def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
         facts.unknown_members(source.read(spec.feed), spec, star.products, star.stores, star.days)
         for spec in facts.ALL
     )
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Report how late each fact's rows arrive, to tell when a day can be taken as final."""
+    star = Star(spark, folder)
+    loaded = (star.uncosted_sales, star.movements, star.snapshots)
+    return stack(map(facts.lateness, loaded, facts.ALL))

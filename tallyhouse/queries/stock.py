@@ -58,11 +58,20 @@ def stock_ageing(spark: SparkSession, folder: str) -> DataFrame:
     return stock.ageing(*_flows_to_date(Star(spark, folder)))
 
 
+def stock_cover(spark: SparkSession, folder: str, window_days: int = 28) -> DataFrame:
+    """Report how many days each product's stock at each warehouse lasts at its recent sales."""
+    return stock.days_of_cover(*_flows_to_date(Star(spark, folder)), window_days)
+
+
 def inventory_valuation(spark: SparkSession, folder: str) -> DataFrame:
     """Report the value of each warehouse's stock at every month end, by category."""
+    return _month_end_value(Star(spark, folder))
+
+
+def inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Report per month and category how often the stock turned over, and the margin it earned."""
     star = Star(spark, folder)
-    months = stock.roll_forward(*_flows_to_date(star))
-    return valuation.month_end_value(months, star.costs, star.products)
+    return valuation.turnover(_month_end_value(star), star.daily_margin)
 
 
 def moving_average_cost(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +97,11 @@ def transfer_match(spark: SparkSession, folder: str) -> DataFrame:
     return matching.match_transfers(Star(spark, folder).movements)
 
 
+def _month_end_value(star: Star) -> DataFrame:
+    months = stock.roll_forward(*_flows_to_date(star))
+    return valuation.month_end_value(months, star.costs, star.products)
+
+
 def _flows_to_date(star: Star) -> tuple[DataFrame, date | None]:
     """Give the daily flows, and the date of the latest of them."""
     flows = materialise(stock.daily_flows(star.movements))

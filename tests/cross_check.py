@@ -25,15 +25,19 @@ def run_sql(folder, statement):
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual, expected):
-    """Assert that two Arrow tables hold the same columns and rows, in any order."""
+def assert_same_rows(actual, expected, keys_are_given=False):
+    """Assert that two Arrow tables hold the same columns and rows, in any order.
+
+    If the keys are given by the input, they must match by value like any other column.
+    """
     assert actual.column_names == expected.column_names
-    found, wanted = _comparable(actual), _comparable(expected)
+    surrogates = {} if keys_are_given else _SURROGATES
+    found, wanted = _comparable(actual, surrogates), _comparable(expected, surrogates)
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, f"surplus: {surplus[:3]}\nmissing: {missing[:3]}"
 
 
-def _comparable(table):
+def _comparable(table, surrogates):
     """Count the rows, with floats rounded and surrogate keys numbered as they first appear."""
 
     def plain(value):
@@ -42,15 +46,15 @@ def _comparable(table):
         return tuple(value) if isinstance(value, list) else value
 
     def in_fixed_order(record):
-        values = (plain(value) for name, value in record.items() if name not in _SURROGATES)
+        values = (plain(value) for name, value in record.items() if name not in surrogates)
         return [(value is not None, value) for value in values]
 
     numbers = {}
 
     def renumbered(name, value):
-        if name not in _SURROGATES or value is None:
+        if name not in surrogates or value is None:
             return plain(value)
-        return numbers.setdefault((_SURROGATES[name], value), len(numbers))
+        return numbers.setdefault((surrogates[name], value), len(numbers))
 
     records = sorted(table.to_pylist(), key=in_fixed_order)
     return Counter(tuple(renumbered(*field) for field in record.items()) for record in records)

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.queries.audit import unresolved_alerts
 from tallyhouse.schema import feeds, tables
 from tallyhouse.sources.csv_text import header
 from tallyhouse.sources.extracts import FILE_NAMES
@@ -44,6 +45,12 @@ def test_extract_files_become_reports(spark, warehouse, extracts, tmp_path, caps
     assert main(["sql", folder, statement, "--param", "day", "2026-04-01"]) == 0
     assert "variance_above_threshold" in capsys.readouterr().out
 
+    (alert_id,) = rows(unresolved_alerts(spark, folder), "alert_id")
+    resolving = ["resolve", folder, str(alert_id), "--notes", "recounted"]
+    assert [main(resolving), main(resolving)] == [0, 1]
+    assert main(["rebuild", folder]) == 0
+    assert unresolved_alerts(spark, folder).isEmpty()
+
 
 def test_streamed_tables_can_be_listed_and_checked(spark, warehouse, tmp_path, capsys):
     folder, source = warehouse.root.uri, land(spark, tmp_path / "feeds", costs=[cost("A", 1)])
@@ -53,6 +60,10 @@ def test_streamed_tables_can_be_listed_and_checked(spark, warehouse, tmp_path, c
     assert main(["check", folder]) == 0
     assert main(["tables", folder]) == 0
     assert "|warehouse|dim_product_cost|2|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["tables", folder, "--layers"]) == 0
+    assert "|warehouse|8|2|367|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["unused", folder]) == 0
+    assert "dim_product_cost/load=1-" in capsys.readouterr().out
 
 
 def test_failures_end_with_status_one(spark, warehouse, tmp_path):

@@ -108,6 +108,13 @@ def test_a_given_effective_date_wins_and_cannot_be_used_twice(warehouse):
     assert rows(versions(warehouse), "unit_cost", "effective_to") == [(1, day(9)), (2, OPEN_END)]
 
 
+def test_defaults_apply_to_absent_columns_but_not_to_nulls(spark, warehouse):
+    lists = frame(spark, feeds.COSTS, [cost("A", 1, currency=None)]).drop("uom")
+    with warehouse.transaction() as tx:
+        histories.merge_costs(tx, lists)
+    assert rows(versions(warehouse), "currency", "uom") == [(None, "each")]
+
+
 def test_an_invalid_history_publishes_neither_dimension_nor_log(spark, warehouse):
     from_the_future = frame(spark, feeds.LEGACY_COSTS, [legacy_version(1, "A", start=50)])
     with warehouse.transaction() as tx:
