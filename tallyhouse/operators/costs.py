@@ -12,6 +12,7 @@ from tallyhouse.operators import history
 from tallyhouse.operators.constraints import history_violations
 from tallyhouse.operators.history import COST_HISTORY
 from tallyhouse.operators.rows import splittable, stack
+from tallyhouse.policy import Period
 
 # The kinds of change that buyers can declare.
 DECLARED_KINDS = ("new", "discontinued", "both", "unit_cost", "supplier", "uom")
@@ -50,6 +51,12 @@ def with_cost(
     return joined.select("*", "version.cost_key", "version.unit_cost").drop("version")
 
 
+def relevant_to(costs: DataFrame, calendar: Period) -> DataFrame:
+    """Leave out inherited versions that ended before the calendar, however many years of them."""
+    reaches_calendar = F.col("effective_to") > date_literal(calendar.start)
+    return costs.where(reaches_calendar | F.isnotnull("closed_by_drop"))
+
+
 def screen_legacy(legacy: DataFrame, takeover: date | None) -> DataFrame:
     """Trim an inherited history and mark the SKUs that cannot be taken over with a ``reason``.
 

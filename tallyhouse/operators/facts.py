@@ -119,6 +119,18 @@ def screen(
     return rows.withColumns({"date_key": date_key(day), "reason": reason})
 
 
+def summarise_drops(screened: DataFrame, spec: FactSpec) -> DataFrame:
+    """Count each drop's candidates and violations, and find the range of its loadable keys."""
+    loadable, broken = F.isnull("reason"), F.col("reason") == RULE_BROKEN
+    leading_key = F.when(loadable, F.col(spec.table.key[0]))
+    return screened.groupBy("drop_date").agg(
+        F.count_if(loadable | broken).alias("candidates"),
+        F.count_if(broken).alias("violations"),
+        F.min(leading_key).alias("lowest"),
+        F.max(leading_key).alias("highest"),
+    )
+
+
 def first_loadable(screened: DataFrame, spec: FactSpec) -> DataFrame:
     """Keep, of the screened rows that can load, the one of each key that was delivered first."""
     loadable = screened.where("reason IS NULL").drop("reason")

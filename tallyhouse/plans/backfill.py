@@ -1,10 +1,16 @@
 """Building the whole warehouse from all drops at once."""
 
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+
 from tallyhouse.errors import EmptyFeedError
 from tallyhouse.operators import facts
+from tallyhouse.operators.facts import FactSpec
 from tallyhouse.operators.history import COST_HISTORY
 from tallyhouse.plans import dimensions, histories, inspection, marts
-from tallyhouse.plans.loads import load_fact
+from tallyhouse.plans.loads import DropLoad, FactLoad
 from tallyhouse.runtime import in_parallel
 from tallyhouse.schema import feeds
 from tallyhouse.sources.landed import FeedSource
@@ -33,31 +39,52 @@ def backfill(warehouse: Warehouse, source: FeedSource) -> None:
             raise EmptyFeedError(f"there are no {feed.name} to load")
 
     with warehouse.transaction() as tx:
+        load_facts(tx, source, {spec: source.read(spec.feed) for spec in facts.ALL})
+        in_parallel(
+            tx.spark, partial(marts.rebuild_margin, tx), partial(marts.refresh_reconciliation, tx)
+        )
+        inspection.validate(tx)
 
-        def sales_side() -> None:
-            histories.merge_costs(tx, source.read(feeds.COSTS))
-            load_fact(tx, facts.SALES, source.read(feeds.TRANSACTIONS))
-            marts.rebuild_margin(tx)
 
-        def stock_side() -> None:
-            load_facts(tx, source, facts.MOVEMENTS, facts.SNAPSHOTS)
-            marts.refresh_reconciliation(tx)
+def load_facts(
+    tx: Transaction,
+    source: FeedSource,
+    raw: Mapping[FactSpec, DataFrame],
+    all_or_nothing: bool = False,
+) -> dict[FactSpec, list[DropLoad]]:
+    """Bring the dimensions that some facts need up to the last drop, then load those facts.
 
-        load_dimensions(tx, source, with_costs=False)
-        in_parallel(tx.spark, sales_side, stock_side)
-        inspection.validate(tx)
+    Args:
+        tx: The open transaction.
+        source: Gives the feeds of the dimensions.
+        raw: The facts to load, each with its raw rows.
+        all_or_nothing: Refuse a whole drop if one of its rows breaks a rule.
+    """
+
+    def screen() -> list[FactLoad]:
+        _load_master_data(tx, source)
+        return in_parallel(tx.spark, *(partial(FactLoad, tx, *each) for each in raw.items()))
+
+    steps = [screen]
+    if any(spec.costed for spec in raw):
+        steps.append(partial(histories.merge_costs, tx, source.read(feeds.COSTS)))
+    screened, *_ = in_parallel(tx.spark, *steps)
+    stored = in_parallel(tx.spark, *(partial(load.store, all_or_nothing) for load in screened))
+    return dict(zip(raw, stored, strict=True))
 
 
 def load_dimensions(tx: Transaction, source: FeedSource, with_costs: bool = True) -> None:
-    """Bring the dimensions up to the last drop. Only sales need the cost dimension."""
-    catalog, stores = source.read(feeds.PRODUCTS), source.read(feeds.STORES)
-    steps = [lambda: dimensions.load_master_data(tx, catalog, stores)]
+    """Bring the dimensions up to the last drop, as streamed facts need. Only sales need costs."""
+    steps = [partial(_load_master_data, tx, source)]
     if with_costs:
-        steps.append(lambda: histories.merge_costs(tx, source.read(feeds.COSTS)))
+        steps.append(partial(histories.merge_costs, tx, source.read(feeds.COSTS)))
     in_parallel(tx.spark, *steps)
 
 
-def load_facts(tx: Transaction, source: FeedSource, *specs: facts.FactSpec) -> None:
-    """Load all drops of several facts side by side."""
-    loads = (lambda spec=spec: load_fact(tx, spec, source.read(spec.feed)) for spec in specs)
-    in_parallel(tx.spark, *loads)
+def _load_master_data(tx: Transaction, source: FeedSource) -> None:
+    in_parallel(
+        tx.spark,
+        partial(dimensions.upsert_products, tx, source.read(feeds.PRODUCTS)),
+        partial(dimensions.upsert_stores, tx, source.read(feeds.STORES)),
+        partial(dimensions.load_calendar, tx),
+    )

@@ -35,16 +35,6 @@ def upsert_stores(tx: Transaction, raw: DataFrame) -> None:
     )
 
 
-def load_master_data(tx: Transaction, catalog: DataFrame, stores: DataFrame) -> None:
-    """Load the three dimensions that every fact points to."""
-    in_parallel(
-        tx.spark,
-        lambda: upsert_products(tx, catalog),
-        lambda: upsert_stores(tx, stores),
-        lambda: load_calendar(tx),
-    )
-
-
 def _upsert(tx: Transaction, table: Table, members: DataFrame) -> None:
     (key,) = table.key
     stamped = members.withColumn("updated_at", time_literal(utc_now()))

@@ -1,15 +1,16 @@
 """Loading of the sales and movement facts and of the snapshot bridge."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import on_dates
-from tallyhouse.operators import alerts, facts
+from tallyhouse.operators import alerts, costs, facts
 from tallyhouse.operators.constraints import first_broken
 from tallyhouse.operators.facts import RULE_BROKEN, FactSpec
 from tallyhouse.operators.rows import absent_from, never_broadcast
@@ -64,73 +65,81 @@ def load_fact(
     Returns:
         One entry per drop with clean rows, in date order.
     """
-    products, stores = tx.read(tables.DIM_PRODUCT), tx.read(tables.DIM_STORE)
-    screened = materialise(
-        facts.screen(raw, spec, products, stores, tx.policy.calendar, as_of_drop)
-    )
-    drops = _summarise(screened, spec)
-    refused = {drop.drop_date for drop in drops if all_or_nothing and drop.violations}
-    rejected = screened.where("reason IS NOT NULL")
-
-    def add() -> dict[date, tuple[int, int]]:
-        rows = facts.first_loadable(screened.where(~on_dates("drop_date", refused)), spec)
-        rows = absent_from(rows, _stored_in_range(tx, spec, drops), spec.table.key)
+    return FactLoad(tx, spec, raw, as_of_drop).store(all_or_nothing)
+
+
+class FactLoad:
+    """The two halves of :func:`load_fact`: screening on construction, then :meth:`store`.
+
+    Only the second half needs the cost dimension, so the first may run while that is merged.
+    """
+
+    def __init__(
+        self, tx: Transaction, spec: FactSpec, raw: DataFrame, as_of_drop: bool = False
+    ) -> None:
+        self._tx, self._spec, self._as_of_drop = tx, spec, as_of_drop
+        products, stores = tx.read(tables.DIM_PRODUCT), tx.read(tables.DIM_STORE)
+        self._screened = materialise(
+            facts.screen(raw, spec, products, stores, tx.policy.calendar, as_of_drop)
+        )
+        self._drops = sorted(facts.summarise_drops(self._screened, spec).collect())
+
+    def store(self, all_or_nothing: bool = False) -> list[DropLoad]:
+        """Write the new fact rows, the rejects and the alerts, and report on each drop."""
+        if not self._drops:
+            return []
+        refused = {drop.drop_date for drop in self._drops if all_or_nothing and drop.violations}
+        added, _, _ = in_parallel(
+            self._tx.spark, partial(self._add_rows, refused), self._quarantine, self._alert
+        )
+        loads = [
+            DropLoad(day, candidates, violations, day not in refused, *added.get(day, (0, 0)))
+            for day, candidates, violations, *_ in self._drops
+        ]
+        log.info(
+            "%s: added %d rows (%d without a cost) from %d drops, refused %d drops",
+            self._spec.table.name,
+            sum(load.rows_added for load in loads),
+            sum(load.orphans_added for load in loads),
+            len(loads),
+            len(refused),
+        )
+        return loads
+
+    def _add_rows(self, refused: Collection[date]) -> dict[date, tuple[int, int]]:
+        """Append the absent keys, and count per drop the rows added and the orphans among them."""
+        tx, spec = self._tx, self._spec
+        rows = facts.first_loadable(self._screened.where(~on_dates("drop_date", refused)), spec)
+        rows = absent_from(rows, never_broadcast(self._stored_in_range()), spec.table.key)
         if spec.costed:
-            rows = facts.pin_costs(rows, tx.read(tables.DIM_PRODUCT_COST), as_of_drop)
+            versions = costs.relevant_to(tx.read(tables.DIM_PRODUCT_COST), tx.policy.calendar)
+            rows = facts.pin_costs(rows, versions, self._as_of_drop)
         orphans = F.count_if("is_orphan_cost") if spec.costed else F.lit(0)
         counts = tx.append(spec.table, rows).groupBy("drop_date").agg(F.count("*"), orphans)
         return {day: (total, uncosted) for day, total, uncosted in counts.collect()}
 
-    def set_aside() -> None:
-        reason = F.when(F.col("reason") == RULE_BROKEN, first_broken(spec.table.rules))
-        own_fields = rejected.drop(*spec.table.parents)
-        quarantine(tx, spec.feed.name, own_fields, F.coalesce(reason, "reason"), spec.arrival)
-
-    def alert() -> None:
-        if any(drop.violations for drop in drops):
-            _alert_of_broken_rules(tx, spec, rejected.where(F.col("reason") == RULE_BROKEN))
-
-    added, _, _ = in_parallel(tx.spark, add, set_aside, alert) if drops else ({}, None, None)
-    loads = [
-        DropLoad(day, candidates, violations, day not in refused, *added.get(day, (0, 0)))
-        for day, candidates, violations, *_ in drops
-    ]
-    log.info(
-        "%s: added %d rows (%d without a cost) from %d drops, refused %d drops",
-        spec.table.name,
-        sum(load.rows_added for load in loads),
-        sum(load.orphans_added for load in loads),
-        len(loads),
-        len(refused),
-    )
-    return loads
-
-
-def _summarise(screened: DataFrame, spec: FactSpec) -> list[Row]:
-    """Count each drop's candidates and violations, and find the range of its loadable keys."""
-    loadable, broken = F.isnull("reason"), F.col("reason") == RULE_BROKEN
-    leading_key = F.when(loadable, F.col(spec.table.key[0]))
-    per_drop = screened.groupBy("drop_date").agg(
-        F.count_if(loadable | broken).alias("candidates"),
-        F.count_if(broken).alias("violations"),
-        F.min(leading_key).alias("lowest"),
-        F.max(leading_key).alias("highest"),
-    )
-    return sorted(per_drop.collect())
-
-
-def _stored_in_range(tx: Transaction, spec: FactSpec, drops: Sequence[Row]) -> DataFrame:
-    """Read only the stored rows whose key could collide with the new ones.
-
-    Ids and dates grow over time, so Parquet statistics let a daily load skip most of the fact.
-    """
-    ends = [end for drop in drops for end in (drop.lowest, drop.highest) if end is not None]
-    key = F.col(spec.table.key[0])
-    in_range = key.between(min(ends, default=None), max(ends, default=None))
-    return never_broadcast(tx.read(spec.table).where(in_range))
-
-
-def _alert_of_broken_rules(tx: Transaction, spec: FactSpec, offenders: DataFrame) -> None:
-    sample = F.struct(*spec.place, *spec.table.key, first_broken(spec.table.rules).alias("rule"))
-    kind = alerts.broken_rules(spec.table)
-    tx.add_absent(tables.ALERTS, alerts.raise_per_drop(offenders, kind, sample, spec.place))
+    def _stored_in_range(self) -> DataFrame:
+        """Read only the stored rows whose key could collide with the new ones.
+
+        Ids and dates grow over time, so Parquet statistics let a daily load skip most of the fact.
+        """
+        table = self._spec.table
+        loadable = [drop for drop in self._drops if drop.lowest is not None]
+        lowest = min((drop.lowest for drop in loadable), default=None)
+        highest = max((drop.highest for drop in loadable), default=None)
+        return self._tx.read(table).where(F.col(table.key[0]).between(lowest, highest))
+
+    def _quarantine(self) -> None:
+        spec = self._spec
+        rejects = self._screened.where("reason IS NOT NULL").drop(*spec.table.parents)
+        rule = F.when(F.col("reason") == RULE_BROKEN, first_broken(spec.table.rules))
+        quarantine(self._tx, spec.feed.name, rejects, F.coalesce(rule, "reason"), spec.arrival)
+
+    def _alert(self) -> None:
+        if not any(drop.violations for drop in self._drops):
+            return
+        table, place = self._spec.table, self._spec.place
+        offenders = self._screened.where(F.col("reason") == RULE_BROKEN)
+        sample = F.struct(*place, *table.key, first_broken(table.rules).alias("rule"))
+        raised = alerts.raise_per_drop(offenders, alerts.broken_rules(table), sample, place)
+        self._tx.add_absent(tables.ALERTS, raised)

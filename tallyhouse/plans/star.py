@@ -113,7 +113,9 @@ class Star:
     def daily_margin(self) -> DataFrame:
         """The daily margin mart."""
         labelled = self._fact(facts.SALES, margin.LABELS)
-        return margin.daily_margin(facts.pin_costs(labelled, self.costs))
+        # The mart shows no cost keys, so the versions may stay lazy and run beside the sales.
+        versions = history.versions(self._cost_plan, COST_HISTORY)
+        return margin.daily_margin(facts.pin_costs(labelled, versions))
 
     @_stored_as(tables.RECONCILIATION_SCOPE)
     def scope(self) -> DataFrame:
@@ -173,7 +175,11 @@ class Star:
 
     @cached_property
     def _cost_merge(self) -> DataFrame:
-        plan = history.plan_merge(
+        return materialise(self._cost_plan)
+
+    @cached_property
+    def _cost_plan(self) -> DataFrame:
+        return history.plan_merge(
             empty_frame(self._spark, tables.DIM_PRODUCT_COST.columns),
             self._cost_lists,
             COST_HISTORY,
@@ -181,7 +187,6 @@ class Star:
             highest_key=0,
             first_load=True,
         )
-        return materialise(plan)
 
     def _fact(self, spec: facts.FactSpec, labels: Sequence[str] = ()) -> DataFrame:
         return facts.first_loadable(self.screened(spec, labels), spec)

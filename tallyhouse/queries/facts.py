@@ -1,7 +1,6 @@
 """Loads of the two facts and the snapshot bridge, against the finished dimensions."""
 
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +9,10 @@ from tallyhouse.operators import facts
 from tallyhouse.operators.facts import FactSpec
 from tallyhouse.operators.rows import stack
 from tallyhouse.plans import backfill
-from tallyhouse.plans.loads import load_fact
-from tallyhouse.runtime import in_parallel, local_frame
+from tallyhouse.runtime import local_frame
 from tallyhouse.schema import tables
 from tallyhouse.sources.landed import LandedFeeds
-from tallyhouse.storage import Transaction, Warehouse
+from tallyhouse.storage import Warehouse
 
 _VERDICT_COLUMNS = {
     "drop_date": "date",
@@ -51,18 +49,17 @@ def strict_fact_load(
 ) -> DataFrame:
     """Load the three facts so that one broken rule refuses a whole drop, and report each drop."""
     source = LandedFeeds(spark, folder)
+    raw = {spec: source.read(spec.feed) for spec in facts.ALL}
+    with (warehouse or Warehouse.scratch(spark)).transaction() as tx:
+        loads = backfill.load_facts(tx, source, raw, all_or_nothing=True)
 
-    def verdicts(tx: Transaction, spec: FactSpec) -> DataFrame:
-        raw = source.read(spec.feed)
-        loads = map(asdict, load_fact(tx, spec, raw, all_or_nothing=True))
-        drops = raw.select(F.lit(spec.feed.name).alias("feed"), "drop_date").distinct()
-        return drops.join(local_frame(spark, loads, _VERDICT_COLUMNS), "drop_date", "left")
+    def verdicts(spec: FactSpec) -> DataFrame:
+        drops = raw[spec].select(F.lit(spec.feed.name).alias("feed"), "drop_date").distinct()
+        judged = local_frame(spark, map(asdict, loads[spec]), _VERDICT_COLUMNS)
+        return drops.join(judged, "drop_date", "left")
 
-    with (warehouse or Warehouse.scratch(spark)).transaction() as tx:
-        backfill.load_dimensions(tx, source)
-        per_feed = in_parallel(spark, *(partial(verdicts, tx, spec) for spec in facts.ALL))
     # A drop without any clean row has no verdict: it adds nothing and breaks nothing.
-    return stack(per_feed).select("feed", *_VERDICT_COLUMNS).fillna(0).fillna(True)
+    return stack(map(verdicts, raw)).select("feed", *_VERDICT_COLUMNS).fillna(0).fillna(True)
 
 
 def _load(
@@ -70,6 +67,5 @@ def _load(
 ) -> DataFrame:
     source = LandedFeeds(spark, folder)
     with (warehouse or Warehouse.scratch(spark)).transaction() as tx:
-        backfill.load_dimensions(tx, source, with_costs=spec.costed)
-        load_fact(tx, spec, source.read(spec.feed))
+        backfill.load_facts(tx, source, {spec: source.read(spec.feed)})
     return tx.read(spec.table).drop(*tables.BOOKKEEPING)

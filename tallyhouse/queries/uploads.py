@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import facts
 from tallyhouse.plans import backfill, staging
-from tallyhouse.plans.loads import load_fact
-from tallyhouse.runtime import in_parallel
 from tallyhouse.schema import feeds, tables
 from tallyhouse.schema.feeds import Feed
 from tallyhouse.sources import uploads
@@ -69,12 +67,8 @@ def file_to_sales_fact(
     """Take sales uploads from text to the sales fact, and show the sales that came from them."""
     source = LandedFeeds(spark, folder)
     with (warehouse or Warehouse.scratch(spark)).transaction() as tx:
-        staged, _ = in_parallel(
-            spark,
-            lambda: staging.stage_uploads(tx, source.read(feeds.UPLOADS), feeds.TRANSACTIONS),
-            lambda: backfill.load_dimensions(tx, source),
-        )
-        load_fact(tx, facts.UPLOADED_SALES, staged)
+        staged = staging.stage_uploads(tx, source.read(feeds.UPLOADS), feeds.TRANSACTIONS)
+        backfill.load_facts(tx, source, {facts.UPLOADED_SALES: staged})
     uploaded = tx.read(tables.FACT_SALES).where("file_id IS NOT NULL")
     return uploaded.select(
         "transaction_id",

@@ -4,12 +4,14 @@ A frame of uploads has ``file_id``, ``drop_date``, ``feed``, ``file_name`` and `
 it comes from the landing table, from a folder or from a stream.
 """
 
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import typed_stores
-from tallyhouse.operators.rows import splittable, stack
-from tallyhouse.runtime import prepare
+from tallyhouse.operators.rows import splittable
+from tallyhouse.runtime import materialise, prepare
 from tallyhouse.schema import feeds
 from tallyhouse.schema.feeds import Feed
 from tallyhouse.schema.tables import UPLOADED
@@ -20,7 +22,7 @@ def read_folder(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Read every file below a folder as an upload of ``feed``.
 
     A file named by a number, like ``1042.csv``, has that ``file_id``; any other gets a hash of its
-    path. Its drop is the day on which it was last modified.
+    path. Its drop is the day on which it was last modified. Spark skips files of zero bytes.
     """
     files = prepare(spark).read.text(folder, wholetext=True, recursiveFileLookup=True)
     return _as_uploads(files, feed)
@@ -35,54 +37,48 @@ def stream_folder(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 def parse(uploads: DataFrame, feed: Feed) -> DataFrame:
     """Parse the uploads of one feed. Rows with a ``problem`` hold the offending ``text``."""
     files = uploads.where(F.col("feed") == feed.name).drop("feed")
-    if feed is feeds.PRODUCTS:
-        return json_text.parse_files(files, feed)
-    parsed = csv_text.parse_files(files, feed)
+    parsed = _reader(feed).parse_files(files, feed)
     return typed_stores(parsed) if feed is feeds.STORES else parsed
 
 
 def audit(uploads: DataFrame) -> DataFrame:
     """Account for every upload: its status, its good and malformed records, and earlier copies.
 
-    Files are compared by their SHA-256 digest, so no content is ever shuffled.
+    The contents are read once and never shuffled; files are compared by their SHA-256 digest.
     """
-    malformed = F.col("problem") == csv_text.MALFORMED_LINE
-    records = (
-        stack(parse(uploads, feed).select("file_id", "problem") for feed in UPLOADED)
-        .groupBy("file_id")
-        .agg(
-            F.count_if(F.isnull("problem")).alias("good_records"),
-            F.count_if(malformed).alias("malformed_records"),
-            F.bool_or(~malformed).alias("refused"),
-        )
+    content, named = F.col("content"), F.col("feed")
+    counts = (
+        F.when(named == feed.name, _reader(feed).count_records(content, feed)) for feed in UPLOADED
+    )
+    digest = F.when(~csv_text.is_empty(content), F.sha2(content, 256)).alias("digest")
+    files = materialise(
+        uploads.select("file_id", "feed", digest, F.coalesce(*counts).alias("records"))
     )
-    digest = F.sha2(F.nullif("content", F.lit("")), 256)
-    files = uploads.select("file_id", "feed", digest.alias("digest"))
     originals = (
         files.groupBy("feed", "digest")
         .agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     status = (
-        F.when(~F.col("feed").isin(*(feed.name for feed in UPLOADED)), "unknown_feed")
+        F.when(~named.isin(*(feed.name for feed in UPLOADED)), "unknown_feed")
         .when(F.isnull("digest"), "empty")
-        .when(F.col("refused"), "refused")
+        .when(F.isnull("records"), "refused")
         .otherwise("ok")
     )
-    return (
-        files.join(splittable(originals), ["feed", "digest"], "left")
-        .join(records, "file_id", "left")
-        .select(
-            "file_id",
-            "feed",
-            status.alias("status"),
-            F.coalesce("good_records", F.lit(0)).alias("good_records"),
-            F.coalesce("malformed_records", F.lit(0)).alias("malformed_records"),
-            F.nullif("original", "file_id").alias("copy_of"),
-        )
+    return files.join(splittable(originals), ["feed", "digest"], "left").select(
+        "file_id",
+        "feed",
+        status.alias("status"),
+        F.expr("coalesce(records.good, 0L)").alias("good_records"),
+        F.expr("coalesce(records.total - records.good, 0L)").alias("malformed_records"),
+        F.nullif("original", "file_id").alias("copy_of"),
     )
 
 
+def _reader(feed: Feed) -> ModuleType:
+    return json_text if feed is feeds.PRODUCTS else csv_text
+
+
 def _as_uploads(files: DataFrame, feed: Feed) -> DataFrame:
     number = F.regexp_extract("_metadata.file_name", r"\A(-?\d+)(\.\w+)?\z", 1).try_cast("bigint")
     return files.select(
