@@ -1,8 +1,8 @@
-"""A daily demand forecast: each product's recent level times the retailer's weekly pattern."""
+"""A daily demand forecast: each product's recent share of the retailer's typical weekday."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from statistics import fmean
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from tallyhouse.functions.dates import date_array, date_literal
 from tallyhouse.functions.numbers import sum_where
 from tallyhouse.runtime import materialise
 
+# A day that sold more than this multiple of its weekday's median is scaled down to it.
+EXCEPTIONAL = 1.5
+
 # The weight of the latest history day. Weights are whole numbers so that their sums are exact.
 _FULL_WEIGHT = 10_000
 
@@ -18,9 +21,9 @@ _FULL_WEIGHT = 10_000
 def backtest(sales: DataFrame, horizon_days: int = 14, half_life_days: float = 14) -> DataFrame:
     """Forecast the last ``horizon_days`` from the days before, beside what was really sold.
 
-    A product's level is the weighted mean of its daily units with the weekday pattern taken out. A
-    day's weight halves every ``half_life_days``, so the level follows a trend. The pattern is
-    learnt over all products, as most sell too little to show their own.
+    The weekly pattern is the median of each weekday's total, as most products sell too little to
+    show their own. A product's share of it is a weighted mean in which a day's weight halves every
+    ``half_life_days``, so it follows a trend. One exceptional day moves neither.
 
     Returns:
         One row per horizon day and SKU sold in the history, with ``baseline_units`` (its plain
@@ -33,12 +36,9 @@ def backtest(sales: DataFrame, horizon_days: int = 14, half_life_days: float = 1
     )
     totals = dict(daily.groupBy("day").agg(F.sum("units")).collect())
     days = _every_day(min(totals), max(totals)) if totals else []
-    history, horizon = days[:-horizon_days], days[-horizon_days:]
-    pattern = _weekday_pattern(history, totals)
-    weights = [
-        round(_FULL_WEIGHT * 0.5 ** ((history[-1] - day).days / half_life_days)) for day in history
-    ]
-    exposure = sum(weight * pattern[day.weekday()] for day, weight in zip(history, weights))
+    history = {day: totals.get(day, 0) for day in days[:-horizon_days]}
+    typical = _weekday_medians(history)
+    weights, exposure = _day_weights(history, typical, half_life_days)
 
     day_number = F.date_diff("day", date_literal(min(totals, default=None)))
     in_history = day_number < len(history)
@@ -48,19 +48,19 @@ def backtest(sales: DataFrame, horizon_days: int = 14, half_life_days: float = 1
     )
     products = daily.groupBy("sku").agg(
         F.try_divide(sum_where(in_history, "units"), F.lit(len(history))).alias("baseline_units"),
-        F.try_divide(sum_where(in_history, weighted_units), F.lit(exposure)).alias("level"),
+        (sum_where(in_history, weighted_units) / (exposure or 1)).alias("share"),
         F.array(*actuals).alias("actuals"),
     )
-    weekday_factor = _constants(pattern, "double")[F.weekday("forecast_date")]
+    usual_total = _constants(typical, "double")[F.weekday("forecast_date")]
     return (
         products.where("baseline_units > 0")
-        .select("*", F.posexplode(date_array(horizon)).alias("ahead", "forecast_date"))
+        .select("*", F.posexplode(date_array(days[-horizon_days:])).alias("ahead", "forecast_date"))
         .select(
             "sku",
             "forecast_date",
             F.expr("actuals[ahead]").alias("actual_units"),
             "baseline_units",
-            (F.col("level") * weekday_factor).alias("forecast_units"),
+            (F.col("share") * usual_total).alias("forecast_units"),
         )
     )
 
@@ -69,14 +69,29 @@ def _every_day(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def _weekday_pattern(history: Sequence[date], totals: Mapping[date, int]) -> list[float]:
-    """Give each weekday's mean units relative to all days, from Monday on. An unseen one gets 1."""
+def _weekday_medians(history: Mapping[date, int]) -> list[float]:
+    """Give each weekday's median total, from Monday on. An unseen one gets that of all days."""
+    return [
+        median(
+            [total for day, total in history.items() if day.weekday() == weekday]
+            or history.values()
+            or [0]
+        )
+        for weekday in range(7)
+    ]
 
-    def mean_units(days: Sequence[date]) -> float:
-        return fmean(totals.get(day, 0) for day in days)
 
-    by_weekday = ([day for day in history if day.weekday() == weekday] for weekday in range(7))
-    return [mean_units(days) / mean_units(history) if days else 1.0 for days in by_weekday]
+def _day_weights(
+    history: Mapping[date, int], typical: Sequence[float], half_life_days: float
+) -> tuple[list[int], float]:
+    """Give the weight of each day's units, and what typical days would sum to under the decay."""
+    weights, exposure = [], 0.0
+    for number, (day, total) in enumerate(history.items(), 1):
+        decay = round(_FULL_WEIGHT * 0.5 ** ((len(history) - number) / half_life_days))
+        usual = typical[day.weekday()]
+        weights.append(round(decay * min(1, EXCEPTIONAL * usual / max(total, 1))))
+        exposure += decay * usual
+    return weights, exposure
 
 
 def _constants(values: Sequence[float], kind: str) -> Column:

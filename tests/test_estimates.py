@@ -69,12 +69,12 @@ def test_the_forecast_beats_the_daily_mean(spark, sample):
 
 
 def test_the_forecast_repeats_a_weekly_pattern_and_ignores_the_horizon(spark):
-    def forecast(last_day, horizon_factor):
+    def forecast(last_day, horizon_factor, *further):
         days = range(1, last_day + 1)
         sold = [("A", n, (1 + n % 7) * (horizon_factor if n > 28 else 1)) for n in days]
         records = (
             {"sku": sku, "transaction_date": day(on), "quantity": units, "is_return": units < 0}
-            for sku, on, units in [*sold, ("A", 99, -5), ("TOO NEW", last_day, 1)]
+            for sku, on, units in [*sold, *further, ("A", 99, -5), ("TOO NEW", last_day, 1)]
         )
         result = demand.backtest(frame(spark, tables.FACT_SALES, records))
         return rows(result, "forecast_date", "actual_units", "baseline_units", "forecast_units")
@@ -84,6 +84,8 @@ def test_the_forecast_repeats_a_weekly_pattern_and_ignores_the_horizon(spark):
     assert plain == [(day(n), 1 + n % 7, 4, pytest.approx(1 + n % 7)) for n in range(29, 43)]
     assert doubled == [(on, 2 * actual, *estimates) for on, actual, *estimates in plain]
     assert forecast(14, 1) == []
+    after_a_bulk_order = forecast(42, 1, ("A", 20, 5000))
+    assert [row[3] for row in after_a_bulk_order] == pytest.approx([row[3] for row in plain], 0.1)
 
 
 def test_risk_ranks_alerting_pairs_above_quiet_ones(spark, sample):
