@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start, parse_date
 from tallyhouse.functions.numbers import REVENUE, sum_where
 from tallyhouse.functions.text import normalised_sku
-from tallyhouse.operators.rows import keep_first, stack
+from tallyhouse.operators.rows import computed_once, keep_first, stack
 from tallyhouse.schema import feeds
 from tallyhouse.schema.feeds import Feed
 
@@ -37,10 +37,10 @@ class Recipe:
     date_text: str | None = None
     invalid_when: str = "false"
 
-    def normalise(self, raw: DataFrame) -> DataFrame:
-        """Spell SKUs alike and turn date text into dates."""
+    def normal_forms(self) -> dict[str, Column]:
+        """Give the expressions that spell SKUs alike and turn date text into dates."""
         dates = {self.date_text: parse_date(F.col(self.date_text))} if self.date_text else {}
-        return raw.withColumns({"sku": normalised_sku("sku"), **dates})
+        return {"sku": normalised_sku("sku"), **dates}
 
     def is_complete(self) -> Column:
         """Test a normalised row for its required values."""
@@ -48,9 +48,10 @@ class Recipe:
 
     def complete_rows(self, raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
         """Apply every step but the removal of invalid rows."""
-        rows = self.normalise(raw)
         if self.key:
-            rows = keep_first(rows, (self.key, "drop_date"), order)
+            rows = keep_first(raw.withColumns(self.normal_forms()), (self.key, "drop_date"), order)
+        else:
+            rows = computed_once(raw, self.normal_forms())
         return rows.where(self.is_complete())
 
 
@@ -158,7 +159,7 @@ def step_counts(raw_feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def _fates(raw: DataFrame, recipe: Recipe) -> DataFrame:
     """Give one row per key of a drop: how often it came, and the state of its first row."""
-    rows = recipe.normalise(raw)
+    rows = raw.withColumns(recipe.normal_forms())
     state = F.struct(
         recipe.is_complete().alias("complete"), F.expr(recipe.invalid_when).alias("invalid")
     )

@@ -1,6 +1,6 @@
-"""Row-level building blocks: picking one row per key, finding absent keys and making new keys."""
+"""Building blocks of the other operators: picking rows, comparing keys and steering plans."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -69,6 +69,19 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def computed_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns like ``withColumns``, for costly expressions that are filtered on.
+
+    Spark moves a filter below a projection by repeating the projection's expressions. It cannot do
+    that through a generator.
+    """
+    outputs = {name: f"_new_{name}" for name in values}
+    packed = F.struct(*(value.alias(outputs[name]) for name, value in values.items()))
+    generated = rows.select("*", F.inline(F.array(packed)))
+    renamed = {name: F.col(output) for name, output in outputs.items()}
+    return generated.withColumns(renamed).drop(*outputs.values())
+
+
 def new_key(after: int) -> Column:
     """Give each row a different key above ``after``, with gaps, and without a shuffle.
 

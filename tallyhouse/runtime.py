@@ -20,6 +20,8 @@ _REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a name to repeat in an object, so such a catalog file must still be read.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # By default every upload of a batch is looked up by a task of its own, which outlasts reading.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 # Defaults for a session that this library starts itself.

@@ -222,8 +222,6 @@ class Transaction(Snapshot):
             writer = by_month.sortWithinPartitions(_MONTH, table.dated_by).write.partitionBy(_MONTH)
         else:
             writer = rows.write
-        # The manifest, not a marker file, says that a folder is complete.
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(f"{self._folder(table).uri}/load={load}")
         return load
 

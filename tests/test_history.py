@@ -93,6 +93,7 @@ def test_each_kind_of_change_is_logged_once(warehouse):
         ("FRESH", "insert_initial", "new SKU"),
         ("GONE", "discontinued", "SKU disappeared from source"),
     ]
+    assert rows(warehouse.read(tables.MERGE_LOG))[-1][3:] == (True, 1, 1, 1, 1, 1, 1, 4)
     overwrite = entries.where("natural_key = 'BOXED'").first()
     assert json.loads(overwrite.new_attributes) == {"currency": "NZD", "uom": None}
     assert overwrite.closed_key == overwrite.new_key

@@ -1,6 +1,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Warehouse, runtime
@@ -98,6 +99,16 @@ def test_reading_single_days_skips_other_months(warehouse, named):
     assert rows(warehouse.snapshot().read(KEYED, [day(2)]), "name") == ["b"]
 
 
+def test_files_are_sorted_by_date_so_that_their_statistics_can_skip_rows(spark, warehouse):
+    scattered = ({"name": str(number), "day": day(number * 7 % 60 + 1)} for number in range(200))
+    with warehouse.transaction() as tx:
+        tx.append(KEYED, frame(spark, COLUMNS, scattered))
+
+    files = list(Path(warehouse.root.uri).rglob("part-*"))
+    days = [pq.ParquetFile(path).read()["day"].to_pylist() for path in files]
+    assert days and all(each == sorted(each) for each in days)
+
+
 def test_each_reader_is_given_each_row_once(warehouse, named):
     with warehouse.transaction() as tx:
         tx.append(PLAIN, named("a"))
@@ -129,6 +140,16 @@ def test_a_fact_cannot_be_replaced(warehouse):
         tx.replace(FACT_SALES, tx.read(FACT_SALES))
 
 
+def test_the_shared_folder_is_the_one_that_the_session_names(spark, tmp_path):
+    context = spark.sparkContext
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": str(tmp_path)})
+
+    chosen = runtime.shared_folder(session)
+
+    assert str(tmp_path) in chosen
+    assert runtime.shared_folder(session) == chosen
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TallyhouseError, match="spark.checkpoint.dir"):
