@@ -1,8 +1,9 @@
 -- The stock of every pair that ever moved, on every day of the calendar.
-SELECT p.*, ifnull(running_balance, 0) AS balance, b.sku IS NOT NULL AS has_moved
+SELECT sku, warehouse_id, day,
+    ifnull(sum(daily_qty) OVER so_far, 0)::BIGINT AS balance,
+    count(daily_qty) OVER so_far > 0 AS has_moved
 FROM (
-    SELECT sku, warehouse_id, last_movement_date,
-        DATE '2026-01-01' + unnest(range(365))::INTEGER AS day
-    FROM stock_on_hand) p
-ASOF LEFT JOIN running_stock_balance b
-    ON b.sku = p.sku AND b.warehouse_id = p.warehouse_id AND p.day >= b.movement_date
+    SELECT sku, warehouse_id, DATE '2026-01-01' + unnest(range(365))::INTEGER AS day
+    FROM stock_on_hand)
+LEFT JOIN (SELECT *, movement_date AS day FROM running_stock_balance) USING (sku, warehouse_id, day)
+WINDOW so_far AS (PARTITION BY sku, warehouse_id ORDER BY day)

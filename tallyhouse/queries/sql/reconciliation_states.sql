@@ -21,9 +21,11 @@ grid AS (
         FROM seen JOIN bounds USING (state)
         WHERE quantity IS NOT NULL AND day >= recent_since)),
 balances AS (
-    SELECT DISTINCT state, sku, warehouse_id, day,
-        sum(quantity) OVER (PARTITION BY state, sku, warehouse_id ORDER BY day)::BIGINT AS balance
-    FROM seen WHERE quantity IS NOT NULL),
+    SELECT state, sku, warehouse_id, day,
+        sum(sum(quantity)) OVER (PARTITION BY state, sku, warehouse_id ORDER BY day)::BIGINT
+            AS balance
+    FROM grid LEFT JOIN seen USING (state, sku, warehouse_id, day)
+    GROUP BY state, sku, warehouse_id, day),
 reports AS (
     SELECT DISTINCT ON (state, sku, warehouse_id, day) *
     FROM seen WHERE reported_qty IS NOT NULL
@@ -36,5 +38,5 @@ SELECT state, day AS reconciliation_date, sku, warehouse_id, ifnull(balance, 0)
     ifnull(abs_variance > 5 AND pct_variance > 0.03, false) AS alert_flag,
     CASE WHEN alert_flag THEN 'variance_above_threshold'
          WHEN reported_qty IS NULL THEN 'no_erp_snapshot' ELSE 'reconciled' END AS alert_reason
-FROM (SELECT * FROM grid ASOF LEFT JOIN balances USING (state, sku, warehouse_id, day))
+FROM balances
 LEFT JOIN reports USING (state, sku, warehouse_id, day)
