@@ -35,6 +35,10 @@ class Ragged(NamedTuple):
         """Give for each value the number of its sequence, times ``step``."""
         return np.repeat(np.arange(len(self.offsets) - 1) * step, self.lengths)
 
+    def one(self, number: int) -> np.ndarray:
+        """Give one of the sequences."""
+        return self.values[self.offsets[number] : self.offsets[number + 1]]
+
     def each(self) -> Iterator[np.ndarray]:
         """Go through the sequences."""
         return (self.values[start:end] for start, end in pairwise(self.offsets.tolist()))

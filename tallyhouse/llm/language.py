@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import letters, raw_bytes, slabs
+from tallyhouse.llm.arrays import letters, slabs
 from tallyhouse.llm.frames import text_of, training_sample
 
 UNDETERMINED = "und"

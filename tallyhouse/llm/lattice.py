@@ -154,7 +154,8 @@ class Lattices:
         rows, positions = [], np.arange(len(self._points))
         nodes = np.full(len(positions), -1)
         while len(positions):
-            nodes = self._vocabulary.trie.get_indexer(nodes << _POINT_BITS | self._points[positions])
+            steps = nodes << _POINT_BITS | self._points[positions]
+            nodes = self._vocabulary.trie.get_indexer(steps)
             alive = np.flatnonzero(nodes >= 0)
             nodes, positions = nodes[alive], positions[alive]
             rows.append(np.full(len(self._points), _NO_PIECE, np.int32))

@@ -66,9 +66,10 @@ def find_duplicate_lines(
     places = stored(lines.drop("text"))
     shingler = partial(character_shingles, characters=characters)
     band_keys = partial(_band_keys, shingler=shingler, bands=Bands(bands * band_rows, band_rows))
-    shared = stored(shared_buckets(lines.select("handle", "text"), band_keys, places.count() * bands))
+    handled = lines.select("handle", "text")
+    shared = stored(shared_buckets(handled, band_keys, places.count() * bands))
 
-    texts = lines.select("handle", "text").join(shared, "handle", "left_semi").distinct()
+    texts = handled.join(shared, "handle", "left_semi").distinct()
     candidates = stored(
         texts.join(shared, "handle").select(
             F.monotonically_increasing_id().alias("node"),

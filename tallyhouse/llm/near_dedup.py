@@ -129,8 +129,8 @@ def _sketches(batches: Iterator[pa.RecordBatch], shingler) -> Iterator[pa.Record
     def rows() -> Iterator[tuple]:
         for slab in (slab for batch in batches for slab in slabs(batch)):
             hashes = shingler(slab["text"])
-            sets = map(distinct, hashes.each())
-            for doc_id, elements, registers in zip(slab["doc_id"].to_pylist(), sets, sketch(hashes)):
+            ids, sets = slab["doc_id"].to_pylist(), map(distinct, hashes.each())
+            for doc_id, elements, registers in zip(ids, sets, sketch(hashes)):
                 yield doc_id, len(elements), xxh3_128_digest(elements), registers.tobytes()
 
     return to_batches(rows(), _SKETCHES, 4096)

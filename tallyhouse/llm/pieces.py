@@ -111,7 +111,7 @@ def _encode(slab: pa.RecordBatch, vocabulary: Vocabulary, others: int) -> pa.Rec
     lattices = Lattices(vocabulary, pa.array(map("".join, spellings), pa.string()))
 
     def alternatives(text: int) -> Iterator[tuple]:
-        usual = [ids.values[ids.offsets[at] : ids.offsets[at + 1]].tolist() for at in doubtful[text]]
+        usual = [ids.one(at).tolist() for at in doubtful[text]]
         starts = (ids.offsets[doubtful[text]] - ids.offsets[bounds[text]]).tolist()
         elsewhere = int(totals[text] - scores[doubtful[text]].sum())
         ends = list(accumulate(map(len, spellings[text])))
