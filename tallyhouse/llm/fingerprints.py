@@ -1,14 +1,15 @@
 """Document fingerprints by a homomorphic multiset hash (Bellare and Micciancio, 1997).
 
-Each paragraph (non-empty line) is hashed to 128 lanes of 32 bits, and a text's fingerprint is the
+Each paragraph (non-empty line) is hashed to 256 lanes of 32 bits, and a text's fingerprint is the
 sum of its paragraphs' vectors modulo 2^32. So the order of paragraphs does not matter, and a
 paragraph is inserted or deleted by one addition or subtraction, without the rest of the text.
 
-The upper half of a lane is uniformly random, which gives 2,048 bits for telling multisets apart.
+The upper half of a lane is uniformly random, which gives 4,096 bits for telling multisets apart.
 The lower half is +1 or -1. Those halves add up to a random projection of the multiset, from which
 the likeness of two texts can be estimated.
 """
 
+from base64 import b64decode, b64encode
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from hashlib import shake_128
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.arrays import from_batches, slabs
 from tallyhouse.llm.frames import text_of
 
-LANES = 128
+LANES = 256
 
 _LANE = np.dtype("<u4")
 _COMPARISON = pa.schema(
@@ -38,15 +39,15 @@ _COMPARISON = pa.schema(
 
 
 def fingerprint(text: Column | str) -> Column:
-    """Fingerprint a whole text, as 1,024 hex digits. Null and empty texts give all zeros."""
-    return _applied(lambda text: _hex(_sum(_paragraphs(text))), pa.string(), text)
+    """Fingerprint a whole text, in base64. Null and empty texts give the zero vector."""
+    return _applied(lambda text: _written(_sum(_paragraphs(text))), pa.string(), text)
 
 
 def updated(before: Column | str, deleted: Column | str, inserted: Column | str) -> Column:
     """Update a fingerprint by the paragraphs of two texts. Any null counts as an empty text."""
 
     def update(before: str, deleted: str, inserted: str) -> str:
-        return _hex(_lanes(before) + _change(_paragraphs(deleted), _paragraphs(inserted)))
+        return _written(_lanes(before) + _change(_paragraphs(deleted), _paragraphs(inserted)))
 
     return _applied(update, pa.string(), before, deleted, inserted)
 
@@ -55,7 +56,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     """Estimate from two fingerprints the share of their texts' paragraphs that both have.
 
     Equal fingerprints give exactly 1, also those of empty texts, which null stands for. Otherwise
-    the standard error is about 0.05, for texts of any length.
+    the standard error is about 0.04, for texts of any length.
     """
     return _applied(lambda a, b: _likeness(_lanes(a), _lanes(b)), pa.float64(), first, second)
 
@@ -76,7 +77,7 @@ def compare_revisions(rows: DataFrame) -> DataFrame:
         before = _sum(paragraphs)
         after = before + _change(paragraphs, _paragraphs(revised))
         apart = _sum(_paragraphs(other))
-        return _hex(before), _hex(after), _likeness(before, after), _likeness(before, apart)
+        return _written(before), _written(after), _likeness(before, after), _likeness(before, apart)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in (slab for batch in batches for slab in slabs(batch, 1 << 20)):
@@ -130,9 +131,9 @@ def _likeness(first: np.ndarray, second: np.ndarray) -> float:
     return float(max(common, 0) / max(first @ first + second @ second - common, 1))
 
 
-def _hex(lanes: np.ndarray) -> str:
-    return lanes.tobytes().hex()
+def _written(lanes: np.ndarray) -> str:
+    return b64encode(lanes.tobytes()).decode()
 
 
-def _lanes(digits: str) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex(digits) or bytes(4 * LANES), _LANE)
+def _lanes(written: str) -> np.ndarray:
+    return np.frombuffer(b64decode(written) or bytes(4 * LANES), _LANE)
