@@ -17,18 +17,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.llm.arrays import Ragged, binary_array, offsets_of, raw_bytes, runs, slabs
 from tallyhouse.llm.frames import text_of
 from tallyhouse.llm.lattice import SCORE_UNIT, Lattices, Vocabulary
 
-_ENCODED = (
-    "ids array<int>, score double, alternatives"
-    " array<struct<score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>"
-)
 _EDIT = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
+_ENCODED = pa.schema(
+    {"ids": pa.list_(pa.int32()), "score": pa.float64(), "alternatives": _ALTERNATIVES}
+)
 
 # What a task works on at once: text to encode, distinct words to run Viterbi on, ids to decode.
 _SLAB_BYTES = 6 << 20
@@ -39,13 +39,13 @@ _SLAB_IDS = 1 << 20
 def encode(documents: DataFrame, vocabulary: Vocabulary, *, n_best: int = 4) -> DataFrame:
     """Encode the whole ``text`` of each row.
 
-    Returns ``doc_id``, the ``ids`` and ``score`` of the best segmentation, and up to ``n_best`` - 1
+    It gives way to the ``ids`` and ``score`` of the best segmentation, and up to ``n_best`` - 1
     ``alternatives``, best first. Each has a ``score`` and the ``edits`` that make it from ``ids``;
     ``segmentation`` applies them. Segmentations with equal scores come in a fixed order.
 
     Texts get the usual leading space and are not normalised otherwise. Characters without a piece
     are spelt in bytes, so decoding gives every text back exactly. Null and empty texts have no ids
-    and score 0. Repeated rows are encoded alike, and other columns are ignored.
+    and score 0. Repeated rows are encoded alike. Other columns stay, unless their name is taken.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
@@ -54,8 +54,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, n_best: int = 4) ->
         for slab in (slab for batch in batches for slab in slabs(batch, _SLAB_BYTES)):
             yield _encode(slab, vocabulary, n_best - 1)
 
-    texts = documents.select("doc_id", text_of("text"))
-    return texts.mapInArrow(encoded, f"doc_id {dict(texts.dtypes)['doc_id']}, {_ENCODED}")
+    texts = documents.drop(*_ENCODED.names).withColumn("text", text_of("text"))
+    schema = StructType([*texts.drop("text").schema, *from_arrow_schema(_ENCODED)])
+    return texts.mapInArrow(encoded, schema)
 
 
 def segmentation(rank: int) -> Column:
@@ -127,7 +128,7 @@ def _encode(slab: pa.RecordBatch, vocabulary: Vocabulary, others: int) -> pa.Rec
     next_best = [list(islice(alternatives(text), others)) for text in range(len(slab))]
     return pa.record_batch(
         {
-            "doc_id": slab["doc_id"],
+            **{name: slab[name] for name in slab.column_names if name != "text"},
             "ids": pa.ListArray.from_arrays(ids.offsets[bounds], ids.values),
             "score": totals / SCORE_UNIT,
             "alternatives": pa.array(next_best, _ALTERNATIVES),

@@ -88,16 +88,15 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_verify(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode documents, adding ``n_tokens`` and ``round_trip``: whether decoding restores them."""
     texts = documents.select("doc_id", text_of("text"))
-    # The text's digest rides along with the id, so that no join is needed to compare it.
-    key = F.struct("doc_id", F.sha2("text", 256).alias("sha256")).alias("doc_id")
-    decoded = pieces.decode(pieces.encode(texts.select(key, "text"), vocabulary), vocabulary)
-    return decoded.select(
-        "doc_id.doc_id",
+    # The text's digest rides along, so that no join is needed to compare it.
+    encoded = pieces.encode(texts.withColumn("sha256", F.sha2("text", 256)), vocabulary)
+    return pieces.decode(encoded, vocabulary).select(
+        "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
         "score",
         "alternatives",
-        (F.sha2("text", 256) == F.col("doc_id.sha256")).alias("round_trip"),
+        (F.sha2("text", 256) == F.col("sha256")).alias("round_trip"),
     )
 
 

@@ -71,7 +71,8 @@ def test_decoding_restores_every_text(spark, vocabulary):
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_encode_gives_no_ids(spark, vocabulary, texts):
     decoded = pieces.decode(pieces.encode(documents(spark, texts), vocabulary), vocabulary)
-    assert rows(decoded) == [(doc_id, [], 0, [], "") for doc_id in range(len(texts))]
+    found = rows(decoded, "doc_id", "ids", "score", "alternatives", "text")
+    assert found == [(doc_id, [], 0, [], "") for doc_id in range(len(texts))]
 
 
 def test_ids_mean_the_same_as_in_the_sentencepiece_library(spark, vocabulary, library):
