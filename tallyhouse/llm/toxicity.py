@@ -6,7 +6,8 @@ text less the part that toxic text causes. A flexible model can drive that estim
 memorising the examples, so the estimate is cut off at zero.
 
 The model is linear in the presence of words and of their first 4 to 7 letters, which catch the
-inflections and compounds of a stem.
+inflections and compounds of a stem. A term that recurs throughout a text counts as a second term,
+which tells the use of a stem as an insult from a harmless word that happens to begin alike.
 """
 
 from collections.abc import Iterator
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import (
     Ragged,
     SpanHasher,
-    distinct,
     letters,
     offsets_of,
+    run_starts,
     slabs,
     word_spans,
 )
@@ -30,9 +31,15 @@ from tallyhouse.llm.frames import stored, text_of, training_sample
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# A term is a 40-bit hash. The bits above hold the number of its text within a slab.
+# A term is a 40-bit hash, odd if it stands for recurrence. The bits above it number its text.
 _TERM_BITS = 40
 
+# A term recurs if a text has it twice, and at least once in this many terms (about 300 words).
+_RECURS_EVERY = 800
+
+# The bits of a term by which most unlisted ones are ruled out before any search.
+_SIEVE = 0x3FFFE
+
 # The log-likelihood ratio by which a term must lean towards the confirmed examples to be used.
 _LEAST_EVIDENCE = 5.0
 
@@ -42,16 +49,15 @@ class TermFinder:
 
     def __init__(self, terms: np.ndarray) -> None:
         self._terms, self._hasher = terms, SpanHasher()
-        self._possible = np.zeros(1 << 18, bool)
-        self._possible[terms & 0x3FFFF] = True
+        self._possible = np.zeros(_SIEVE + 1, bool)
+        self._possible[terms & _SIEVE] = True
 
     def find(self, texts: pa.Array) -> Ragged:
         """Give for each text the positions of its terms in the list, each once."""
-        owners, terms = _terms(texts, self._hasher)
-        likely = np.flatnonzero(self._possible[terms & 0x3FFFF])
-        positions = np.minimum(np.searchsorted(self._terms, terms[likely]), len(self._terms) - 1)
-        listed = self._terms[positions] == terms[likely]
-        return _once_per_text(owners[likely[listed]], positions[listed], len(texts))
+        found = _distinct_terms(texts, self._hasher, self._possible)
+        positions = np.minimum(np.searchsorted(self._terms, found.values), len(self._terms) - 1)
+        listed = self._terms[positions] == found.values
+        return Ragged(positions[listed], offsets_of(listed)[found.offsets])
 
 
 @dataclass(frozen=True)
@@ -194,7 +200,7 @@ def _telling_terms(
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = SpanHasher()
     for batch in batches:
-        found = [_once_per_text(*_terms(slab["text"], hasher), len(slab)) for slab in slabs(batch)]
+        found = [_distinct_terms(slab["text"], hasher) for slab in slabs(batch)]
         flags = batch["confirmed"].to_numpy(zero_copy_only=False)
         confirmed = np.repeat(flags, np.concatenate([each.lengths for each in found]))
         terms, at = np.unique(np.concatenate([each.values for each in found]), return_inverse=True)
@@ -214,12 +220,20 @@ def _terms(texts: pa.Array, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]
         owners.append(owners[0][longer])
         hashes.append(hasher.hashes(starts.values[longer], starts.values[longer] + length))
     terms = np.concatenate(hashes) >> np.uint64(64 - _TERM_BITS)
-    return np.concatenate(owners), terms.view(np.int64)
-
-
-def _once_per_text(owners: np.ndarray, values: np.ndarray, texts: int) -> Ragged:
-    pairs = distinct(owners << _TERM_BITS | values)
-    lengths = np.bincount(pairs >> _TERM_BITS, minlength=texts)
+    return np.concatenate(owners), terms.view(np.int64) & ~1
+
+
+def _distinct_terms(texts: pa.Array, hasher: SpanHasher, sieve: np.ndarray | None = None) -> Ragged:
+    """Give each text's terms once, recurrences included; with a ``sieve``, those that pass it."""
+    owners, terms = _terms(texts, hasher)
+    totals = np.bincount(owners, minlength=len(texts))
+    passed = slice(None) if sieve is None else np.flatnonzero(sieve[terms & _SIEVE])
+    pairs = np.sort(owners[passed] << _TERM_BITS | terms[passed])
+    firsts = np.flatnonzero(run_starts(pairs))
+    pairs, counts = pairs[firsts], np.diff(firsts, append=len(pairs))
+    recurs = (counts > 1) & (counts * _RECURS_EVERY >= totals[pairs >> _TERM_BITS])
+    pairs = np.sort(np.concatenate([pairs, pairs[recurs] | 1]))
+    lengths = np.bincount(pairs >> _TERM_BITS, minlength=len(texts))
     return Ragged(pairs & ((1 << _TERM_BITS) - 1), offsets_of(lengths))
 
 
