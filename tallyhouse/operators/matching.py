@@ -1,6 +1,6 @@
 """Matching of records that should come in pairs: sales and their movements, and transfer legs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_where
@@ -14,12 +14,15 @@ SALE_PREFIX = "TXN"
 DEFAULT_WAREHOUSE = "WH001"
 
 
+def is_sale_movement() -> Column:
+    """Test whether a movement was booked for a sale or return."""
+    names_sale = F.col("reference_id").startswith(SALE_PREFIX)
+    return F.col("movement_type").isin(*SALE_MOVEMENT_TYPES) & names_sale
+
+
 def sale_movements(movements: DataFrame) -> DataFrame:
     """Keep the movements booked for a sale or return, naming its ``transaction_id``."""
-    return movements.where(
-        F.col("movement_type").isin(*SALE_MOVEMENT_TYPES)
-        & F.col("reference_id").startswith(SALE_PREFIX)
-    ).withColumnRenamed("reference_id", "transaction_id")
+    return movements.where(is_sale_movement()).withColumnRenamed("reference_id", "transaction_id")
 
 
 def movements_from_sales(
