@@ -1,7 +1,9 @@
 """Tallyhouse: a retail sales, cost and stock warehouse on Apache Spark."""
 
 from tallyhouse.plans.backfill import backfill
-from tallyhouse.plans.daily import run_drops, run_report
+from tallyhouse.plans.compaction import compact
+from tallyhouse.plans.daily import rerun_drops, run_drops, run_extracts, run_report
+from tallyhouse.plans.replay import replay_quarantine
 from tallyhouse.plans.star import Star
 from tallyhouse.policy import Period, Policy, Thresholds
 from tallyhouse.runtime import build_session
@@ -19,6 +21,10 @@ __all__ = [
     "Warehouse",
     "backfill",
     "build_session",
+    "compact",
+    "replay_quarantine",
+    "rerun_drops",
     "run_drops",
+    "run_extracts",
     "run_report",
 ]

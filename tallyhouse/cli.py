@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
+import tempfile
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +16,11 @@ from tallyhouse import queries
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators import facts
-from tallyhouse.plans import audit, backfill, daily, inspection, marts
-from tallyhouse.policy import DEFAULT_POLICY, Period, Policy, Thresholds
-from tallyhouse.runtime import build_session
+from tallyhouse.plans import audit, backfill, compaction, daily, inspection, marts, replay
+from tallyhouse.policy import Period, Policy
+from tallyhouse.runtime import build_session, use_local_scratch
 from tallyhouse.schema import feeds, tables
-from tallyhouse.sources import arrival, uploads
+from tallyhouse.sources import arrival
 from tallyhouse.sources.arrival import Patience
 from tallyhouse.sources.extracts import ExtractFiles
 from tallyhouse.sources.landed import LandedFeeds
@@ -32,12 +34,23 @@ _FACT_STREAMS = {spec.feed.name: spec for spec in facts.ALL}
 _STREAMS = (*_FACT_STREAMS, "costs", "margin", "stock", "readiness", "unmatched")
 _UPLOAD_FEEDS = {feed.name: feed for feed in tables.UPLOADED}
 
+# How the text of a query's argument is read, by the type that the query declares for it.
+_ARGUMENT_READERS = {
+    bool: {"true": True, "false": False}.__getitem__,
+    date: date.fromisoformat,
+    Decimal: Decimal,
+    float: float,
+    int: int,
+    str: str,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The result is the exit status, which a scheduler can act on."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    use_local_scratch(tempfile.gettempdir())
     try:
         options.command(build_session(), options)
     except TallyhouseError as error:
@@ -58,15 +71,35 @@ def _daily(spark: SparkSession, options: Options) -> None:
     if options.drop and options.wait:
         arrival.wait_for_drop(source, options.drop, Patience(timeout=options.wait))
     daily.run_drops(warehouse, source, first, last, options.stop_after, options.drops_per_pass)
-    _report_runs(warehouse, first, last)
+    in_range = F.col("drop_date").between(date_literal(first), date_literal(last))
+    _report_runs(daily.run_report(warehouse.snapshot()).where(in_range))
 
 
 def _extracts(spark: SparkSession, options: Options) -> None:
-    """Wait for one day's CSV and JSON extract files, and run the daily load on them."""
+    """Run the daily load on CSV and JSON extract files, waiting for those of a single day."""
     warehouse = _warehouse(spark, options)
     files = ExtractFiles(spark, options.files, options.drop)
-    daily.run_extracts(warehouse, files, Patience(timeout=options.wait))
-    _report_runs(warehouse, options.drop, options.drop)
+    daily.run_extracts(warehouse, files, Patience(timeout=options.wait), options.rerun)
+    _report_runs(daily.extract_report(warehouse.snapshot(), files))
+
+
+def _rerun(spark: SparkSession, options: Options) -> None:
+    """Run blocked or failed drops again, once their landed feeds have been repaired."""
+    warehouse, source = _warehouse(spark, options), LandedFeeds(spark, options.feeds)
+    _report_runs(daily.rerun_drops(warehouse, source, options.drops))
+
+
+def _replay(spark: SparkSession, options: Options) -> None:
+    """Load the quarantined rows whose date, product and site are known by now."""
+    _published(spark, options)
+    retried = replay.replay_quarantine(_warehouse(spark, options))
+    retried.groupBy("feed", "outcome").count().orderBy("feed", "outcome").show(truncate=False)
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small files that loads leave in the facts, marts and logs. No row changes."""
+    for done in compaction.compact(_published(spark, options), file_bytes=options.file_mb << 20):
+        print(f"{done.table_name}: {done.files_before} files, now {done.files_after}")
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -108,8 +141,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Stage the uploads that have appeared in a folder since the last time."""
     feed = _UPLOAD_FEEDS[options.feed]
-    files = uploads.stream_folder(spark, options.files, feed)
-    loads.ingest_uploads(_warehouse(spark, options), files, feed, options.every)
+    loads.ingest_uploads(_warehouse(spark, options), options.files, feed, options.every)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -121,7 +153,8 @@ def _query(spark: SparkSession, options: Options) -> None:
         return
     if options.name not in available or options.folder is None:
         raise TallyhouseError("give the name of a query and a folder; 'query' alone lists them")
-    function, target = available[options.name], {}
+    function = available[options.name]
+    target = {name: _argument(function, name, text) for name, text in options.arg}
     if options.into:
         if "warehouse" not in inspect.signature(function).parameters:
             raise TallyhouseError(f"{options.name} does not load a warehouse")
@@ -166,10 +199,32 @@ def _unused(spark: SparkSession, options: Options) -> None:
             print(folder)
 
 
+def _argument(query: Callable, name: str, text: str) -> Any:
+    """Read the text of an argument as the type that the query declares for it."""
+    parameter = inspect.signature(query).parameters.get(name)
+    declared = parameter and parameter.annotation
+    read = _ARGUMENT_READERS.get(next(iter(get_args(declared)), declared))
+    if read is None or name == "folder":
+        raise TallyhouseError(f"{query.__name__} has no argument {name} that can be given as text")
+    try:
+        is_list = get_origin(declared) is Sequence
+        return [read(part) for part in text.split(",")] if is_list else read(text)
+    except (ArithmeticError, KeyError, ValueError) as error:
+        raise TallyhouseError(f"cannot read {text!r} as the argument {name}") from error
+
+
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    thresholds = Thresholds(options.alert_units, options.alert_share)
-    policy = Policy(Period(*options.calendar), thresholds, options.scope_days)
-    return Warehouse(spark, options.warehouse, policy)
+    """Open the warehouse. Settings that the command does not name stay as they are stored."""
+    warehouse = Warehouse(spark, options.warehouse)
+    stored = warehouse.snapshot().policy
+    policy = Policy(
+        options.calendar and Period(*options.calendar),
+        stored.thresholds.but(options.alert_units, options.alert_share),
+        stored.scope_days if options.scope_days is None else options.scope_days,
+    )
+    if policy != stored:
+        backfill.initialise(Warehouse(spark, options.warehouse, policy))
+    return warehouse
 
 
 def _published(spark: SparkSession, options: Options) -> Warehouse:
@@ -179,9 +234,8 @@ def _published(spark: SparkSession, options: Options) -> Warehouse:
     return warehouse
 
 
-def _report_runs(warehouse: Warehouse, first: date, last: date) -> None:
-    in_range = F.col("drop_date").between(date_literal(first), date_literal(last))
-    runs = sorted(daily.run_report(warehouse.snapshot()).where(in_range).collect())
+def _report_runs(report: DataFrame) -> None:
+    runs = sorted(report.collect())
     for run in runs:
         print(*(f"{name}={value}" for name, value in run.asDict().items()))
     if troubled := [f"{run.drop_date} {run.status}" for run in runs if run.status != "ok"]:
@@ -198,7 +252,7 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    day, policy = date.fromisoformat, DEFAULT_POLICY
+    day = date.fromisoformat
 
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("warehouse", help="the warehouse folder")
@@ -209,12 +263,11 @@ def _parser() -> argparse.ArgumentParser:
         nargs=2,
         type=day,
         metavar=("START", "END"),
-        default=(policy.calendar.start, policy.calendar.end),
-        help="the days that facts may be dated on",
+        help="days to add to the calendar, on which facts may then be dated",
     )
-    writing.add_argument("--alert-units", type=int, default=policy.thresholds.units)
-    writing.add_argument("--alert-share", type=Decimal, default=policy.thresholds.share)
-    writing.add_argument("--scope-days", type=int, default=policy.scope_days)
+    writing.add_argument("--alert-units", type=int, help="kept for later commands")
+    writing.add_argument("--alert-share", type=Decimal, help="kept for later commands")
+    writing.add_argument("--scope-days", type=int, help="kept for later commands")
 
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--feeds", required=True, help="the folder of landed Parquet feeds")
@@ -248,10 +301,19 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--stop-after", choices=daily.TASK_NAMES, default=daily.TASK_NAMES[-1])
 
     sub = command(_extracts, writing)
-    sub.add_argument("--files", required=True, help="the folder of the day's files")
-    sub.add_argument("--drop", type=day, required=True, help="the date to load them under")
+    sub.add_argument("--files", required=True, help="the folder of the extracts")
+    sub.add_argument("--drop", type=day, help="their date; without it, folders name the dates")
+    sub.add_argument("--rerun", action="store_true", help="run --drop again, from repaired files")
     sub.add_argument("--wait", type=float, default=Patience().timeout, help="at most, in seconds")
 
+    sub = command(_rerun, writing, landed)
+    sub.add_argument("drops", nargs="+", type=day)
+
+    command(_replay, writing)
+
+    sub = command(_compact, reading)
+    sub.add_argument("--file-mb", type=int, default=compaction.FILE_BYTES >> 20)
+
     sub = command(_stream, writing, landed, streaming)
     sub.add_argument("job", choices=_STREAMS)
 
@@ -263,6 +325,14 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("name", nargs="?")
     sub.add_argument("folder", nargs="?", help="a warehouse, or a folder of landed feeds")
     sub.add_argument("--into", help="for a load: the warehouse to write to, instead of a dry run")
+    sub.add_argument(
+        "--arg",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an argument of the query; commas separate the values of a list",
+    )
 
     sub = command(_sql, reading, output)
     sub.add_argument("statement")

@@ -1,12 +1,22 @@
 """Small control files on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import uuid
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileInfo(NamedTuple):
+    """A file's path below some folder, its bytes, and when it was modified (epoch milliseconds)."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class Location:
     """A file or folder, handled through the session's Hadoop file system."""
 
@@ -34,6 +44,28 @@ class Location:
         matches = self._system.globStatus((self / pattern)._path)
         return [match.getPath().getName() for match in matches or ()]
 
+    def matches(self, pattern: str) -> list[str]:
+        """List the full paths below this folder that match a glob."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return [match.getPath().toString() for match in matches or ()]
+
+    def files(self, wanted: Callable[[str, int], bool], below: str = "") -> Iterator[FileInfo]:
+        """Go through the files at any depth for whose relative path and size ``wanted`` holds."""
+        for entry in self._system.listStatus((self / below)._path):
+            path = below + entry.getPath().getName()
+            if entry.isDirectory():
+                yield from self.files(wanted, f"{path}/")
+            elif wanted(path, size := entry.getLen()):
+                yield FileInfo(path, size, entry.getModificationTime())
+
+    def depth(self) -> int:
+        """Count the names in the absolute path."""
+        return self._system.makeQualified(self._path).depth()
+
+    def size(self) -> int:
+        """Add up the bytes of all files here."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def last_match(self, pattern: str) -> "Location | None":
         """Return the entry of this folder that matches a glob and sorts last by name."""
         matches = self._system.globStatus((self / pattern)._path)

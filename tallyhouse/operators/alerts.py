@@ -56,6 +56,12 @@ def broken_rules(table: Table) -> AlertKind:
     return AlertKind("rule_violations", "ERROR", table, "sample_rows", message)
 
 
+def malformed_records(table: Table) -> AlertKind:
+    """Give the kind of alert raised when records meant for ``table`` cannot be read."""
+    message = "%d records of the extract cannot be read and are in quarantine."
+    return AlertKind("malformed_records", "ERROR", table, "sample_records", message)
+
+
 def raise_per_drop(
     offenders: DataFrame, kind: AlertKind, sample: Column, order: Sequence[str]
 ) -> DataFrame:
@@ -78,9 +84,15 @@ def raise_per_drop(
         .groupBy("drop_date")
         .agg(
             F.max("affected_rows").alias("affected_rows"),
-            F.sort_array(F.collect_list("numbered"))["sample"].alias(kind.sample_field),
+            F.sort_array(F.collect_list("numbered"))["sample"].alias("samples"),
         )
     )
+    return raise_for(findings, kind)
+
+
+def raise_for(findings: DataFrame, kind: AlertKind) -> DataFrame:
+    """Build the alert for each row of ``drop_date``, ``affected_rows`` and ``samples``."""
+    samples = F.struct(F.col("samples").alias(kind.sample_field))
     alerts = findings.select(
         "drop_date",
         run_of_drop(F.col("drop_date")).alias("dag_run_id"),
@@ -88,9 +100,7 @@ def raise_per_drop(
         F.lit(kind.name).alias("alert_type"),
         F.lit(kind.table.name).alias("affected_table"),
         "affected_rows",
-        F.to_json(F.struct(kind.sample_field), {"ignoreNullFields": "false"}).alias(
-            "sample_values"
-        ),
+        F.to_json(samples, {"ignoreNullFields": "false"}).alias("sample_values"),
         F.format_string(kind.message, "affected_rows").alias("description"),
         F.lit(1).alias("times_raised"),
     )

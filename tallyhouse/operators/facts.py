@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +16,15 @@ from tallyhouse.operators.costs import with_cost
 from tallyhouse.operators.history import UNKNOWN_KEY
 from tallyhouse.operators.rows import keep_first, splittable
 from tallyhouse.policy import Period
+from tallyhouse.runtime import materialise
 from tallyhouse.schema import feeds, tables
 from tallyhouse.schema.feeds import Feed
 from tallyhouse.schema.tables import Table
 
+# Why a clean row does not reach its fact.
+UNKNOWN_MEMBERS = ("unknown_date", "unknown_product", "unknown_site")
 RULE_BROKEN = "rule_broken"
+ALREADY_LOADED = "already_loaded"
 
 
 @dataclass(frozen=True)
@@ -71,22 +77,22 @@ SNAPSHOTS = FactSpec(feeds.SNAPSHOTS, tables.BRIDGE_SNAPSHOTS, _timed_snapshots)
 ALL = (SALES, MOVEMENTS, SNAPSHOTS)
 
 
-def screen(
-    raw: DataFrame,
+def resolve(
+    clean: DataFrame,
     spec: FactSpec,
     products: DataFrame,
     stores: DataFrame,
-    calendar: Period,
+    calendar: Sequence[Period],
     as_of_drop: bool = False,
     labels: Sequence[str] = (),
 ) -> DataFrame:
-    """Clean raw rows, look up their keys and give each the ``reason`` why it cannot load, if any.
+    """Look up the keys of clean rows and give each the ``reason`` why it cannot load, if any.
 
     No join is forced. Spark broadcasts a dimension only while its measured size allows, and
     otherwise shuffles and splits hot SKUs and sites.
 
     Args:
-        raw: Rows of the spec's feed.
+        clean: Rows of the spec's feed, as it cleans them.
         spec: The fact to load.
         products: The product dimension.
         stores: The store dimension.
@@ -105,29 +111,25 @@ def screen(
         match = f"{column} = _member" + (" AND _since <= drop_date" if as_of_drop else "")
         return rows.join(known, F.expr(match), "left").drop("_member", "_since")
 
-    rows = spec.clean(raw, spec.place)
-    rows = resolved(rows, spec.site, stores, "store_id", f"store_key AS {spec.site_key}")
+    rows = resolved(clean, spec.site, stores, "store_id", f"store_key AS {spec.site_key}")
     rows = resolved(rows, "sku", products, "sku", "product_key")
     day = F.col(spec.table.dated_by)
-    in_calendar = day.between(date_literal(calendar.start), date_literal(calendar.end))
+    within = (day.between(date_literal(days.start), date_literal(days.end)) for days in calendar)
+    unknown_date, unknown_product, unknown_site = UNKNOWN_MEMBERS
     reason = (
-        F.when(~in_calendar, "unknown_date")
-        .when(F.isnull("product_key"), "unknown_product")
-        .when(F.isnull(spec.site_key), "unknown_site")
+        F.when(~reduce(or_, within, F.lit(False)), unknown_date)
+        .when(F.isnull("product_key"), unknown_product)
+        .when(F.isnull(spec.site_key), unknown_site)
         .when(breaks_any(spec.table.rules), RULE_BROKEN)
     )
     return rows.withColumns({"date_key": date_key(day), "reason": reason})
 
 
-def summarise_drops(screened: DataFrame, spec: FactSpec) -> DataFrame:
-    """Count each drop's candidates and violations, and find the range of its loadable keys."""
+def summarise_drops(screened: DataFrame) -> DataFrame:
+    """Count each drop's candidates, and the violations among them."""
     loadable, broken = F.isnull("reason"), F.col("reason") == RULE_BROKEN
-    leading_key = F.when(loadable, F.col(spec.table.key[0]))
     return screened.groupBy("drop_date").agg(
-        F.count_if(loadable | broken).alias("candidates"),
-        F.count_if(broken).alias("violations"),
-        F.min(leading_key).alias("lowest"),
-        F.max(leading_key).alias("highest"),
+        F.count_if(loadable | broken).alias("candidates"), F.count_if(broken).alias("violations")
     )
 
 
@@ -153,13 +155,15 @@ def never_loaded(screened: DataFrame, spec: FactSpec) -> DataFrame:
     """List the screened rows that reach no fact: rejects, and repeats as ``already_loaded``."""
     key = list(spec.table.key)
     arrival = F.struct(*spec.arrival)
+    needed = dict.fromkeys([*key, *spec.arrival, "sku", spec.site, "reason"])
+    screened = materialise(screened.select(*needed))
     contested = (
         screened.where("reason IS NULL")
         .groupBy(*key)
         .agg(F.min(arrival).alias("winner"), F.count("*").alias("rivals"))
         .where("rivals > 1")
     )
-    reason = F.coalesce("reason", F.when(arrival != F.col("winner"), "already_loaded"))
+    reason = F.coalesce("reason", F.when(arrival != F.col("winner"), ALREADY_LOADED))
     judged = screened.join(splittable(contested), key, "left").select(
         F.lit(spec.feed.name).alias("feed"),
         *spec.place,

@@ -104,6 +104,7 @@ def deliveries(
     spec: HistorySpec,
     handled: Sequence[tuple[date, date]] = (),
     effective_date: date | None = None,
+    any_order: bool = False,
 ) -> list[Delivery]:
     """Date the lists, and refuse those that would move the history backwards.
 
@@ -112,6 +113,7 @@ def deliveries(
         spec: The dimension's configuration.
         handled: The drop and effective dates of earlier merges. These drops are left out.
         effective_date: Overrides the date that a list's own rows suggest.
+        any_order: Go by effective dates alone, even if a later drop has been handled.
     """
     extracted = F.max(spec.extracted_at).cast("date") if spec.extracted_at else date_literal(None)
     drops = lists.groupBy("drop_date").agg(extracted, F.count("*")).collect()
@@ -121,7 +123,7 @@ def deliveries(
     dated = []
     for drop_date, extracted_on, members in sorted(row for row in drops if row[0] not in known):
         effective = effective_date or extracted_on or drop_date
-        merged = effective > reached and drop_date > last_drop
+        merged = effective > reached and (any_order or drop_date > last_drop)
         dated.append(Delivery(drop_date, effective, members, merged))
         reached = max(reached, effective)
     return dated

@@ -7,7 +7,8 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.numbers import COST, REVENUE, ratio, sum_where
 from tallyhouse.operators.costs import with_cost
 from tallyhouse.operators.history import COST_HISTORY, real_versions
-from tallyhouse.operators.rows import top_rows
+from tallyhouse.operators.rows import stack, top_rows
+from tallyhouse.runtime import materialise
 
 # The attributes of stores and products that the mart is broken down by.
 LABELS = ("region", "store_type", "category")
@@ -24,6 +25,29 @@ def store_labels(stores: DataFrame) -> DataFrame:
     return stores.select("store_id", "region", "store_type").fillna(UNKNOWN_LABEL)
 
 
+def member_labels(products: DataFrame, stores: DataFrame) -> DataFrame:
+    """List each product's and store's ``LABELS``, under the column by which sales name it."""
+    return stack(
+        members.select(
+            F.lit(column).alias("member_column"),
+            F.col(column).alias("member"),
+            F.array(*(label for label in LABELS if label in members.columns)).alias("labels"),
+        )
+        for column, members in (("sku", products), ("store_id", store_labels(stores)))
+    )
+
+
+def relabelled_sales(sales: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Keep the sales of members whose labels differ between two :func:`member_labels`."""
+    both = before.withColumnRenamed("labels", "old").join(after, ["member_column", "member"])
+    changed = materialise(both.where("old <> labels").select("member_column", "member"))
+    affected = [
+        sales.join(changed, F.expr(f"member_column = '{name}' AND member = {name}"), "left_semi")
+        for (name,) in changed.select("member_column").distinct().collect()
+    ]
+    return stack(affected or [sales.limit(0)])
+
+
 def with_labels(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the present ``LABELS`` of each sale's store and product."""
     return sales.join(store_labels(stores), "store_id").join(

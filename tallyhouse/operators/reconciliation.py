@@ -1,22 +1,28 @@
 """The daily comparison of stock derived from movements with the stock that warehouses report."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal, month_start
-from tallyhouse.functions.numbers import ratio
-from tallyhouse.operators.rows import absent_from, never_broadcast, splittable, stack
+from tallyhouse.functions.numbers import ratio, sum_where
+from tallyhouse.operators.rows import absent_from, never_broadcast, stack
 from tallyhouse.operators.scope import warehouse_names
 from tallyhouse.operators.stock import fill_days, in_order, so_far
 from tallyhouse.policy import Period, Thresholds
+from tallyhouse.runtime import materialise
 from tallyhouse.schema.columns import require_columns
 from tallyhouse.schema.tables import PAIR
 
 POSITION = ("reconciliation_date", *PAIR)
 
+# What an alert shows of a flagged position.
+VARIANCE_SAMPLE = (*POSITION, "derived_qty", "reported_qty", "abs_variance", "pct_variance")
+
 # The three outcomes of a comparison.
 FLAGGED = "variance_above_threshold"
 UNREPORTED = "no_erp_snapshot"
@@ -132,37 +138,74 @@ def reconcile_since(
     since: date,
     thresholds: Thresholds,
 ) -> DataFrame:
-    """Bring a mart up to date whose facts have changed only from the day ``since`` on.
+    """Give the rows that bring a mart up to date whose facts have changed from ``since`` on.
 
-    Earlier days are copied, and the last of them gives the opening balances, so older facts are
-    shuffled only for the pairs that are new to the mart. The result equals a full rebuild.
+    These are all days from ``since`` on, which open with the mart's balances of the day before, and
+    the earlier days that it lacks of pairs entering the scope. Only for those pairs are older facts
+    read. Rows that the mart kept from a pair's earlier stay in the scope are still right: a late
+    row for one of their days would have replaced that day.
 
     Args:
-        mart: The stored mart. It must reach at least to the day before ``since``.
+        mart: The stored mart with its hidden rows. It must reach to the day before ``since``.
         events: All :func:`stock_events`.
         pairs: The pairs now in scope.
-        period: The days that the mart now covers.
+        period: The days that the mart now covers. They begin before ``since``.
         since: The first day to compute again.
         thresholds: The thresholds that the stored mart was built with.
     """
-    if since <= period.start:
-        return reconcile(daily_activity(events), pairs, period, thresholds)
-    cutoff = date_literal(since)
+    cutoff, pair = date_literal(since), list(PAIR)
     opening = mart.where(F.col("reconciliation_date") == F.date_sub(cutoff, 1)).selectExpr(
         *PAIR, "reconciliation_date AS day", "derived_qty AS daily_qty"
     )
-    starts = pairs.join(opening, list(PAIR), "left").select(
-        *PAIR, F.coalesce(F.date_add("day", 1), date_literal(period.start)).alias("first_day")
+    needed = [opening, events.where(F.col("day") >= cutoff)]
+    starts = [pairs.join(opening, pair, "left_semi").select(*PAIR, cutoff.alias("first_day"))]
+    entering = materialise(absent_from(pairs.select(*PAIR), opening, PAIR))
+    if not entering.isEmpty():
+        needed.append(events.where(F.col("day") < cutoff).join(entering, pair, "left_semi"))
+        kept = mart.where(F.col("reconciliation_date") < cutoff).join(entering, pair, "left_semi")
+        last_kept = F.max("reconciliation_date")
+        resumed = F.coalesce(F.date_add(last_kept, 1), date_literal(period.start))
+        starts.append(stack([entering, kept]).groupBy(*PAIR).agg(resumed.alias("first_day")))
+    return reconcile(daily_activity(stack(needed)), stack(starts), period, thresholds)
+
+
+def threshold_sweep(
+    positions: DataFrame, units: Collection[int], shares: Collection[Decimal]
+) -> DataFrame:
+    """Count per warehouse the alerts that each combination of the two thresholds would raise.
+
+    A pair's positions are first gathered by how many thresholds of each kind they exceed, so only
+    those few classes are multiplied by the combinations.
+    """
+    units, shares = sorted(set(units)), sorted(set(shares))
+
+    def exceeded(column: str, thresholds: list) -> Column:
+        return F.expr(" + ".join(["0", *(f"if({column} > {each}, 1, 0)" for each in thresholds)]))
+
+    def each_of(thresholds: list, kind: str, *names: str) -> Column:
+        return F.posexplode(F.lit(list(map(str, thresholds))).cast(f"array<{kind}>")).alias(*names)
+
+    classes = positions.groupBy(
+        *PAIR,
+        exceeded("abs_variance", units).alias("units_exceeded"),
+        exceeded("pct_variance", shares).alias("shares_exceeded"),
+    ).agg(F.count("reported_qty").alias("compared"), F.sum("abs_variance").alias("variance"))
+    tried = classes.select("*", each_of(units, "int", "unit_no", "abs_threshold")).select(
+        "*", each_of(shares, "decimal(5,4)", "share_no", "pct_threshold")
+    )
+    flagged = F.expr("unit_no < units_exceeded AND share_no < shares_exceeded")
+    choice = ("warehouse_id", "abs_threshold", "pct_threshold")
+    per_sku = tried.groupBy(*choice, "sku").agg(
+        F.sum("compared").alias("compared"),
+        sum_where(flagged, "compared").alias("alerts"),
+        sum_where(flagged, "variance").alias("variance"),
     )
-    entering = starts.where(F.col("first_day") < cutoff)
-    their_past = events.where(F.col("day") < cutoff).join(
-        splittable(entering), list(PAIR), "left_semi"
+    return per_sku.groupBy(*choice).agg(
+        F.sum("compared").alias("compared_positions"),
+        F.sum("alerts").alias("alert_positions"),
+        F.count_if(F.col("alerts") > 0).alias("alert_skus"),
+        F.sum("variance").alias("variance_units"),
     )
-    activity = daily_activity(stack([opening, their_past, events.where(F.col("day") >= cutoff)]))
-    leaving = splittable(absent_from(opening, pairs, PAIR))
-    kept = absent_from(mart.where(F.col("reconciliation_date") < cutoff), leaving, PAIR)
-    fresh = reconcile(activity, starts, period, thresholds)
-    return fresh.unionByName(kept.select(*fresh.columns))
 
 
 def restated_positions(old: DataFrame, new: DataFrame) -> DataFrame:

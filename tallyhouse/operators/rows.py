@@ -3,10 +3,13 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LONGEST_PREFIX = 20
+
 
 def top_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -30,13 +33,20 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key), list(key), "left_anti")
 
 
-def in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Keep the stored rows that lie between a batch's lowest and highest value of a column.
+def in_range_of(stored: DataFrame, batch: DataFrame, column: str, ranges: int = 64) -> DataFrame:
+    """Keep the stored rows near a batch's values of a text or date column, and so all equal ones.
 
-    Ids grow over time, so Parquet statistics let this skip most of a large table.
+    The values are gathered into about ``ranges`` ranges at most, by the longest prefix that allows
+    it. Ids and dates grow over time, so Parquet statistics let this skip most of a large table, and
+    a late or stray value costs one narrow range instead of everything in between.
     """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(lowest, highest))
+    value, kind = F.col(column), dict(batch.dtypes)[column]
+    prefixes = [F.left(value.cast("string"), F.lit(length)) for length in range(_LONGEST_PREFIX)]
+    counts = batch.agg(*(F.approx_count_distinct(each, 0.15) for each in prefixes)).first()
+    prefix = prefixes[max(length for length, count in enumerate(counts) if count <= ranges)]
+    found = batch.where(value.isNotNull()).groupBy(prefix).agg(F.min(value), F.max(value)).collect()
+    tests = (value.between(*(F.lit(str(end)).cast(kind) for end in ends)) for _, *ends in found)
+    return stored.where(reduce(or_, tests, F.lit(False)))
 
 
 def missing_keys(wanted: DataFrame, present: DataFrame) -> DataFrame:

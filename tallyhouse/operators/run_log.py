@@ -10,6 +10,9 @@ from tallyhouse.schema.tables import RUN_LOG
 # The job under which this library logs its own runs. A run is named ``<job>@<drop date>``.
 DAILY_JOB = "daily_load"
 
+# The job under which a requested rerun is logged. It belongs to the same run.
+RERUN_JOB = "daily_rerun"
+
 
 def run_of_drop(drop_date: Column) -> Column:
     """Name the run that loads a drop. A retry is the same run, so it repeats no entry."""

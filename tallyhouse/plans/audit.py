@@ -1,13 +1,15 @@
 """Writing to the quarantine, the alert table and the run log."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import time_literal, utc_now
+from tallyhouse.functions.dates import on_dates, time_literal, utc_now
 from tallyhouse.operators import alerts, run_log
 from tallyhouse.operators.constraints import breaks_any, first_broken
+from tallyhouse.operators.rows import keep_first
 from tallyhouse.runtime import in_parallel
 from tallyhouse.schema import feeds, tables
 from tallyhouse.schema.rules import Rule
@@ -23,7 +25,7 @@ def quarantine(
     reason: Column,
     place: Sequence[str] = LANDED_PLACE,
 ) -> None:
-    """Keep rejected rows whole, as JSON, for someone to repair. A rerun adds none twice.
+    """Keep rejected rows whole, as JSON, for someone to repair. None is kept twice.
 
     Args:
         tx: The open transaction.
@@ -39,7 +41,7 @@ def quarantine(
         F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"),
         *{"drop_date"}.intersection(rows.columns),
     )
-    tx.add_absent(tables.QUARANTINE, entries)
+    tx.add_absent(tables.QUARANTINE, keep_first(entries, tables.QUARANTINE.key, ["record"]))
 
 
 def quarantine_rule_breakers(
@@ -53,6 +55,13 @@ def quarantine_rule_breakers(
     quarantine(tx, source, rows.where(breaks_any(rules)), first_broken(rules), place)
 
 
+def release_drops(tx: Transaction, sources: Sequence[str], drops: Collection[date]) -> None:
+    """Take rows out of the quarantine because their drops are being delivered anew."""
+    stored = tx.read(tables.QUARANTINE)
+    outdated = F.col("source").isin(*sources) & on_dates("drop_date", drops)
+    tx.replace(tables.QUARANTINE, stored.where(~F.coalesce(outdated, F.lit(False))))
+
+
 def import_alerts(tx: Transaction, raised: DataFrame) -> None:
     """Add the alerts of other jobs, one per run, kind and table however often it was retried."""
     rules = tables.ALERTS.rules

@@ -1,21 +1,27 @@
 """Building the whole warehouse from all drops at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import EmptyFeedError
+from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators import facts
 from tallyhouse.operators.facts import FactSpec
 from tallyhouse.operators.history import COST_HISTORY
+from tallyhouse.operators.rows import latest_date, stack
 from tallyhouse.plans import dimensions, histories, inspection, marts
 from tallyhouse.plans.loads import DropLoad, FactLoad
 from tallyhouse.runtime import in_parallel
 from tallyhouse.schema import feeds
-from tallyhouse.sources.landed import FeedSource
+from tallyhouse.sources.landed import FeedSource, LandedFeeds
 from tallyhouse.storage import Transaction, Warehouse
 
+Result = TypeVar("Result")
+
 
 def initialise(warehouse: Warehouse) -> None:
     """Publish a warehouse without facts: its calendar and the placeholder cost. Nothing is lost."""
@@ -73,6 +79,45 @@ def load_facts(
     return dict(zip(raw, stored, strict=True))
 
 
+def open_with_facts(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None, *specs: FactSpec
+) -> Warehouse:
+    """Give the warehouse that a job on stored facts is to work in.
+
+    That is ``warehouse``, or else ``folder`` if it is one, or else a scratch warehouse. Facts that
+    it has never stored are first loaded from ``folder``, if that holds feeds.
+    """
+    own = Warehouse(spark, folder)
+    if own.exists():
+        return warehouse or own
+    warehouse, source = warehouse or Warehouse.scratch(spark), LandedFeeds(spark, folder)
+    with warehouse.transaction() as tx:
+        if raw := {spec: source.read(spec.feed) for spec in specs if not tx.loads(spec.table)}:
+            load_facts(tx, source, raw)
+    return warehouse
+
+
+def add_newest_drop(
+    warehouse: Warehouse, folder: str, refresh: Callable[[Transaction], Result], *specs: FactSpec
+) -> Result:
+    """Load the newest drop of the feeds in ``folder`` into some facts, then ``refresh`` a mart.
+
+    A warehouse that has never stored these facts first gets the earlier drops and their mart. If
+    ``folder`` is itself a warehouse, there is nothing to load and the mart just catches up.
+    """
+    source = LandedFeeds(warehouse.spark, folder)
+    with warehouse.transaction() as tx:
+        if not Warehouse(tx.spark, folder).exists():
+            raw = {spec: source.read(spec.feed) for spec in specs}
+            last = latest_date(stack(raw.values()), "drop_date")
+            newest = F.col("drop_date") == date_literal(last)
+            if absent := [spec for spec in specs if not tx.loads(spec.table)]:
+                load_facts(tx, source, {spec: raw[spec].where(~newest) for spec in absent})
+                refresh(tx)
+            load_facts(tx, source, {spec: rows.where(newest) for spec, rows in raw.items()})
+        return refresh(tx)
+
+
 def load_dimensions(tx: Transaction, source: FeedSource, with_costs: bool = True) -> None:
     """Bring the dimensions up to the last drop, as streamed facts need. Only sales need costs."""
     steps = [partial(_load_master_data, tx, source)]

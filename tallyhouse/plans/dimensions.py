@@ -5,20 +5,34 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.dates import time_literal, utc_now
 from tallyhouse.operators import dimensions
 from tallyhouse.plans.audit import quarantine_rule_breakers
+from tallyhouse.policy import DEFAULT_CALENDAR, Period
 from tallyhouse.runtime import in_parallel
 from tallyhouse.schema import feeds, tables
 from tallyhouse.schema.rules import STORE_RULES
 from tallyhouse.schema.tables import Table
-from tallyhouse.storage import Transaction
+from tallyhouse.storage import Snapshot, Transaction
 
 
-def load_calendar(tx: Transaction) -> None:
-    """Add the days of the policy's calendar that the date dimension lacks."""
-    calendar = tx.policy.calendar
-    covered = f"{calendar.start}/{calendar.end}"
-    if tx.marks.get("calendar") != covered:
-        tx.add_absent(tables.DIM_DATE, dimensions.calendar_days(tx.spark, calendar))
-        tx.marks["calendar"] = covered
+def load_calendar(tx: Transaction, period: Period | None = None) -> None:
+    """Add the days of ``period``, or of the policy's calendar, that the date dimension lacks.
+
+    Without either, a dimension that has days is left alone and a new one gets the default year.
+    """
+    period = period or tx.policy.calendar
+    if period is None and tx.loads(tables.DIM_DATE):
+        return
+    period = period or DEFAULT_CALENDAR
+    if not any(days.spanning(period) == days for days in stored_calendar(tx)):
+        tx.add_absent(tables.DIM_DATE, dimensions.calendar_days(tx.spark, period))
+
+
+def stored_calendar(state: Snapshot) -> list[Period]:
+    """Give the days of the date dimension as unbroken periods, in order."""
+    periods: list[Period] = []
+    for (day,) in sorted(state.read(tables.DIM_DATE).select("full_date").collect()):
+        follows = periods and (day - periods[-1].end).days == 1
+        periods.append(Period(periods.pop().start if follows else day, day))
+    return periods
 
 
 def upsert_products(tx: Transaction, catalog: DataFrame) -> None:

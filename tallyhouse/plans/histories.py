@@ -23,7 +23,11 @@ log = logging.getLogger(__name__)
 
 
 def merge_history(
-    tx: Transaction, spec: HistorySpec, lists: DataFrame, effective_date: date | None = None
+    tx: Transaction,
+    spec: HistorySpec,
+    lists: DataFrame,
+    effective_date: date | None = None,
+    any_order: bool = False,
 ) -> list[Delivery]:
     """Merge the lists that the merge log does not know yet, and log every change.
 
@@ -32,6 +36,7 @@ def merge_history(
         spec: The dimension's configuration.
         lists: Clean rows, one per key and drop. They are read twice.
         effective_date: Overrides the date that a list's own rows suggest.
+        any_order: Go by effective dates alone, even if a later drop has been merged.
 
     Returns:
         The new lists, merged or refused.
@@ -40,9 +45,8 @@ def merge_history(
         ConstraintError: If the merged history would be invalid.
     """
     handled = tx.read(tables.MERGE_LOG).where(F.col("dimension_table") == spec.table.name)
-    arrived = history.deliveries(
-        lists, spec, handled.select("drop_date", "effective_date").collect(), effective_date
-    )
+    dates = handled.select("drop_date", "effective_date").collect()
+    arrived = history.deliveries(lists, spec, dates, effective_date, any_order)
     for refused in (delivery for delivery in arrived if not delivery.merged):
         log.warning(
             "%s: refused the list of %s, whose effective date %s does not advance the history",
@@ -73,10 +77,10 @@ def initialise(tx: Transaction, spec: HistorySpec) -> None:
 
 
 def merge_costs(
-    tx: Transaction, raw: DataFrame, effective_date: date | None = None
+    tx: Transaction, raw: DataFrame, effective_date: date | None = None, any_order: bool = False
 ) -> list[Delivery]:
     """Clean raw cost lists and merge them into the cost dimension."""
-    return merge_history(tx, COST_HISTORY, clean_cost_lists(tx, raw), effective_date)
+    return merge_history(tx, COST_HISTORY, clean_cost_lists(tx, raw), effective_date, any_order)
 
 
 def take_over_costs(tx: Transaction, legacy: DataFrame, raw: DataFrame) -> list[Delivery]:

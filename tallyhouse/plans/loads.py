@@ -9,15 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import on_dates
+from tallyhouse.functions.dates import date_literal, on_dates
 from tallyhouse.operators import alerts, costs, facts
 from tallyhouse.operators.constraints import first_broken
 from tallyhouse.operators.facts import RULE_BROKEN, FactSpec
-from tallyhouse.operators.rows import absent_from, never_broadcast
+from tallyhouse.operators.rows import absent_from, distinct_dates, in_range_of, never_broadcast
 from tallyhouse.plans.audit import quarantine
+from tallyhouse.plans.dimensions import stored_calendar
 from tallyhouse.runtime import in_parallel, materialise
 from tallyhouse.schema import tables
-from tallyhouse.storage import Transaction
+from tallyhouse.schema.tables import Table
+from tallyhouse.storage import Snapshot, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +52,7 @@ def load_fact(
     *,
     all_or_nothing: bool = False,
     as_of_drop: bool = False,
+    known: Snapshot | None = None,
 ) -> list[DropLoad]:
     """Add to a fact the keys that it lacks. Stored rows never change, so a rerun adds nothing.
 
@@ -61,11 +64,12 @@ def load_fact(
         raw: Any number of whole drops of its feed.
         all_or_nothing: Refuse a whole drop if one of its candidates breaks a rule.
         as_of_drop: Load each drop against the dimensions as they stood on its day.
+        known: An earlier state, all of which counts as having stood on any drop's day.
 
     Returns:
         One entry per drop with clean rows, in date order.
     """
-    return FactLoad(tx, spec, raw, as_of_drop).store(all_or_nothing)
+    return FactLoad(tx, spec, raw, as_of_drop, known).store(all_or_nothing)
 
 
 class FactLoad:
@@ -75,26 +79,31 @@ class FactLoad:
     """
 
     def __init__(
-        self, tx: Transaction, spec: FactSpec, raw: DataFrame, as_of_drop: bool = False
+        self,
+        tx: Transaction,
+        spec: FactSpec,
+        raw: DataFrame,
+        as_of_drop: bool = False,
+        known: Snapshot | None = None,
     ) -> None:
-        self._tx, self._spec, self._as_of_drop = tx, spec, as_of_drop
-        products, stores = tx.read(tables.DIM_PRODUCT), tx.read(tables.DIM_STORE)
+        self._tx, self._spec, self._as_of_drop, self._known = tx, spec, as_of_drop, known
+        self._calendar = stored_calendar(tx)
+        products, stores = self._members(tables.DIM_PRODUCT), self._members(tables.DIM_STORE)
+        clean = spec.clean(raw, spec.place)
         self._screened = materialise(
-            facts.screen(raw, spec, products, stores, tx.policy.calendar, as_of_drop)
+            facts.resolve(clean, spec, products, stores, self._calendar, as_of_drop)
         )
-        self._drops = sorted(facts.summarise_drops(self._screened, spec).collect())
+        self._drops = sorted(facts.summarise_drops(self._screened).collect())
 
     def store(self, all_or_nothing: bool = False) -> list[DropLoad]:
         """Write the new fact rows, the rejects and the alerts, and report on each drop."""
         if not self._drops:
             return []
         refused = {drop.drop_date for drop in self._drops if all_or_nothing and drop.violations}
-        added, _, _ = in_parallel(
-            self._tx.spark, partial(self._add_rows, refused), self._quarantine, self._alert
-        )
+        added, _ = in_parallel(self._tx.spark, partial(self._add_rows, refused), self._set_aside)
         loads = [
             DropLoad(day, candidates, violations, day not in refused, *added.get(day, (0, 0)))
-            for day, candidates, violations, *_ in self._drops
+            for day, candidates, violations in self._drops
         ]
         log.info(
             "%s: added %d rows (%d without a cost) from %d drops, refused %d drops",
@@ -108,38 +117,54 @@ class FactLoad:
 
     def _add_rows(self, refused: Collection[date]) -> dict[date, tuple[int, int]]:
         """Append the absent keys, and count per drop the rows added and the orphans among them."""
-        tx, spec = self._tx, self._spec
-        rows = facts.first_loadable(self._screened.where(~on_dates("drop_date", refused)), spec)
-        rows = absent_from(rows, never_broadcast(self._stored_in_range()), spec.table.key)
+        tx, spec, table = self._tx, self._spec, self._spec.table
+        accepted = self._screened.where(~on_dates("drop_date", refused))
+        rows = facts.first_loadable(accepted, spec)
+        if tx.loads(table):
+            stored = in_range_of(tx.read(table), accepted.where("reason IS NULL"), table.key[0])
+            rows = absent_from(rows, never_broadcast(stored), table.key)
         if spec.costed:
-            versions = costs.relevant_to(tx.read(tables.DIM_PRODUCT_COST), tx.policy.calendar)
-            rows = facts.pin_costs(rows, versions, self._as_of_drop)
+            rows = facts.pin_costs(rows, self._cost_versions(), self._as_of_drop)
         orphans = F.count_if("is_orphan_cost") if spec.costed else F.lit(0)
-        counts = tx.append(spec.table, rows).groupBy("drop_date").agg(F.count("*"), orphans)
+        counts = tx.append(table, rows).groupBy("drop_date").agg(F.count("*"), orphans)
         return {day: (total, uncosted) for day, total, uncosted in counts.collect()}
 
-    def _stored_in_range(self) -> DataFrame:
-        """Read only the stored rows whose key could collide with the new ones.
-
-        Ids and dates grow over time, so Parquet statistics let a daily load skip most of the fact.
-        """
-        table = self._spec.table
-        loadable = [drop for drop in self._drops if drop.lowest is not None]
-        lowest = min((drop.lowest for drop in loadable), default=None)
-        highest = max((drop.highest for drop in loadable), default=None)
-        return self._tx.read(table).where(F.col(table.key[0]).between(lowest, highest))
-
-    def _quarantine(self) -> None:
-        spec = self._spec
-        rejects = self._screened.where("reason IS NOT NULL").drop(*spec.table.parents)
-        rule = F.when(F.col("reason") == RULE_BROKEN, first_broken(spec.table.rules))
-        quarantine(self._tx, spec.feed.name, rejects, F.coalesce(rule, "reason"), spec.arrival)
-
-    def _alert(self) -> None:
-        if not any(drop.violations for drop in self._drops):
-            return
-        table, place = self._spec.table, self._spec.place
-        offenders = self._screened.where(F.col("reason") == RULE_BROKEN)
-        sample = F.struct(*place, *table.key, first_broken(table.rules).alias("rule"))
-        raised = alerts.raise_per_drop(offenders, alerts.broken_rules(table), sample, place)
-        self._tx.add_absent(tables.ALERTS, raised)
+    def _members(self, table: Table) -> DataFrame:
+        members = self._tx.read(table)
+        if self._known is None:
+            return members
+        highest = self._known.read(table).agg(F.max(table.surrogate)).first()[0] or 0
+        since = F.when(F.col(table.surrogate) > highest, F.col("first_drop_date"))
+        return members.withColumn("first_drop_date", since.otherwise(date_literal(date.min)))
+
+    def _cost_versions(self) -> DataFrame:
+        table = tables.DIM_PRODUCT_COST
+        versions = self._tx.read(table)
+        if self._calendar:
+            versions = costs.relevant_to(versions, self._calendar[0])
+        if self._known is None:
+            return versions
+        merges = self._known.read(tables.MERGE_LOG).where(F.col("dimension_table") == table.name)
+        merged = distinct_dates(merges)
+        return versions.withColumns(
+            {
+                name: F.when(on_dates(name, merged), date_literal(date.min)).otherwise(F.col(name))
+                for name in ("opened_by_drop", "closed_by_drop")
+            }
+        )
+
+    def _set_aside(self) -> None:
+        """Quarantine the rejects, and alert about each drop in which some break a rule."""
+        spec, table = self._spec, self._spec.table
+        rejects = self._screened.where("reason IS NOT NULL").drop(*table.parents)
+        broken, rule = F.col("reason") == RULE_BROKEN, first_broken(table.rules)
+        steps = []
+        if any(drop.violations for drop in self._drops):
+            rejects = materialise(rejects)
+            sample = F.struct(*spec.place, *table.key, rule.alias("rule"))
+            kind = alerts.broken_rules(table)
+            raised = alerts.raise_per_drop(rejects.where(broken), kind, sample, spec.place)
+            steps.append(partial(self._tx.add_absent, tables.ALERTS, raised))
+        reason = F.when(broken, rule).otherwise(F.col("reason"))
+        steps.append(partial(quarantine, self._tx, spec.feed.name, rejects, reason, spec.arrival))
+        in_parallel(self._tx.spark, *steps)

@@ -1,61 +1,62 @@
 """Refreshing of the marts. Each follows its facts and redoes only what their new rows touch."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators import alerts, margin, positions, reconciliation, scope, stock
-from tallyhouse.operators.rows import distinct_dates
+from tallyhouse.operators.reconciliation import POSITION, VARIANCE_SAMPLE
+from tallyhouse.operators.rows import distinct_dates, stack
+from tallyhouse.operators.variance_history import flags_by_run
 from tallyhouse.policy import Period
 from tallyhouse.runtime import in_parallel, materialise
 from tallyhouse.schema import tables
 from tallyhouse.schema.columns import empty_frame
 from tallyhouse.schema.tables import Table
-from tallyhouse.storage import Transaction
+from tallyhouse.storage import Snapshot, Transaction
 
 log = logging.getLogger(__name__)
 
-# What an alert shows of a flagged stock position.
-VARIANCE_SAMPLE = (
-    *reconciliation.POSITION,
-    "derived_qty",
-    "reported_qty",
-    "abs_variance",
-    "pct_variance",
-)
-
 _STOCK_FACTS = (tables.FACT_MOVEMENTS, tables.BRIDGE_SNAPSHOTS)
 _MARGIN_BASIS = "dimensions behind the margin mart"
 _RECONCILIATION_BASIS = "period and policy of the reconciliation mart"
 
 
 def rebuild_margin(tx: Transaction) -> None:
-    """Replace the margin mart as a whole."""
+    """Replace the margin mart as a whole, from the stored sales and the costs pinned on them."""
     tx.take_unseen(tables.FACT_SALES, tables.DAILY_MARGIN.name)
-    tx.replace(tables.DAILY_MARGIN, _margin(tx, tx.read(tables.FACT_SALES)))
-    tx.marks[_MARGIN_BASIS] = _dimension_loads(tx)
+    in_parallel(
+        tx.spark,
+        partial(tx.replace, tables.DAILY_MARGIN, _margin(tx, tx.read(tables.FACT_SALES))),
+        partial(_store_labels, tx),
+    )
 
 
 def update_margin(tx: Transaction) -> list[date] | None:
-    """Replace only the dates of the margin mart on which newly loaded sales fall.
+    """Replace only the dates of the margin mart that have changed.
 
-    A changed product or store dimension can move old sales to another category or region, so it
-    causes a rebuild instead.
+    These are the dates of newly loaded sales, and those on which a product or store sold whose
+    category, region or type is no longer what the mart shows.
 
     Returns:
-        The dates replaced, or None after a rebuild.
+        The dates replaced, or None if there was no mart yet.
     """
-    mart = tables.DAILY_MARGIN
-    if tx.marks.get(_MARGIN_BASIS) != _dimension_loads(tx):
+    mart, fact = tables.DAILY_MARGIN, tables.FACT_SALES
+    if not tx.loads(tables.MARGIN_LABELS):
         rebuild_margin(tx)
         return None
-    dates = distinct_dates(tx.take_unseen(tables.FACT_SALES, mart.name), "transaction_date")
+    touched = [tx.take_unseen(fact, mart.name)]
+    if tx.marks.get(_MARGIN_BASIS) != _dimension_loads(tx):
+        shown = tx.read(tables.MARGIN_LABELS)
+        touched.append(margin.relabelled_sales(tx.read(fact), shown, _store_labels(tx)))
+    dates = distinct_dates(stack(touched), "transaction_date")
     if dates:
-        tx.replace_dates(mart, _margin(tx, tx.read(tables.FACT_SALES, dates)), dates)
-        tx.compact(mart)
+        tx.replace_dates(mart, _margin(tx, tx.read(fact, dates)), dates)
     return dates
 
 
@@ -69,47 +70,82 @@ def refresh_scope(tx: Transaction, new_movements: DataFrame) -> int:
     return active_pairs
 
 
-def refresh_reconciliation(tx: Transaction, rebuild: bool = False) -> DataFrame:
+def stored_events(state: Snapshot) -> DataFrame:
+    """Give both stored stock facts as stock events."""
+    return reconciliation.stock_events(*map(state.read, _STOCK_FACTS))
+
+
+def refresh_reconciliation(
+    tx: Transaction, rebuild: bool = False, runs: Sequence[date] | None = None
+) -> DataFrame:
     """Bring the scope and the reconciliation mart up to date with the stored facts.
 
+    Args:
+        tx: The open transaction.
+        rebuild: Compute all days again, not only those that the newly loaded rows touch.
+        runs: The drops whose runs loaded those rows, ascending. Each gets the alert that a refresh
+            right after it would have raised. By default only the newest drop among the rows does.
+
     Returns:
         The positions that the newly loaded rows have restated.
     """
-    events = reconciliation.stock_events(*map(tx.read, _STOCK_FACTS))
-    unseen = reconciliation.stock_events(*_unseen_stock(tx, tables.STOCK_RECONCILIATION))
-    return reconcile_events(tx, events, None if rebuild else unseen)
+    mart, events = tables.STOCK_RECONCILIATION, stored_events(tx)
+    seen = reconciliation.stock_events(*(tx.seen(fact, mart.name) for fact in _STOCK_FACTS))
+    unseen = reconciliation.stock_events(*_unseen_stock(tx, mart))
+
+    def refresh() -> DataFrame:
+        restated = reconcile_events(tx, events, None if rebuild else unseen, alert=runs is None)
+        if runs:
+            alert_of_variances(tx, tx.read(mart), runs[-1])
+        return restated
+
+    def alert_of_earlier_runs() -> None:
+        if runs and runs[:-1]:
+            history = flags_by_run(stack([seen.drop("drop_date"), unseen]), runs, tx.policy)
+            found = history.where(f"affected_rows > 0 AND drop_date < DATE '{runs[-1]}'")
+            tx.add_absent(tables.ALERTS, alerts.raise_for(found, alerts.STOCK_VARIANCE))
+
+    return in_parallel(tx.spark, refresh, alert_of_earlier_runs)[0]
 
 
 def reconcile_events(
-    tx: Transaction, events: DataFrame, new_events: DataFrame | None = None
+    tx: Transaction, events: DataFrame, new_events: DataFrame | None = None, alert: bool = True
 ) -> DataFrame:
-    """Refresh the scope, then replace the reconciliation mart and alert about flagged positions.
+    """Refresh the scope, then the reconciliation mart.
 
     Args:
         tx: The open transaction. Its policy gives the thresholds.
         events: All stock events.
-        new_events: Those that the stored mart has not seen. Days before the earliest of them are
-            not computed again. If None, or if the policy has changed, all days are.
+        new_events: Those that the stored mart has not seen. Days before the earliest of them stay
+            in their files. If None, or if the policy has changed, the mart is replaced as a whole.
+        alert: Raise a warning for the flagged positions, under the newest drop of the events.
 
     Returns:
         The positions of the old mart whose quantities have changed.
     """
     mart, thresholds = tables.STOCK_RECONCILIATION, tx.policy.thresholds
     covered = None if new_events is None else _reconciled_period(tx)
-    arrived = new_events if covered else events
+    arrived, old, since = new_events if covered else events, tx.read(mart), None
     news, _ = in_parallel(
         tx.spark,
         lambda: reconciliation.extent(arrived),
         lambda: refresh_scope(tx, reconciliation.movements_among(arrived)),
     )
-    old, since = tx.read(mart), None
     if news.period:
         period = news.period.spanning(covered or news.period)
         since = min(news.first_day, covered.end + timedelta(days=1)) if covered else period.start
         pairs = scope.active(tx.read(tables.RECONCILIATION_SCOPE))
-        rows = reconciliation.reconcile_since(old, events, pairs, period, since, thresholds)
-        alert_of_variances(tx, tx.replace(mart, rows), news.last_drop_date)
-        tx.marks[_RECONCILIATION_BASIS] = [str(period.start), str(period.end), repr(tx.policy)]
+        if since > period.start:
+            stored = tx.read_with_hidden(mart)
+            rows = reconciliation.reconcile_since(stored, events, pairs, period, since, thresholds)
+            stale = range((covered.end - since).days + 1)
+            tx.replace_dates(mart, rows, [since + timedelta(days=days) for days in stale])
+        else:
+            activity = reconciliation.daily_activity(events)
+            tx.replace(mart, reconciliation.reconcile(activity, pairs, period, thresholds))
+        tx.marks[_RECONCILIATION_BASIS] = [str(period.start), str(period.end), tx.policy.saved()]
+        if alert:
+            alert_of_variances(tx, tx.read(mart), news.last_drop_date)
     elif not covered:
         tx.replace(mart, empty_frame(tx.spark, mart.columns))
         tx.marks.pop(_RECONCILIATION_BASIS, None)
@@ -120,9 +156,8 @@ def reconcile_events(
 def alert_of_variances(tx: Transaction, mart: DataFrame, drop_date: date | None) -> None:
     """Raise one warning for all flagged positions, under the run of ``drop_date`` and only once."""
     flagged = mart.where("alert_flag").withColumn("drop_date", date_literal(drop_date))
-    raised = alerts.raise_per_drop(
-        flagged, alerts.STOCK_VARIANCE, F.struct(*VARIANCE_SAMPLE), reconciliation.POSITION
-    )
+    sample = F.struct(*VARIANCE_SAMPLE)
+    raised = alerts.raise_per_drop(flagged, alerts.STOCK_VARIANCE, sample, POSITION)
     tx.add_absent(tables.ALERTS, raised)
 
 
@@ -142,6 +177,13 @@ def _margin(tx: Transaction, fact: DataFrame) -> DataFrame:
     return margin.daily_margin(margin.with_labels(fact, products, stores))
 
 
+def _store_labels(tx: Transaction) -> DataFrame:
+    """Keep the labels that the mart now shows, to tell later which of them have changed."""
+    tx.marks[_MARGIN_BASIS] = _dimension_loads(tx)
+    products, stores = tx.read(tables.DIM_PRODUCT), tx.read(tables.DIM_STORE)
+    return tx.replace(tables.MARGIN_LABELS, margin.member_labels(products, stores))
+
+
 def _dimension_loads(tx: Transaction) -> list[str]:
     return tx.loads(tables.DIM_PRODUCT) + tx.loads(tables.DIM_STORE)
 
@@ -153,6 +195,6 @@ def _unseen_stock(tx: Transaction, reader: Table) -> list[DataFrame]:
 def _reconciled_period(tx: Transaction) -> Period | None:
     """Give the days of the stored mart, if it was built under the policy now in force."""
     start, end, policy = tx.marks.get(_RECONCILIATION_BASIS, (None, None, None))
-    if policy != repr(tx.policy):
+    if policy != tx.policy.saved():
         return None
     return Period(date.fromisoformat(start), date.fromisoformat(end))

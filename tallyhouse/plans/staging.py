@@ -13,7 +13,7 @@ from tallyhouse.runtime import in_parallel, materialise
 from tallyhouse.schema import feeds, tables
 from tallyhouse.schema.feeds import Feed
 from tallyhouse.sources import uploads
-from tallyhouse.sources.extracts import ExtractFiles
+from tallyhouse.sources.extracts import FILE_NAMES, ExtractFiles
 from tallyhouse.storage import Transaction
 
 
@@ -49,13 +49,18 @@ def warn_of_orphans(tx: Transaction, orphans: DataFrame, drops: DataFrame) -> No
 
 
 def quarantine_malformed(tx: Transaction, files: ExtractFiles) -> None:
-    """Quarantine the lines of a day's extract files that cannot be read."""
+    """Quarantine the extracts' unreadable records, and raise an alert per drop and extract."""
+    targets = {**tables.STAGING, feeds.PRODUCTS: tables.DIM_PRODUCT, feeds.STORES: tables.DIM_STORE}
 
     def set_aside(feed: Feed) -> None:
-        faulty = files.parse(feed).where("problem IS NOT NULL")
-        quarantine(tx, feed.name, faulty.select(*LANDED_PLACE, "problem", "text"), F.col("problem"))
+        parsed = files.parse(feed).select(*LANDED_PLACE, "problem", "text")
+        faulty = materialise(parsed.where("problem IS NOT NULL"))
+        if not faulty.isEmpty():
+            quarantine(tx, FILE_NAMES[feed], faulty, F.col("problem"))
+            kind, sample = alerts.malformed_records(targets[feed]), F.struct("row_id", "problem")
+            tx.add_absent(tables.ALERTS, alerts.raise_per_drop(faulty, kind, sample, ["row_id"]))
 
-    in_parallel(tx.spark, *(partial(set_aside, feed) for feed in feeds.DAILY + feeds.MASTER))
+    in_parallel(tx.spark, *(partial(set_aside, feed) for feed in targets))
 
 
 def stage_uploads(tx: Transaction, files: DataFrame, feed: Feed, append: bool = False) -> DataFrame:
@@ -70,15 +75,19 @@ def stage_uploads(tx: Transaction, files: DataFrame, feed: Feed, append: bool =
     Returns:
         The staged rows of these files.
     """
-    table = tables.UPLOADED[feed]
     parsed = uploads.parse(files, feed)
-    faulty = parsed.where("problem IS NOT NULL").select(
-        *table.key, "drop_date", "file_name", "problem", "text"
-    )
     store = tx.append if append else tx.replace
     staged, _ = in_parallel(
         tx.spark,
-        lambda: store(table, parsed.where("problem IS NULL")),
-        lambda: quarantine(tx, feed.name, faulty, F.col("problem"), table.key),
+        partial(store, tables.UPLOADED[feed], parsed.where("problem IS NULL")),
+        partial(quarantine_uploads, tx, parsed, feed),
     )
     return staged
+
+
+def quarantine_uploads(tx: Transaction, parsed: DataFrame, feed: Feed) -> None:
+    """Quarantine the bad lines and refused files among parsed uploads."""
+    place = tables.UPLOADED[feed].key
+    faulty = parsed.where("problem IS NOT NULL")
+    shown = faulty.select(*place, "drop_date", "file_name", "problem", "text")
+    quarantine(tx, feed.name, shown, F.col("problem"), place)

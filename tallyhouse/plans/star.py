@@ -17,8 +17,8 @@ from tallyhouse.operators import (
 )
 from tallyhouse.operators.history import COST_HISTORY
 from tallyhouse.operators.reconciliation import Extent
-from tallyhouse.operators.rows import stack
-from tallyhouse.policy import DEFAULT_POLICY, Policy
+from tallyhouse.operators.rows import splittable, stack
+from tallyhouse.policy import DEFAULT_CALENDAR, DEFAULT_POLICY, Policy
 from tallyhouse.runtime import materialise
 from tallyhouse.schema import feeds, tables
 from tallyhouse.schema.columns import empty_frame
@@ -50,16 +50,17 @@ class Star:
     """
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
-        warehouse = Warehouse(spark, folder, policy)
+        warehouse = Warehouse(spark, folder)
         self.stored = warehouse.snapshot() if warehouse.exists() else None
         self._spark = spark
         self._feeds = LandedFeeds(spark, folder)
         self._policy = policy
+        self._calendar = policy.calendar or DEFAULT_CALENDAR
 
     @_stored_as(tables.DIM_DATE)
     def days(self) -> DataFrame:
         """The date dimension."""
-        return dimensions.calendar_days(self._spark, self._policy.calendar)
+        return dimensions.calendar_days(self._spark, self._calendar)
 
     @_stored_as(tables.DIM_PRODUCT)
     def products(self) -> DataFrame:
@@ -114,7 +115,7 @@ class Star:
         """The daily margin mart."""
         labelled = self._fact(facts.SALES, margin.LABELS)
         # The mart shows no cost keys, so the versions may stay lazy and run beside the sales.
-        versions = history.versions(self._cost_plan, COST_HISTORY)
+        versions = splittable(history.versions(self._cost_plan, COST_HISTORY))
         return margin.daily_margin(facts.pin_costs(labelled, versions))
 
     @_stored_as(tables.RECONCILIATION_SCOPE)
@@ -147,8 +148,8 @@ class Star:
 
     def screened(self, spec: facts.FactSpec, labels: Sequence[str] = ()) -> DataFrame:
         """Screen a fact's landed feed against the dimensions."""
-        raw, calendar = self._feeds.read(spec.feed), self._policy.calendar
-        return facts.screen(raw, spec, self.products, self.stores, calendar, labels=labels)
+        clean, calendar = spec.clean(self._feeds.read(spec.feed), spec.place), [self._calendar]
+        return facts.resolve(clean, spec, self.products, self.stores, calendar, labels=labels)
 
     @cached_property
     def stock_events(self) -> DataFrame:

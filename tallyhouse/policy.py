@@ -31,20 +31,40 @@ class Thresholds:
     units: int = 5
     share: Decimal = Decimal("0.03")
 
+    def but(self, units: int | None, share: Decimal | None) -> "Thresholds":
+        """Replace those of the two thresholds that are given."""
+        return Thresholds(
+            self.units if units is None else units, self.share if share is None else share
+        )
+
+
+# The days of a date dimension for which nobody has named any.
+DEFAULT_CALENDAR = Period(date(2026, 1, 1), date(2026, 12, 31))
+
 
 @dataclass(frozen=True)
 class Policy:
-    """What a warehouse accepts and when it raises an alert.
+    """What a warehouse accepts and when it raises an alert. It is stored with the warehouse.
 
     Attributes:
-        calendar: The days of the date dimension. Facts dated outside it are rejected.
+        calendar: Days to add to the date dimension. Loads go by the days that are stored there.
         thresholds: When a stock variance becomes an alert.
         scope_days: How long a product stays under reconciliation after it last moved.
     """
 
-    calendar: Period = Period(date(2026, 1, 1), date(2026, 12, 31))
+    calendar: Period | None = None
     thresholds: Thresholds = Thresholds()
     scope_days: int = 90
 
+    def saved(self) -> list:
+        """Give the settings that no table holds, as plain values."""
+        return [self.thresholds.units, str(self.thresholds.share), self.scope_days]
+
+    @classmethod
+    def restored(cls, saved: list) -> "Policy":
+        """Read back what :meth:`saved` gave."""
+        units, share, scope_days = saved
+        return cls(None, Thresholds(units, Decimal(share)), scope_days)
+
 
 DEFAULT_POLICY = Policy()

@@ -2,7 +2,8 @@
 
 A *report* takes either a warehouse folder or a folder of landed feeds. A *load* takes a folder of
 landed feeds and returns what it stored; it writes to the ``warehouse`` given, or else to a scratch
-warehouse that lasts as long as the application, which makes it a dry run.
+warehouse that lasts as long as the application, which makes it a dry run. Jobs that work from
+stored tables, such as the mart refreshes, also take a warehouse folder and then work in place.
 """
 
 import importlib

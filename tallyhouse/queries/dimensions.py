@@ -1,14 +1,40 @@
-"""Loads of the product and store dimensions."""
+"""Loads of the date, product and store dimensions."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.operators import facts
 from tallyhouse.operators.history import PRODUCT_HISTORY
+from tallyhouse.operators.rows import stack
 from tallyhouse.plans import dimensions, histories
+from tallyhouse.policy import DEFAULT_CALENDAR, Period
 from tallyhouse.schema import feeds, tables
 from tallyhouse.sources.landed import LandedFeeds
 from tallyhouse.storage import Warehouse
 
 
+def date_dim_load(
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    start: date = DEFAULT_CALENDAR.start,
+    end: date = DEFAULT_CALENDAR.end,
+) -> DataFrame:
+    """Add a period's absent days to the date dimension, and count the clean feed rows on each."""
+    with (warehouse or Warehouse.scratch(spark)).transaction() as tx:
+        dimensions.load_calendar(tx, Period(start, end))
+    source = LandedFeeds(spark, folder)
+    dates = stack(
+        spec.clean(source.read(spec.feed), spec.place).select(spec.table.dated_by).toDF("full_date")
+        for spec in facts.ALL
+    )
+    counts = dates.groupBy("full_date").agg(F.count("*").alias("feed_rows"))
+    days = tx.read(tables.DIM_DATE).join(counts, "full_date", "left")
+    return days.select(*tables.DIM_DATE.columns, "feed_rows").fillna(0, "feed_rows")
+
+
 def product_dim_upsert(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -1,14 +1,16 @@
 """The margin mart, and reports on sales and margin."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal, month_start, on_dates
-from tallyhouse.operators import margin, sales
+from tallyhouse.operators import facts, margin, sales
+from tallyhouse.operators.margin_bridge import monthly_bridge
 from tallyhouse.operators.rows import latest_date
-from tallyhouse.plans import marts
+from tallyhouse.plans import backfill, marts
 from tallyhouse.plans.star import Star
 from tallyhouse.runtime import in_parallel, materialise
 from tallyhouse.schema import tables
@@ -18,35 +20,37 @@ from tallyhouse.storage import Warehouse
 def daily_margin_refresh(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild the margin mart by day, region, store type and category."""
-    with (warehouse or Warehouse.scratch(spark)).transaction() as tx:
-        tx.replace(tables.DAILY_MARGIN, Star(spark, folder).daily_margin)
+    """Rebuild the margin mart by day, region, store type and category from the stored sales."""
+    with backfill.open_with_facts(spark, folder, warehouse, facts.SALES).transaction() as tx:
+        marts.rebuild_margin(tx)
     return tx.read(tables.DAILY_MARGIN).drop(*tables.BOOKKEEPING)
 
 
-def margin_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the margin mart as of the drop before the last, then refresh what the last touches.
+def margin_incremental_refresh(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Update the margin mart for only the dates that the newest drop of sales touches.
 
     ``was_refreshed`` shows how far back that drop's late sales reach.
     """
-    star, warehouse = Star(spark, folder), Warehouse.scratch(spark)
-    with warehouse.transaction() as tx:
-        loaded, _, _ = in_parallel(
-            spark,
-            lambda: materialise(star.sales),
-            partial(tx.replace, tables.DIM_PRODUCT, star.products),
-            partial(tx.replace, tables.DIM_STORE, star.stores),
-        )
-        in_last_drop = F.col("drop_date") == date_literal(latest_date(loaded, "drop_date"))
-        tx.append(tables.FACT_SALES, loaded.where(~in_last_drop))
-        marts.rebuild_margin(tx)
-    with warehouse.transaction() as tx:
-        tx.append(tables.FACT_SALES, loaded.where(in_last_drop))
-        refreshed = on_dates("summary_date", marts.update_margin(tx))
-    mart = tx.read(tables.DAILY_MARGIN).drop(*tables.BOOKKEEPING)
+    star = Star(spark, folder)
+    if warehouse or star.stored:
+        warehouse = warehouse or Warehouse(spark, folder)
+        dates = backfill.add_newest_drop(warehouse, folder, marts.update_margin, facts.SALES)
+    else:
+        warehouse = Warehouse.scratch(spark)
+        dates = _rehearse_margin_update(warehouse, star)
+    refreshed = F.lit(True) if dates is None else on_dates("summary_date", dates)
+    mart = warehouse.read(tables.DAILY_MARGIN).drop(*tables.BOOKKEEPING)
     return mart.withColumn("was_refreshed", refreshed)
 
 
+def margin_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Explain each category's monthly change in margin by price, cost, volume and assortment."""
+    star = Star(spark, folder)
+    return monthly_bridge(star.sales, star.products)
+
+
 def margin_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Report daily margin by region and store type."""
     return margin.by_region(Star(spark, folder).daily_margin)
@@ -118,3 +122,20 @@ def approx_distinct_customers(
         daily = sales.customer_sketches(star.uncosted_sales, star.stores)
         stored = tx.replace(tables.CUSTOMER_SKETCHES, daily)
     return sales.distinct_customers(stored, month_start("summary_date"), "region")
+
+
+def _rehearse_margin_update(warehouse: Warehouse, star: Star) -> list[date] | None:
+    """Store the mart without the last drop that adds a sale, then add that drop and update it."""
+    with warehouse.transaction() as tx:
+        loaded, _, _ = in_parallel(
+            tx.spark,
+            lambda: materialise(star.sales),
+            partial(tx.replace, tables.DIM_PRODUCT, star.products),
+            partial(tx.replace, tables.DIM_STORE, star.stores),
+        )
+        in_last_drop = F.col("drop_date") == date_literal(latest_date(loaded, "drop_date"))
+        tx.append(tables.FACT_SALES, loaded.where(~in_last_drop))
+        marts.rebuild_margin(tx)
+    with warehouse.transaction() as tx:
+        tx.append(tables.FACT_SALES, loaded.where(in_last_drop))
+        return marts.update_margin(tx)

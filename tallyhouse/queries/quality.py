@@ -21,16 +21,16 @@ def source_arrival_wait(
     drop_date: date | None = None,
     patience: arrival.Patience = arrival.DEFAULT_PATIENCE,
 ) -> DataFrame:
-    """Wait until the four daily feeds are in the folder, then show how complete each drop is.
+    """Wait until all four daily feeds hold a day's drop, then show how complete each drop is.
 
-    Given a ``drop_date``, wait until each feed holds that drop. Raises ``SourceTimeoutError`` if
-    one is still missing when the time is up.
+    The day is ``drop_date``, or else the newest in any of the feeds. Raises ``SourceTimeoutError``
+    naming those that are still missing when the time is up.
     """
     source = LandedFeeds(spark, folder)
     if drop_date:
         arrival.wait_for_drop(source, drop_date, patience)
     else:
-        arrival.wait_for_files(spark, map(source.path, feeds.DAILY), patience)
+        arrival.wait_for_latest_drop(source, patience)
     return feed_checks.readiness(feed_checks.rows_per_drop(source.read_each(*feeds.DAILY)))
 
 

@@ -1,39 +1,70 @@
 """The reconciliation scope and mart, and reports on stock variances."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
-from tallyhouse.operators import alerts, reconciliation, scope, valuation
+from tallyhouse.operators import alerts, facts, reconciliation, scope, valuation
 from tallyhouse.operators.rows import latest_date
-from tallyhouse.plans import marts
+from tallyhouse.operators.variance_history import flags_by_run
+from tallyhouse.plans import backfill, daily, marts
 from tallyhouse.plans.star import Star
-from tallyhouse.policy import Policy, Thresholds
+from tallyhouse.policy import Period, Thresholds
 from tallyhouse.runtime import materialise
 from tallyhouse.schema import tables
-from tallyhouse.schema.columns import ddl
+from tallyhouse.schema.columns import ddl, empty_frame
 from tallyhouse.storage import Warehouse
 
+_STOCK = (facts.MOVEMENTS, facts.SNAPSHOTS)
+
 
-def reconciliation_scope_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def reconciliation_scope_refresh(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the pairs that moved in the last 90 days, closing stale and reopening revived ones."""
-    with Warehouse.scratch(spark).transaction() as tx:
-        marts.refresh_scope(tx, Star(spark, folder).movements)
+    with backfill.open_with_facts(spark, folder, warehouse, facts.MOVEMENTS).transaction() as tx:
+        marts.refresh_scope(tx, tx.read(tables.FACT_MOVEMENTS))
     return tx.read(tables.RECONCILIATION_SCOPE).drop("last_movement_date", "notes")
 
 
 def stock_reconciliation_refresh(
-    spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds()
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    alert_units: int | None = None,
+    alert_share: Decimal | None = None,
 ) -> DataFrame:
-    """Rebuild the daily comparison of derived with reported stock, and flag large variances."""
-    with Warehouse.scratch(spark, Policy(thresholds=thresholds)).transaction() as tx:
-        marts.reconcile_events(tx, materialise(Star(spark, folder).stock_events))
+    """Rebuild the daily comparison of derived with reported stock, and flag large variances.
+
+    A threshold that is given replaces the warehouse's own. A dry run stores no facts.
+    """
+    star = Star(spark, folder)
+    dry_run = not warehouse and not star.stored
+    target = backfill.open_with_facts(spark, folder, warehouse, *(() if dry_run else _STOCK))
+    policy = target.snapshot().policy
+    policy = replace(policy, thresholds=policy.thresholds.but(alert_units, alert_share))
+    with Warehouse(spark, target.root.uri, policy).transaction() as tx:
+        if dry_run:
+            marts.reconcile_events(tx, materialise(star.stock_events))
+        else:
+            marts.refresh_reconciliation(tx, rebuild=True)
     return tx.read(tables.STOCK_RECONCILIATION).drop(*tables.BOOKKEEPING)
 
 
-def reconciliation_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the mart as of the drop before the last, update it, and show what late rows changed."""
-    warehouse, events = Warehouse.scratch(spark), materialise(Star(spark, folder).stock_events)
+def reconciliation_restatement(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Update the mart with the newest drop, and show which past positions its late rows changed."""
+    star = Star(spark, folder)
+    if warehouse or star.stored:
+        warehouse = warehouse or Warehouse(spark, folder)
+        return backfill.add_newest_drop(warehouse, folder, marts.refresh_reconciliation, *_STOCK)
+    warehouse, events = Warehouse.scratch(spark), materialise(star.stock_events)
     in_last_drop = F.col("drop_date") == date_literal(latest_date(events, "drop_date"))
     with warehouse.transaction() as tx:
         marts.reconcile_events(tx, events.where(~in_last_drop))
@@ -41,6 +72,45 @@ def reconciliation_restatement(spark: SparkSession, folder: str) -> DataFrame:
         return marts.reconcile_events(tx, events, new_events=events.where(in_last_drop))
 
 
+def variance_alert_history(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Follow the flagged stock positions from run to run, as they were known on each day."""
+    state = daily.open_loaded(spark, folder, warehouse).snapshot()
+    history = flags_by_run(marts.stored_events(state), daily.reconciled_drops(state), state.policy)
+    named = F.transform(
+        "samples", lambda each: F.concat_ws("|", *(each[name] for name in reconciliation.POSITION))
+    )
+    return history.withColumn("samples", named)
+
+
+def variance_threshold_sweep(
+    spark: SparkSession,
+    folder: str,
+    start: date | None = None,
+    end: date | None = None,
+    units: Sequence[int] = (0, 2, 5, 10, 20),
+    shares: Sequence[Decimal] = tuple(map(Decimal, ("0", "0.01", "0.03", "0.05", "0.10"))),
+) -> DataFrame:
+    """Show how many alerts each choice of the two thresholds would raise within the stored scope.
+
+    The period defaults to all days of the facts. Nothing that is stored changes.
+    """
+    wanted = Period(start or date.min, end or date.max)
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.exists():
+        warehouse = backfill.open_with_facts(spark, folder, None, *_STOCK)
+        reconciliation_scope_refresh(spark, warehouse.root.uri)
+    star = Star(spark, warehouse.root.uri)
+    first = start or star.stock_extent.first_day or wanted.end
+    last = end or star.stock_extent.last_day or wanted.start
+    positions = empty_frame(spark, tables.STOCK_RECONCILIATION.columns)
+    if first <= last:
+        activity, pairs = reconciliation.daily_activity(star.stock_events), scope.active(star.scope)
+        positions = reconciliation.reconcile(activity, pairs, Period(first, last), Thresholds())
+    return reconciliation.threshold_sweep(positions, units, shares)
+
+
 def reconciliation_alert(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -49,7 +119,8 @@ def reconciliation_alert(
     drop_date = star.stock_extent.last_drop_date
     with (warehouse or Warehouse.scratch(spark)).transaction() as tx:
         marts.alert_of_variances(tx, star.reconciliation, drop_date)
-    fields = {name: tables.STOCK_RECONCILIATION.columns[name] for name in marts.VARIANCE_SAMPLE}
+    columns = tables.STOCK_RECONCILIATION.columns
+    fields = {name: columns[name] for name in reconciliation.VARIANCE_SAMPLE}
     raised = alerts.with_samples(
         tx.read(tables.ALERTS), alerts.STOCK_VARIANCE, f"struct<{ddl(fields)}>"
     )

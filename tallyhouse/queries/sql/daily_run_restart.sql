@@ -1,17 +1,7 @@
 -- The control totals of an undisturbed daily load.
-WITH open_drops AS (SELECT drop_date FROM staging_quality_gate WHERE passed),
-products AS (
-    SELECT DISTINCT ON (sku) sku, ifnull(category, 'Uncategorised') AS category
-    FROM catalog_lists JOIN open_drops USING (drop_date)
-    ORDER BY drop_date DESC),
-sites AS (
-    SELECT DISTINCT ON (store_id) store_id, ifnull(region, 'Unknown') AS region,
-        ifnull(store_type, 'Unknown') AS store_type
-    FROM accepted_stores JOIN open_drops USING (drop_date)
-    ORDER BY drop_date DESC, row_id DESC)
 SELECT 'dim_date' AS table_name, 365::BIGINT AS row_count, NULL::BIGINT AS quantity_total
-UNION ALL SELECT 'dim_product', count(*), NULL FROM products
-UNION ALL SELECT 'dim_store', count(*), NULL FROM sites
+UNION ALL SELECT 'dim_product', count(*), NULL FROM daily_products
+UNION ALL SELECT 'dim_store', count(*), NULL FROM daily_sites
 UNION ALL SELECT 'dim_product_cost', count(*) + 1, NULL FROM daily_cost_changes WHERE opens
 UNION ALL SELECT 'scd2_change_log', count(*), NULL FROM daily_cost_changes
 UNION ALL SELECT 'fact_sales', count(*), ifnull(sum(quantity), 0)::BIGINT FROM daily_sales
@@ -22,4 +12,4 @@ UNION ALL SELECT 'bridge_inventory_snapshot', count(*), ifnull(sum(quantity), 0)
 UNION ALL SELECT 'daily_margin_summary',
         count(DISTINCT (transaction_date, region, store_type, category)),
         ifnull(sum(greatest(quantity, 0)), 0)::BIGINT
-    FROM daily_sales JOIN products USING (sku) JOIN sites USING (store_id)
+    FROM daily_sales JOIN daily_products USING (sku) JOIN daily_sites USING (store_id)

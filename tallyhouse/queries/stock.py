@@ -33,13 +33,14 @@ def dense_stock_balance(
 ) -> DataFrame:
     """Report end-of-day stock for every day from ``start`` to ``end``.
 
-    It covers the active pairs of ``pair_scope``, a reconciliation scope, or, if there are none,
-    every pair that ever moved.
+    It covers the active pairs of ``pair_scope``, by default a warehouse's stored reconciliation
+    scope, or, if there are none, every pair that ever moved.
     """
-    period = Period(start, end)
+    period, star = Period(start, end), Star(spark, folder)
     if pair_scope is None:
-        pair_scope = empty_frame(spark, tables.RECONCILIATION_SCOPE.columns)
-    flows = materialise(stock.daily_flows(Star(spark, folder).movements))
+        nothing = empty_frame(spark, tables.RECONCILIATION_SCOPE.columns)
+        pair_scope = star.scope if star.stored else nothing
+    flows = materialise(stock.daily_flows(star.movements))
     return stock.dense_balance(flows, scope.pairs_to_reconcile(pair_scope, flows), period)
 
 

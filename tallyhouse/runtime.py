@@ -1,7 +1,7 @@
 """Session settings, shared scratch space and small helpers for running Spark work."""
 
 import json
-import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,8 +20,6 @@ _REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a name to repeat in an object, so such a catalog file must still be read.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # By default every upload of a batch is looked up by a task of its own, which outlasts reading.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 # Defaults for a session that this library starts itself.
@@ -37,6 +35,9 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_local_scratch: str | None = None
+_choosing_folder = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -56,27 +57,34 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_local_scratch(folder: str) -> None:
+    """Name the folder that stands in for ``spark.checkpoint.dir`` if a local session lacks it."""
+    global _local_scratch
+    _local_scratch = folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a local session may go without the setting, and only after :func:`use_local_scratch`. Its
+    folder is then removed when the application ends.
     """
     context = spark.sparkContext
-    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
-    if configured and urlsplit(configured).path.rstrip("/") + "/" not in (current or ""):
-        context.setCheckpointDir(configured)
-    elif current is None:
-        if context.master.partition("[")[0] != "local":
-            raise TallyhouseError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        current = context.getCheckpointDir()
+        if configured and urlsplit(configured).path.rstrip("/") + "/" not in (current or ""):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if _local_scratch is None or context.master.partition("[")[0] != "local":
+                raise TallyhouseError("set spark.checkpoint.dir to a folder that executors share")
+            context.setCheckpointDir(_new_folder(spark, _local_scratch))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new shared folder that lasts as long as the application."""
-    folder = Location(spark, shared_folder(spark)) / f"scratch-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.uri
+    return _new_folder(spark, shared_folder(spark))
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -104,3 +112,9 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = Location(spark, parent) / f"scratch-{uuid.uuid4().hex}"
+    folder.make_temporary_folder()
+    return folder.uri

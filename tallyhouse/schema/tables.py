@@ -27,6 +27,8 @@ class Table:
         dated_by: The business date, by which readers can ask for single days.
         monthly: Whether the files are partitioned by the month of that date.
         append_only: Whether stored rows are final, which the marts that follow the table rely on.
+        hidden_by: A table and a condition. Rows with the key of one of its rows that meet it are
+            not shown, so that a key can leave without the table being rewritten.
     """
 
     name: str
@@ -40,6 +42,7 @@ class Table:
     dated_by: str | None = None
     monthly: bool = False
     append_only: bool = False
+    hidden_by: tuple["Table", str] | None = None
 
     @property
     def layer(self) -> str:
@@ -311,6 +314,13 @@ DAILY_MARGIN = Table(
     dated_by="summary_date",
 )
 
+# The category of each product, and the region and type of each store, that the margin mart shows.
+MARGIN_LABELS = Table(
+    "mart.margin_labels",
+    {"member_column": "string", "member": "string", "labels": "array<string>"},
+    key=("member_column", "member"),
+)
+
 RECONCILIATION_SCOPE = Table(
     "mart.dim_reconciliation_scope",
     {
@@ -346,6 +356,7 @@ STOCK_RECONCILIATION = Table(
     clock="refreshed_at",
     dated_by="reconciliation_date",
     monthly=True,
+    hidden_by=(RECONCILIATION_SCOPE, "NOT is_in_scope"),
 )
 
 STOCK_POSITIONS = Table(
@@ -497,6 +508,7 @@ ALL = (
     *UPLOADED.values(),
     *STAR,
     DIM_PRODUCT_HISTORY,
+    MARGIN_LABELS,
     STOCK_POSITIONS,
     CUSTOMER_SKETCHES,
     UNMATCHED_SALES,

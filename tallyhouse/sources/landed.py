@@ -4,6 +4,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.files import Location
 from tallyhouse.runtime import prepare
 from tallyhouse.schema.columns import ddl
 from tallyhouse.schema.feeds import Feed
@@ -27,6 +28,10 @@ class LandedFeeds:
         """Give the place of a feed's data set."""
         return f"{self.folder}/{feed.table}.parquet"
 
+    def has(self, feed: Feed) -> bool:
+        """Tell whether a feed's data set is there at all."""
+        return Location(self.spark, self.path(feed)).exists()
+
     def read(self, feed: Feed) -> DataFrame:
         """Read a feed with its declared schema."""
         return self.spark.read.schema(ddl(feed.columns)).parquet(self.path(feed))

@@ -4,40 +4,71 @@ A frame of uploads has ``file_id``, ``drop_date``, ``feed``, ``file_name`` and `
 it comes from the landing table, from a folder or from a stream.
 """
 
+import re
 from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.files import Location
 from tallyhouse.operators.dimensions import typed_stores
-from tallyhouse.operators.rows import splittable
-from tallyhouse.runtime import materialise, prepare
+from tallyhouse.operators.rows import splittable, stack
+from tallyhouse.runtime import local_frame, materialise, prepare
 from tallyhouse.schema import feeds
 from tallyhouse.schema.feeds import Feed
 from tallyhouse.schema.tables import UPLOADED
 from tallyhouse.sources import csv_text, json_text
 
+HIDDEN_FILE = "hidden_file"
+
+# The names that Spark takes for bookkeeping. With an equals sign, an underscore starts a partition.
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*", re.DOTALL)
+
 
 def read_folder(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Read every file below a folder as an upload of ``feed``.
+    """Read every file below a folder as an upload of ``feed``, :func:`skipped_files` included.
 
-    A file named by a number, like ``1042.csv``, has that ``file_id``; any other gets a hash of its
-    path. Its drop is the day on which it was last modified. Spark skips files of zero bytes.
+    A file at the top that is named like ``1042.csv`` (``.json`` for a catalog) has that
+    ``file_id``; any other gets a hash of its path. Its drop is the day it was last modified.
     """
     files = prepare(spark).read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return _as_uploads(files, feed)
+    return stack([_as_uploads(files, folder, feed), skipped_files(spark, folder, feed)])
 
 
 def stream_folder(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Follow a folder, giving each new file as :func:`read_folder` would."""
+    """Follow a folder, giving each new file that Spark can read as :func:`read_folder` would."""
     files = prepare(spark).readStream.text(folder, wholetext=True, recursiveFileLookup=True)
-    return _as_uploads(files, feed)
+    return _as_uploads(files, folder, feed)
+
+
+def skipped_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Give the files that Spark's readers pass over as uploads without content, to be refused.
+
+    These are files of zero bytes, and ``hidden`` ones: those whose name, or that of a folder above
+    them, begins with a dot or an underscore. Renaming one has it read.
+    """
+
+    def is_skipped(path: str, size: int) -> bool:
+        return not size or any(map(_HIDDEN_NAME.fullmatch, path.split("/")))
+
+    found = (file._asdict() for file in Location(spark, folder).files(is_skipped))
+    listed = local_frame(spark, found, {"path": "string", "size": "bigint", "modified": "bigint"})
+    full_path = F.concat(F.lit(f"{folder}/"), "path")
+    return listed.select(
+        *_identity(F.split("path", "/"), full_path, F.timestamp_millis("modified"), feed),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.lit("").alias("content"),
+        (F.col("size") > 0).alias("hidden"),
+    )
 
 
 def parse(uploads: DataFrame, feed: Feed) -> DataFrame:
     """Parse the uploads of one feed. Rows with a ``problem`` hold the offending ``text``."""
     files = uploads.where(F.col("feed") == feed.name).drop("feed")
     parsed = _reader(feed).parse_files(files, feed)
+    if "hidden" in parsed.columns:
+        problem = F.when(F.col("hidden"), HIDDEN_FILE).otherwise(F.col("problem"))
+        parsed = parsed.withColumn("problem", problem)
     return typed_stores(parsed) if feed is feeds.STORES else parsed
 
 
@@ -79,12 +110,21 @@ def _reader(feed: Feed) -> ModuleType:
     return json_text if feed is feeds.PRODUCTS else csv_text
 
 
-def _as_uploads(files: DataFrame, feed: Feed) -> DataFrame:
-    number = F.regexp_extract("_metadata.file_name", r"\A(-?\d+)(\.\w+)?\z", 1).try_cast("bigint")
-    return files.select(
-        F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("file_id"),
-        F.to_date("_metadata.file_modification_time").alias("drop_date"),
+def _as_uploads(files: DataFrame, folder: str, feed: Feed) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    names = F.split(F.regexp_replace(path, r"\A[^/]*+(//[^/]*+)?/", ""), "/")
+    below = F.slice(names, Location(files.sparkSession, folder).depth() + 1, F.size(names))
+    identity = _identity(below, path, F.col("_metadata.file_modification_time"), feed)
+    named = F.col("_metadata.file_name").alias("file_name")
+    return files.select(*identity, named, F.col("value").alias("content"))
+
+
+def _identity(names: Column, path: Column, modified: Column, feed: Feed) -> list[Column]:
+    """Describe an upload, given the ``names`` on the way from the watched folder to it."""
+    numbered = rf"\A(0|-?[1-9]\d*)\.{'json' if feed is feeds.PRODUCTS else 'csv'}\z"
+    number = F.regexp_extract(F.array_join(names, "/"), numbered, 1).try_cast("bigint")
+    return [
+        F.coalesce(number, F.xxhash64(path)).alias("file_id"),
+        F.to_date(modified).alias("drop_date"),
         F.lit(feed.name).alias("feed"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("content"),
-    )
+    ]

@@ -13,6 +13,8 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import pairwise
+from math import ceil
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +23,13 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConcurrentWriteError
 from tallyhouse.files import Location
 from tallyhouse.functions.dates import on_dates, utc_now
-from tallyhouse.operators.rows import absent_from, new_key
+from tallyhouse.operators.rows import absent_from, never_broadcast, new_key
 from tallyhouse.policy import DEFAULT_POLICY, Policy
 from tallyhouse.runtime import prepare, scratch_folder
 from tallyhouse.schema.columns import ddl, empty_frame, require_columns
 from tallyhouse.schema.tables import Table
 
-MAX_LOADS = 30
+_POLICY = "policy"
 _MONTH = "month_start"
 
 
@@ -49,16 +51,19 @@ class Manifest:
 
 
 class Warehouse:
-    """A warehouse folder. It may have many readers, but one writer at a time."""
+    """A warehouse folder. It may have many readers, but one writer at a time.
 
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
+    A ``policy`` replaces the stored one with the next transaction. Without it the stored one holds.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy | None = None) -> None:
         self.spark = prepare(spark)
         self.root = Location(spark, folder)
         self.policy = policy
         self._commits = self.root / "_commits"
 
     @classmethod
-    def scratch(cls, spark: SparkSession, policy: Policy = DEFAULT_POLICY) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, policy: Policy | None = None) -> "Warehouse":
         """Give an empty warehouse that lasts as long as the application."""
         return cls(spark, scratch_folder(spark), policy)
 
@@ -79,6 +84,8 @@ class Warehouse:
         """Publish all writes of the block when it ends, and none if it raises."""
         manifest = self._latest_manifest()
         before = asdict(manifest)
+        if self.policy:
+            manifest.marks[_POLICY] = self.policy.saved()
         yield Transaction(self, manifest)
         if asdict(manifest) == before:
             return
@@ -97,7 +104,8 @@ class Snapshot:
 
     def __init__(self, warehouse: Warehouse, manifest: Manifest) -> None:
         self.spark = warehouse.spark
-        self.policy = warehouse.policy
+        stored = manifest.marks.get(_POLICY)
+        self.policy = warehouse.policy or (Policy.restored(stored) if stored else DEFAULT_POLICY)
         self._root = warehouse.root
         self._manifest = manifest
 
@@ -107,6 +115,16 @@ class Snapshot:
 
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
         """Read a table, or only its rows of the given business dates."""
+        rows = self.read_with_hidden(table, dates)
+        # A table in one folder was written whole, and so holds nothing to hide.
+        if table.hidden_by and len(self.loads(table)) > 1:
+            keys, condition = table.hidden_by
+            hidden = self.read(keys).where(condition)
+            return absent_from(rows, hidden, keys.key).select(*table.columns)
+        return rows
+
+    def read_with_hidden(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
+        """Read a table along with the rows that are hidden but still stored."""
         return self._scan(table, self.loads(table), dates)
 
     def unused_folders(self, table: Table) -> list[str]:
@@ -165,7 +183,7 @@ class Transaction(Snapshot):
 
     def add_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add those of the rows, one per key, whose key the table lacks. Stored rows win."""
-        return self.append(table, absent_from(rows, self.read(table), table.key))
+        return self.append(table, absent_from(rows, never_broadcast(self.read(table)), table.key))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored. They may derive from it."""
@@ -179,27 +197,49 @@ class Transaction(Snapshot):
         return self.read(table)
 
     def replace_dates(self, table: Table, rows: DataFrame, dates: Collection[date]) -> None:
-        """Make ``rows`` the table's content for ``dates``, rewriting no other date."""
+        """Add ``rows``, and let the table's older rows of ``dates`` go. No file is rewritten."""
         older = self.loads(table)
-        self.append(table, rows.where(on_dates(table.dated_by, dates)))
+        self.append(table, rows)
         superseded = self._manifest.superseded
         with self._lock:
             for load in older:
                 superseded[load] = sorted({*superseded.get(load, ()), *map(str, dates)})
 
-    def compact(self, table: Table, max_loads: int = MAX_LOADS) -> None:
-        """Gather a small table into one folder again once it has more than ``max_loads``."""
-        if len(self.loads(table)) > max_loads:
-            self.replace(table, self.read(table).hint("rebalance"))
+    def rewrite(self, table: Table, file_bytes: int) -> None:
+        """Write a table's rows anew, in files of about ``file_bytes``.
+
+        Folders that a reader has yet to see are kept apart from those that it has seen.
+        """
+        if table.surrogate:
+            self.highest_key(table)
+        loads, rewritten = self.loads(table), {}
+        readers = [mark for mark in list(self.marks) if mark.endswith(_read_mark(table, ""))]
+        cuts = {0, len(loads), *(self._seen(table, mark) for mark in readers)}
+        for start, end in pairwise(sorted(cuts)):
+            merged = loads[start:end]
+            rows = self.read(table) if merged == loads else self._scan(table, merged)
+            size = sum((self._folder(table) / f"load={load}").size() for load in merged)
+            order = dict.fromkeys(filter(None, (table.dated_by, *table.key)))
+            files = max(ceil(size / file_bytes), 1)
+            rewritten[merged[-1]] = self._write(table, rows.repartitionByRange(files, *order))
+        with self._lock:
+            for old in loads:
+                self._manifest.superseded.pop(old, None)
+            self._manifest.loads[table.name] = list(rewritten.values())
+            for mark in readers:
+                self.marks[mark] = rewritten.get(self.marks[mark])
+
+    def seen(self, table: Table, reader: str) -> DataFrame:
+        """Give the rows that :meth:`take_unseen` has given ``reader`` so far."""
+        return self._scan(table, self.loads(table)[: self._seen(table, _read_mark(table, reader))])
 
     def take_unseen(self, table: Table, reader: str) -> DataFrame:
         """Give the rows written since ``reader`` last asked, and save that it has seen them.
 
         This lets a mart follow a fact by reading only the fact's new folders.
         """
-        mark = f"{reader} has read {table.name} up to"
-        loads = self.loads(table)
-        seen = loads.index(self.marks[mark]) + 1 if self.marks.get(mark) in loads else 0
+        mark, loads = _read_mark(table, reader), self.loads(table)
+        seen = self._seen(table, mark)
         if loads:
             self.marks[mark] = loads[-1]
         return self._scan(table, loads[seen:])
@@ -214,6 +254,10 @@ class Transaction(Snapshot):
         self.marks[mark] = highest
         return highest
 
+    def _seen(self, table: Table, mark: str) -> int:
+        loads = self.loads(table)
+        return loads.index(self.marks[mark]) + 1 if self.marks.get(mark) in loads else 0
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         load = f"{self._manifest.number + 1}-{uuid.uuid4().hex}"
         rows = self._conform(table, rows)
@@ -239,3 +283,7 @@ class Transaction(Snapshot):
         return rows.selectExpr(
             *(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in table.columns.items())
         )
+
+
+def _read_mark(table: Table, reader: str) -> str:
+    return f"{reader} has read {table.name} up to"

@@ -15,18 +15,32 @@ from tallyhouse.plans.loads import load_fact
 from tallyhouse.runtime import in_parallel
 from tallyhouse.schema import feeds, tables
 from tallyhouse.schema.feeds import Feed
+from tallyhouse.sources import uploads
 from tallyhouse.storage import Transaction, Warehouse
 from tallyhouse.streaming.runner import follow, interleave, rows_of
 
 
-def ingest_uploads(
-    warehouse: Warehouse, files: DataFrame, feed: Feed, every: str | None = None
-) -> None:
-    """Append the typed rows of each new upload to the feed's staging table."""
+def ingest_uploads(warehouse: Warehouse, folder: str, feed: Feed, every: str | None = None) -> None:
+    """Append the typed rows of each new upload in a folder to the feed's staging table.
+
+    Empty and hidden files start no batch. They are quarantined before the stream starts and, while
+    it keeps running, with each batch.
+    """
+    spark = warehouse.spark
+
+    def refuse_skipped(tx: Transaction) -> None:
+        skipped = uploads.skipped_files(spark, folder, feed)
+        if not skipped.isEmpty():
+            staging.quarantine_uploads(tx, uploads.parse(skipped, feed), feed)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         staging.stage_uploads(tx, batch, feed, append=True)
+        if every:
+            refuse_skipped(tx)
 
+    with warehouse.transaction() as tx:
+        refuse_skipped(tx)
+    files = uploads.stream_folder(spark, folder, feed)
     follow(warehouse, tables.UPLOADED[feed].short_name, files, apply, every)
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyhouse import Policy, Thresholds
 from tallyhouse.cli import main
 from tallyhouse.queries.audit import unresolved_alerts
 from tallyhouse.schema import feeds, tables
@@ -45,8 +46,9 @@ def test_extract_files_become_reports(spark, warehouse, extracts, tmp_path, caps
     assert main(["sql", folder, statement, "--param", "day", "2026-04-01"]) == 0
     assert "variance_above_threshold" in capsys.readouterr().out
 
-    (alert_id,) = rows(unresolved_alerts(spark, folder), "alert_id")
-    resolving = ["resolve", folder, str(alert_id), "--notes", "recounted"]
+    raised = dict(rows(unresolved_alerts(spark, folder), "alert_type", "alert_id"))
+    assert list(raised) == ["malformed_records", "stock_reconciliation_variance"]
+    resolving = ["resolve", folder, *map(str, raised.values()), "--notes", "recounted"]
     assert [main(resolving), main(resolving)] == [0, 1]
     assert main(["rebuild", folder]) == 0
     assert unresolved_alerts(spark, folder).isEmpty()
@@ -66,6 +68,21 @@ def test_streamed_tables_can_be_listed_and_checked(spark, warehouse, tmp_path, c
     assert "dim_product_cost/load=1-" in capsys.readouterr().out
 
 
+def test_settings_last_and_queries_take_arguments(spark, warehouse, tmp_path, capsys):
+    folder, source = warehouse.root.uri, land(spark, tmp_path / "feeds")
+    loading = ["query", "date_dim_load", source.folder, "--into", folder]
+
+    assert main([*loading, "--arg", "start", "2027-01-01", "--arg", "end", "2027-01-02"]) == 0
+    assert main([*loading, "--arg", "start", "soon"]) == main([*loading, "--arg", "x", "1"]) == 1
+    assert main(["init", folder, "--alert-units", "9"]) == 0
+    assert main(["replay", folder, "--scope-days", "30"]) == 0
+    assert main(["compact", folder]) == 0
+
+    assert "fact_sales: 0 files, now 0" in capsys.readouterr().out
+    assert rows(warehouse.read(tables.DIM_DATE), "date_key") == [20270101, 20270102]
+    assert warehouse.snapshot().policy == Policy(thresholds=Thresholds(units=9), scope_days=30)
+
+
 def test_failures_end_with_status_one(spark, warehouse, tmp_path):
     folder, source = warehouse.root.uri, land(spark, tmp_path / "feeds", costs=[cost("A", 1)])
     nothing_there = ["--files", str(tmp_path), "--drop", "2026-04-01", "--wait", "0"]

@@ -1,9 +1,20 @@
+import shutil
+
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyhouse import Warehouse, backfill, run_drops, run_report
-from tallyhouse.errors import ConstraintError
+from tallyhouse import (
+    Warehouse,
+    backfill,
+    compact,
+    replay_quarantine,
+    rerun_drops,
+    run_drops,
+    run_report,
+)
+from tallyhouse.errors import ConstraintError, TallyhouseError
 from tallyhouse.plans import daily, inspection
+from tallyhouse.queries import margin, reconciliation
 from tallyhouse.schema import tables
 from tests.builders import (
     cost,
@@ -39,7 +50,7 @@ def source(spark, tmp_path_factory):
             *(movement("M1", 50), movement("M2", 1, 2)),
             *(movement("M3", 1, 3), movement("M4", 0, 3), movement("M3", -20, 4, on=2)),
         ],
-        snapshots=[snapshot(50), snapshot(50, 3), snapshot(30, 4)],
+        snapshots=[snapshot(40), snapshot(30, 3), snapshot(50, 4)],
     )
 
 
@@ -50,6 +61,13 @@ def undisturbed(spark, source, tmp_path_factory):
     return warehouse
 
 
+@pytest.fixture
+def loaded(warehouse, undisturbed):
+    """A copy of the undisturbed warehouse that a test may change."""
+    shutil.copytree(undisturbed.root.uri, warehouse.root.uri)
+    return warehouse
+
+
 def contents(warehouse):
     """Give the tables' rows without surrogate keys and clock times."""
     state = warehouse.snapshot()
@@ -75,8 +93,10 @@ def test_each_drop_is_judged_by_what_was_known_on_its_day(undisturbed):
         "LATE": 4,
     }
     assert rows(undisturbed.read(tables.ALERTS), "dag_run_id", "alert_type") == [
+        ("daily_load@2026-01-01", "stock_reconciliation_variance"),
         ("daily_load@2026-01-03", "orphan_skus_in_transactions"),
         ("daily_load@2026-01-03", "rule_violations"),
+        ("daily_load@2026-01-03", "stock_reconciliation_variance"),
         ("daily_load@2026-01-04", "stock_reconciliation_variance"),
     ]
     inspection.validate(undisturbed.snapshot(), tables.ALL)
@@ -123,3 +143,75 @@ def test_a_backfill_blocks_no_drop_is_repeatable_and_validates(warehouse, source
     with pytest.raises(ConstraintError, match="unique"):
         backfill(warehouse, source)
     assert warehouse.snapshot().loads(tables.DAILY_MARGIN) == tx.loads(tables.DAILY_MARGIN)
+
+
+def test_variances_are_followed_from_run_to_run(spark, undisturbed):
+    # The late movement of the last drop clears day 3 and flags day 4.
+    assert rows(reconciliation.variance_alert_history(spark, undisturbed.root.uri)) == [
+        (day(1), 1, 1, 1, 0, ["2026-01-01|A|W1"]),
+        (day(3), 3, 2, 1, 0, ["2026-01-01|A|W1", "2026-01-03|A|W1"]),
+        (day(4), 4, 2, 1, 1, ["2026-01-01|A|W1", "2026-01-04|A|W1"]),
+    ]
+
+
+def test_a_margin_refresh_keeps_the_costs_pinned_on_the_stored_sales(spark, loaded, source):
+    for arguments in ((loaded.root.uri,), (source.folder, loaded)):
+        assert sum(rows(margin.daily_margin_refresh(spark, *arguments), "gross_margin")) == 37
+
+
+def test_repaired_drops_add_what_is_absent_and_disturb_nothing(spark, loaded, tmp_path):
+    before = rows(loaded.read(tables.FACT_SALES))
+    repaired = land(
+        spark,
+        tmp_path / "repaired",
+        products=[product("LOST", 2), product("NEW", 2, category="Outdated")],
+        costs=[cost("A", 9, 2), cost("A", 5, 3)],
+        transactions=[
+            *(sale("T2", 2, on=4), sale("T6", 2), sale("T3", 3, sku="NEW")),
+            *(sale("T4", 3, sku="B"), sale("T5", 3, sku="LOST")),
+        ],
+        movements=[movement("M2", 1, 2), movement("M3", 1, 3), movement("M4", 2, 3)],
+    )
+    with pytest.raises(TallyhouseError, match="2026-01-09"):
+        rerun_drops(loaded, repaired, [day(9)])
+
+    assert rows(rerun_drops(loaded, repaired, [day(3), day(2)])) == [
+        (day(2), "blocked", "ok", 0, 1, 1, 0, 0, 10, 4),
+        (day(3), "failed", "ok", 0, 2, 1, 0, 2, 20, 20),
+    ]
+    assert rows(rerun_drops(loaded, repaired, [day(3)]), "sales_added") == [0]
+
+    assert rows(loaded.read(tables.FACT_SALES))[: len(before)] == before
+    assert set(rows(loaded.read(tables.DIM_PRODUCT), "category")) == {"Tools"}
+    assert sum(rows(loaded.read(tables.DAILY_MARGIN), "gross_margin")) == 37 + 24
+    assert rows(loaded.read(tables.STOCK_RECONCILIATION), "derived_qty") == [31, 33, 33, 50]
+    assert rows(run_report(loaded.snapshot()), "status") == ["ok"] * 4
+    checks = loaded.read(tables.RUN_LOG).where("task_id = 'check_feeds'")
+    assert rows(checks.where(checks.drop_date == day(2)), "status") == ["FAILED", "SUCCESS"]
+
+
+def test_a_compacted_warehouse_takes_quarantined_rows_once_they_are_known(loaded):
+    before = contents(loaded)
+    assert all(done.files_after <= done.files_before for done in compact(loaded))
+    assert contents(loaded) == before
+
+    outcomes = ("feed", "first_reason", "outcome", "unit_cost")
+    waiting = ("transactions", "unknown_product")
+    assert rows(replay_quarantine(loaded), *outcomes) == [
+        (*waiting, "loaded", 0),
+        (*waiting, "unknown_product", None),
+    ]
+    assert rows(replay_quarantine(loaded), "outcome") == ["unknown_product"]
+    assert sum(rows(loaded.read(tables.DAILY_MARGIN), "gross_margin")) == 37 + 10
+    inspection.validate(loaded.snapshot())
+
+
+def test_incremental_refreshes_keep_their_work_in_the_warehouse_given(spark, warehouse, source):
+    refreshed = margin.margin_incremental_refresh(spark, source.folder, warehouse)
+    restated = reconciliation.reconciliation_restatement(spark, source.folder, warehouse)
+
+    assert rows(refreshed.where("was_refreshed"), "summary_date") == [day(1), day(4)]
+    assert restated.isEmpty()
+    assert rows(warehouse.read(tables.STOCK_RECONCILIATION), "abs_variance") == [0, 2, 10, 22]
+    lenient = reconciliation.stock_reconciliation_refresh(spark, source.folder, warehouse, 10)
+    assert rows(lenient.where("alert_flag"), "abs_variance") == [22]

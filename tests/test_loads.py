@@ -1,10 +1,13 @@
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
+from tallyhouse import Period, Policy, Warehouse
 from tallyhouse.operators import facts
+from tallyhouse.operators.rows import in_range_of
 from tallyhouse.plans import audit, staging
+from tallyhouse.plans.backfill import initialise
 from tallyhouse.plans.loads import DropLoad, load_fact
 from tallyhouse.queries.quality import orphan_sku_alerts
 from tallyhouse.schema import feeds, tables
@@ -71,6 +74,23 @@ def test_the_first_report_of_a_day_and_source_stays(stocked):
     assert rows(stocked.read(tables.BRIDGE_SNAPSHOTS), "reported_qty") == [1, 4]
 
 
+def test_loads_accept_exactly_the_stored_dates_with_no_further_option(spark, stocked):
+    march = Period(date(2027, 3, 1), date(2027, 3, 31))
+    initialise(Warehouse(spark, stocked.root.uri, Policy(march, scope_days=30)))
+    dates = ("2026-12-31", "2027-02-28", "2027-03-01", "2027-04-01")
+
+    load(stocked, facts.SALES, [sale(text, transaction_date=text) for text in dates])
+
+    assert rows(stocked.read(tables.FACT_SALES), "transaction_id") == [dates[0], dates[2]]
+    assert stocked.snapshot().policy.scope_days == 30
+
+
+def test_a_stray_id_does_not_have_everything_in_between_read(spark):
+    stored = spark.range(100_000).selectExpr("format_string('TXN%06d', id) AS name")
+    batch = stored.where("name >= 'TXN099000' OR name = 'TXN000007'")
+    assert in_range_of(stored, batch, "name").count() == 1001
+
+
 def test_staging_is_replaced_even_by_nothing(spark, warehouse):
     for records in ([cost(" a", 0), cost(" a", 0)], [cost("B", 1)], []):
         with warehouse.transaction() as tx:

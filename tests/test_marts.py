@@ -9,6 +9,8 @@ from tallyhouse.errors import MissingColumnsError
 from tallyhouse.operators import facts, reconciliation, scope, stock
 from tallyhouse.plans import dimensions, marts
 from tallyhouse.plans.loads import load_fact
+from tallyhouse.queries.margin import daily_margin_refresh
+from tallyhouse.queries.reconciliation import reconciliation_scope_refresh
 from tallyhouse.queries.stock import dense_stock_balance
 from tallyhouse.schema import feeds, tables
 from tests.builders import day, frame, product, rows, sale
@@ -43,7 +45,7 @@ def events(spark, records):
     )
 
 
-def test_margin_is_updated_by_date_until_a_dimension_changes(spark, stocked):
+def test_margin_is_updated_only_for_the_dates_that_change(spark, stocked):
     def update(*sales):
         with stocked.transaction() as tx:
             if sales:
@@ -62,11 +64,39 @@ def test_margin_is_updated_by_date_until_a_dimension_changes(spark, stocked):
         (day(2), 10, 4, 0, 6),
     ]
 
+    def after_catalog(*products):
+        with stocked.transaction() as tx:
+            dimensions.upsert_products(tx, frame(spark, feeds.PRODUCTS, products))
+        return update()
+
+    update(sale("T4", drop=4, sku="B"))
+    assert after_catalog(product("A", 5, brand="Renamed"), product("B", 5), product("C", 5)) == []
+    assert after_catalog(product("A", 6, category="Toys")) == [day(1), day(2)]
+    assert mart("category") == ["Tools", "Toys", "Toys"]
+
+
+def test_no_number_of_margin_updates_rewrites_an_untouched_date(spark, stocked):
+    mart = tables.DAILY_MARGIN
     with stocked.transaction() as tx:
-        catalog = frame(spark, feeds.PRODUCTS, [product("A", drop=4, category="Toys")])
-        dimensions.upsert_products(tx, catalog)
-    assert update() is None
-    assert mart("category") == ["Toys", "Toys"]
+        load_fact(tx, facts.SALES, frame(spark, feeds.TRANSACTIONS, [sale("T1"), sale("T2", 2)]))
+        marts.update_margin(tx)
+        first, untouched = tx.loads(mart)[0], rows(tx.read(mart, [day(1)]))
+        second_day = tx.read(mart, [day(2)])
+        for _ in range(34):
+            tx.replace_dates(mart, second_day, [day(2)])
+        load_fact(tx, facts.SALES, frame(spark, feeds.TRANSACTIONS, [sale("T3", 2)]))
+        marts.update_margin(tx)
+
+    assert (tx.loads(mart)[0], len(tx.loads(mart))) == (first, 36)
+    assert rows(tx.read(mart, [day(1)])) == untouched
+    assert rows(tx.read(mart), "net_revenue") == [10, 20]
+
+
+def test_an_empty_fact_empties_the_margin_mart(spark, warehouse):
+    with warehouse.transaction() as tx:
+        tx.append(tables.DAILY_MARGIN, frame(spark, tables.DAILY_MARGIN, [{"region": "North"}]))
+    assert daily_margin_refresh(spark, warehouse.root.uri).isEmpty()
+    assert warehouse.read(tables.DAILY_MARGIN).isEmpty()
 
 
 def test_a_variance_must_exceed_both_thresholds(spark):
@@ -172,6 +202,39 @@ def test_an_updated_reconciliation_equals_a_rebuild(spark, warehouse, late):
     assert rows(restated, *reconciliation.POSITION) == changed
 
 
+def test_a_pair_leaves_and_returns_while_earlier_files_stay_in_use(spark, warehouse):
+    mart = tables.STOCK_RECONCILIATION
+    drops = [
+        [moved("A", 1, 5), moved("B", 2, 7), moved("A", 50)],
+        [moved("A", 100)],
+        [moved("B", 101, 2), moved("NEW", 40)],
+    ]
+    known, pairs, loads = [], [], []
+
+    for drop in drops:
+        known += drop
+        with warehouse.transaction() as tx:
+            marts.reconcile_events(tx, events(spark, known), events(spark, drop))
+        pairs.append(set(rows(tx.read(mart), "sku")))
+        loads.append(tx.loads(mart))
+
+    assert pairs == [{"A", "B"}, {"A"}, {"A", "B", "NEW"}]
+    assert loads[2][:2] == loads[1] and loads[1][:1] == loads[0]
+    returned = rows(tx.read(mart).where("sku = 'B'"), "reconciliation_date", "derived_qty")
+    assert returned == list(zip(map(day, range(1, 102)), [0, *[7] * 99, 9]))
+
+
+def test_dense_balances_of_a_warehouse_follow_its_stored_scope(spark, warehouse):
+    history = frame(spark, tables.FACT_MOVEMENTS, [moved("IDLE", 1), moved("A", 100, 3)])
+    with warehouse.transaction() as tx:
+        tx.append(tables.FACT_MOVEMENTS, history)
+
+    reconciliation_scope_refresh(spark, warehouse.root.uri)
+
+    dense = dense_stock_balance(spark, warehouse.root.uri, day(99), day(100))
+    assert rows(dense, "sku", "derived_qty") == [("A", 0), ("A", 3)]
+
+
 def test_new_thresholds_reach_old_days_and_no_facts_empty_the_mart(spark, warehouse):
     known, nothing = events(spark, [moved("A", 1, 12), reported("A", 1, 10)]), events(spark, [])
     strict = Warehouse(spark, warehouse.root.uri, Policy(thresholds=Thresholds(1, Decimal("0.1"))))

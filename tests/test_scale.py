@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import Star
 from tallyhouse.operators import cleaning, constraints, facts, feed_checks
+from tallyhouse.queries.cleaning import load_reject_report
+from tallyhouse.queries.margin import category_margin_leaderboard
+from tallyhouse.queries.quality import source_consistency_check
 from tallyhouse.queries.reconciliation import reconciliation_daily_summary
 from tallyhouse.queries.stock import stock_on_hand
 from tallyhouse.schema import feeds
@@ -52,13 +55,15 @@ def final_plan(capsys):
     return run
 
 
-def test_a_hot_sku_is_split_in_the_product_and_cost_joins(spark, tmp_path, like_a_cluster):
+def test_a_hot_sku_is_split_in_the_product_and_cost_joins(
+    spark, tmp_path, like_a_cluster, final_plan
+):
     source = land_skewed(
         spark,
         tmp_path,
         "transactions",
-        lambda number: sale(f"T{number}", sku=SKUS[number % 200]),
-        lambda number: sale(f"T{number}", sku=SKUS[0]),
+        lambda number: sale(f"T{number}", sku=SKUS[number % 200], quantity=number + 1),
+        lambda number: sale(f"T{number}", sku=SKUS[0], quantity=number + 1),
         products=map(product, SKUS),
         costs=(cost(sku, 1) for sku in SKUS),
         stores=[site("S1")],
@@ -71,6 +76,10 @@ def test_a_hot_sku_is_split_in_the_product_and_cost_joins(spark, tmp_path, like_
         assert len(sales) == ROWS
         assert max(Counter(task for task, _, _ in sales).values()) < ROWS / 6
 
+    joins = final_plan(category_margin_leaderboard(spark, source.folder)).splitlines()
+    (cost_join,) = (line for line in joins if "Join" in line and "effective_to" in line)
+    assert "skew=true" in cost_join
+
 
 def test_copies_of_one_id_are_reduced_or_split(spark, tmp_path, like_a_cluster, final_plan):
     source = land_skewed(
@@ -109,3 +118,14 @@ def test_a_report_reads_only_the_columns_it_needs(spark, data_dir, settings, fin
     plan = final_plan(stock_on_hand(spark, str(data_dir / "sf0.001")))
     read = " ".join(re.findall(r"ReadSchema: \S+", plan))
     assert "quantity" in read and "notes" not in read and "reference_id" not in read
+
+
+def test_checks_of_the_raw_feeds_read_each_feed_once(spark, data_dir, settings, final_plan):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    folder = str(data_dir / "sf0.001")
+
+    consistency = final_plan(source_consistency_check(spark, folder))
+    rejects = final_plan(load_reject_report(spark, folder))
+
+    assert [consistency.count(f"{feed.table}.parquet") for feed in feeds.DAILY] == [1] * 4
+    assert "FileScan" not in rejects and len(re.findall(r"\bExchange ", rejects)) <= 9

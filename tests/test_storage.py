@@ -4,9 +4,15 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse import Warehouse, runtime
-from tallyhouse.errors import ConcurrentWriteError, MissingColumnsError, TallyhouseError
+from tallyhouse import Warehouse, compact, runtime
+from tallyhouse.errors import (
+    ConcurrentWriteError,
+    ConstraintError,
+    MissingColumnsError,
+    TallyhouseError,
+)
 from tallyhouse.schema.tables import FACT_SALES, Table
+from tallyhouse.storage import Transaction
 from tests.builders import day, frame, rows
 
 COLUMNS = {"name": "string", "day": "date"}
@@ -125,7 +131,7 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(warehouse, named):
         tx.append(PLAIN, named("a"))
         tx.append(PLAIN, named("b"))
         fragments = tx.loads(PLAIN)
-        tx.compact(PLAIN, max_loads=1)
+        tx.rewrite(PLAIN, file_bytes=1 << 20)
 
     with warehouse.transaction() as still_running:
         still_running.append(PLAIN, named("c"))
@@ -135,6 +141,34 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(warehouse, named):
     assert {folder.split("load=")[1] for folder in state.unused_folders(PLAIN)} == set(fragments)
 
 
+def test_compaction_keeps_keys_and_what_a_reader_has_yet_to_see(warehouse, named):
+    with warehouse.transaction() as tx:
+        for names in ("ab", "cd"):
+            tx.append(KEYED, named(names))
+        tx.take_unseen(KEYED, "mart")
+        tx.append(KEYED, named("ef"))
+    before = rows(warehouse.read(KEYED))
+
+    (done,) = compact(warehouse, [KEYED])
+
+    assert (done.files_before, done.files_after) == (6, 2)
+    with warehouse.transaction() as tx:
+        tx.append(KEYED, named("g"))
+        assert rows(tx.take_unseen(KEYED, "mart"), "name") == list("efg")
+    assert rows(warehouse.read(KEYED))[:-1] == before
+
+
+def test_a_compaction_that_would_change_rows_publishes_nothing(warehouse, named, monkeypatch):
+    with warehouse.transaction() as tx:
+        tx.append(PLAIN, named("a"))
+    monkeypatch.setattr(Transaction, "rewrite", lambda tx, table, _: tx.replace(table, named("b")))
+
+    with pytest.raises(ConstraintError):
+        compact(warehouse, [PLAIN])
+
+    assert rows(warehouse.read(PLAIN), "name") == ["a"]
+
+
 def test_a_fact_cannot_be_replaced(warehouse):
     with pytest.raises(ValueError, match="final"), warehouse.transaction() as tx:
         tx.replace(FACT_SALES, tx.read(FACT_SALES))
@@ -150,7 +184,9 @@ def test_the_shared_folder_is_the_one_that_the_session_names(spark, tmp_path):
     assert runtime.shared_folder(session) == chosen
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize(("master", "stand_in"), [("yarn", "scratch"), ("local[2]", None)])
+def test_a_session_without_a_shared_folder_is_refused(monkeypatch, master, stand_in):
+    monkeypatch.setattr(runtime, "_local_scratch", stand_in)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(TallyhouseError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

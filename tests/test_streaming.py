@@ -3,8 +3,9 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.operators import facts, positions
+from tallyhouse.plans import inspection
 from tallyhouse.schema import feeds, tables
-from tallyhouse.sources import csv_text, uploads
+from tallyhouse.sources import csv_text
 from tallyhouse.streaming import loads, monitors
 from tests.builders import cost, day, land, movement, rows, sale, snapshot
 
@@ -29,8 +30,7 @@ def test_each_file_is_read_once_but_a_copy_is_read_too(spark, warehouse, tmp_pat
     content = f"{csv_text.header(feeds.COSTS)}\nA,V1,1,,,\nbroken"
 
     def ingest():
-        files = uploads.stream_folder(spark, str(folder), feeds.COSTS)
-        loads.ingest_uploads(warehouse, files, feeds.COSTS)
+        loads.ingest_uploads(warehouse, str(folder), feeds.COSTS)
 
     (folder / "2.csv").write_text(content)
     ingest()
@@ -125,3 +125,33 @@ def test_a_sale_stays_matched_whenever_its_movement_came(warehouse, deliver):
     ]
     lose_last_acknowledgement(warehouse)
     assert watch([sale("TXN1", 2), sale("TXN3", 9)], moved="TXN2") == [("TXN1", day(2), 2)]
+
+
+def test_files_that_start_no_batch_are_quarantined_once(warehouse, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    (folder / "2.csv").touch()
+    (folder / "_3.csv").write_text(csv_text.header(feeds.COSTS))
+
+    for _ in range(2):
+        loads.ingest_uploads(warehouse, str(folder), feeds.COSTS)
+
+    assert rows(warehouse.read(tables.QUARANTINE), "reason") == ["empty_file", "hidden_file"]
+
+
+@pytest.mark.parametrize(
+    ("spec", "drop", "column", "expected"),
+    [
+        (facts.SALES, [sale("T1"), sale("T2", sku="NOWHERE")], "unit_cost", 4),
+        (facts.SNAPSHOTS, [snapshot(7), snapshot(1, sku="NOWHERE")], "reported_qty", 7),
+    ],
+)
+def test_a_drop_twice_in_one_batch_counts_once(stocked, deliver, spec, drop, column, expected):
+    for _ in range(2):
+        source = deliver(**{spec.feed.name: drop})
+
+    loads.follow_fact(stocked, spec, source.stream(spec.feed))
+
+    assert rows(stocked.read(spec.table), column) == [expected]
+    assert rows(stocked.read(tables.QUARANTINE), "reason") == ["unknown_product"]
+    inspection.validate(stocked.snapshot(), [spec.table, tables.QUARANTINE])
