@@ -125,6 +125,8 @@ def _best_steps(pairs: list[list[dict]]) -> list[tuple[int, int, dict]]:
 
 def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
     """Give an element's first class, whether it is marked as furniture, and whether as main."""
+    if not attributes:
+        return "", False, False
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     words = (set(re.split(r"[^a-z]+", name)) for name in names)
@@ -162,7 +164,7 @@ class _Builder:
         if tag == "a":
             self._in_link = True
             return
-        first_class, marked, is_main = _read_attributes(attributes) if attributes else ("", 0, 0)
+        first_class, marked, is_main = _read_attributes(attributes)
         if tag in _BLOCKS:
             self._open_block(tag, f"{tag}.{first_class}", marked, is_main or tag == "main")
         elif (marked or tag in _FURNITURE or tag in self._muted[:1]) and attributes[-1:] != "/":

@@ -78,7 +78,7 @@ class Vocabulary:
 
         known = {at: piece.encode() for at, piece in pieces.items()}
         known |= {at: bytes([value]) for value, at in enumerate(byte_ids)}
-        known[model.unk_id()] = "�".encode()
+        known[model.unk_id()] = "\ufffd".encode()
         surfaces = tuple(known.get(at, b"") for at in ids)
         return cls(pd.Index(list(nodes)), spelt, scores, surfaces, np.array(byte_ids))
 

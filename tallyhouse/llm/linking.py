@@ -8,7 +8,8 @@ done in *cells*: small sets of texts that one task compares with each other.
 2. Buckets whose members now lie in several components are cut into blocks, and two blocks make a
    cell. Blocks of a bucket's largest component need not meet each other.
 
-A cell returns a spanning forest, so never more links than it has members.
+A cell returns a spanning forest, so never more links than it has members. Only texts that share
+buckets without being linked cost comparisons that grow with the square of their number.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -5,8 +5,8 @@ a bin, and the 10 bits that follow them. Documents that agree in one of 36 bands
 candidates. Their similarity is estimated from the sketches, corrected for registers that agree by
 chance, and only those that may reach the threshold have their texts fetched and compared.
 
-Banding misses a pair at a similarity of 0.85 about once in a million times, and one at 0.9 less
-than once in ten billion. Shingles are compared by their 64-bit hashes.
+Banding misses a pair at a similarity of 0.8 about once in 5,000 times, at 0.85 once in a million,
+and at 0.9 once in ten billion. Shingles are compared by their 64-bit hashes.
 """
 
 from collections.abc import Iterator

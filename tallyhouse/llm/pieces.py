@@ -9,8 +9,10 @@ Paths are ranked by the sum of their pieces' log-probabilities. With a BPE model
 therefore a valid encoding, but not always the one that replaying the model's merges gives.
 """
 
+from bisect import bisect
 from collections.abc import Iterator
-from itertools import accumulate, islice
+from itertools import accumulate, islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -100,32 +102,33 @@ def _spell(lists: pa.Array, lengths: np.ndarray, surfaces: pa.Array) -> pa.Array
     return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in texts])
 
 
+class _Word(NamedTuple):
+    """A word on a text's best path: its ids, where they ``start`` on that path, and their score."""
+
+    text: str
+    ids: list[int]
+    start: int
+    score: int
+
+
 def _encode(slab: pa.RecordBatch, vocabulary: Vocabulary, others: int) -> pa.RecordBatch:
     words, bounds = _words(slab["text"])
     best_ids, scores, losses = _best_of_words(words, vocabulary)
     ids = Ragged(best_ids.values.to_numpy(), best_ids.offsets.to_numpy())
     totals = np.diff(offsets_of(scores)[bounds])
 
-    cheapest = (np.argsort(loss, kind="stable")[:others] for loss in Ragged(losses, bounds).each())
-    doubtful = [sorted((first + places).tolist()) for first, places in zip(bounds, cheapest)]
-    spellings = [[words[at].as_py() for at in places] for places in doubtful]
-    lattices = Lattices(vocabulary, pa.array(map("".join, spellings), pa.string()))
-
-    def alternatives(text: int) -> Iterator[tuple]:
-        usual = [ids.one(at).tolist() for at in doubtful[text]]
-        starts = (ids.offsets[doubtful[text]] - ids.offsets[bounds[text]]).tolist()
-        elsewhere = int(totals[text] - scores[doubtful[text]].sum())
-        ends = list(accumulate(map(len, spellings[text])))
-        for score, path in lattices.paths(text):
-            taken, word = [[] for _ in usual], 0
-            for position, piece in path:
-                word += position == ends[word]
-                taken[word].append(piece)
-            changes = zip(starts, usual, taken)
-            if edits := [(start, len(old), new) for start, old, new in changes if old != new]:
-                yield (elsewhere + score) / SCORE_UNIT, edits
-
-    next_best = [list(islice(alternatives(text), others)) for text in range(len(slab))]
+    def cheapest_to_change(first: int, end: int) -> Iterator[_Word]:
+        for at in sorted(first + np.argsort(losses[first:end], kind="stable")[:others]):
+            start = int(ids.offsets[at] - ids.offsets[first])
+            yield _Word(words[at].as_py(), ids.one(at).tolist(), start, int(scores[at]))
+
+    doubtful = [list(cheapest_to_change(*span)) for span in pairwise(bounds)]
+    joined = ("".join(word.text for word in chosen) for chosen in doubtful)
+    lattices = Lattices(vocabulary, pa.array(joined, pa.string()))
+    next_best = [
+        list(islice(_alternatives(lattices.paths(text), chosen, int(totals[text])), others))
+        for text, chosen in enumerate(doubtful)
+    ]
     return pa.record_batch(
         {
             **{name: slab[name] for name in slab.column_names if name != "text"},
@@ -136,6 +139,19 @@ def _encode(slab: pa.RecordBatch, vocabulary: Vocabulary, others: int) -> pa.Rec
     )
 
 
+def _alternatives(paths: Iterator[tuple], words: list[_Word], total: int) -> Iterator[tuple]:
+    """Turn paths through some ``words`` of a text into its scores, and edits of its best path."""
+    elsewhere = total - sum(word.score for word in words)
+    ends = list(accumulate(len(word.text) for word in words))
+    for score, path in paths:
+        taken = [[] for _ in words]
+        for position, piece in path:
+            taken[bisect(ends, position)].append(piece)
+        changed = ((word, ids) for word, ids in zip(words, taken) if ids != word.ids)
+        if edits := [(word.start, len(word.ids), ids) for word, ids in changed]:
+            yield (elsewhere + score) / SCORE_UNIT, edits
+
+
 def _best_of_words(words: pa.Array, vocabulary: Vocabulary) -> tuple:
     """Give each word's best ids, their score, and what the next best path loses against it."""
     coded = words.dictionary_encode()
