@@ -33,22 +33,21 @@ def with_cost(
         known_by: A drop date column. If given, only cost lists delivered by then are taken into
             account, which gives the cost that a load on that day would have found.
     """
-    version = F.struct(
-        "sku",
-        "cost_key",
-        "unit_cost",
-        "effective_from",
-        "effective_to",
-        "opened_by_drop",
-        "closed_by_drop",
-    )
-    versions = history.real_versions(costs, COST_HISTORY).select(version.alias("version"))
-    started, running = f"version.effective_from <= {day}", f"{day} < version.effective_to"
-    if known_by:
-        started += f" AND coalesce(version.opened_by_drop <= {known_by}, true)"
-        running += f" OR version.closed_by_drop > {known_by}"
-    joined = rows.join(versions, F.expr(f"sku = version.sku AND {started} AND ({running})"), "left")
-    return joined.select("*", "version.cost_key", "version.unit_cost").drop("version")
+    applies = F.expr(f"sku = version.sku AND {_valid_on(day, known_by)}")
+    return _with_its_cost(rows.join(_versions(costs), applies, "left"))
+
+
+def with_versions(products: DataFrame, costs: DataFrame) -> DataFrame:
+    """Add each product's ``cost_versions``, so that one join by SKU looks up product and cost."""
+    listed = F.collect_list("version").alias("cost_versions")
+    per_sku = _versions(costs).groupBy(F.col("version.sku").alias("sku")).agg(listed)
+    return splittable(products.join(per_sku, "sku", "left"))
+
+
+def choose_cost(rows: DataFrame, day: str, known_by: str | None = None) -> DataFrame:
+    """Do as :func:`with_cost` for rows that bring their ``cost_versions``, and drop those."""
+    version = F.expr(f"get(filter(cost_versions, version -> {_valid_on(day, known_by)}), 0)")
+    return _with_its_cost(rows.withColumn("version", version).drop("cost_versions"))
 
 
 def relevant_to(costs: DataFrame, calendar: Period) -> DataFrame:
@@ -176,3 +175,21 @@ def coverage_by_category(products: DataFrame, costs: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("products_missing_current_cost"), "category")
     )
+
+
+def _versions(costs: DataFrame) -> DataFrame:
+    lifetime = ("effective_from", "effective_to", "opened_by_drop", "closed_by_drop")
+    version = F.struct("sku", "cost_key", "unit_cost", *lifetime)
+    return history.real_versions(costs, COST_HISTORY).select(version.alias("version"))
+
+
+def _valid_on(day: str, known_by: str | None) -> str:
+    started, running = f"version.effective_from <= {day}", f"{day} < version.effective_to"
+    if known_by:
+        started += f" AND coalesce(version.opened_by_drop <= {known_by}, true)"
+        running += f" OR version.closed_by_drop > {known_by}"
+    return f"{started} AND ({running})"
+
+
+def _with_its_cost(rows: DataFrame) -> DataFrame:
+    return rows.select("*", "version.cost_key", "version.unit_cost").drop("version")

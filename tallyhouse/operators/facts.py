@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import date_key, date_literal, month_start, pars
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import breaks_any, dangling_values
-from tallyhouse.operators.costs import with_cost
+from tallyhouse.operators.costs import choose_cost, with_cost
 from tallyhouse.operators.history import UNKNOWN_KEY
 from tallyhouse.operators.rows import keep_first, splittable
 from tallyhouse.policy import Period
@@ -139,9 +139,13 @@ def first_loadable(screened: DataFrame, spec: FactSpec) -> DataFrame:
     return keep_first(loadable, spec.table.key, spec.arrival)
 
 
-def pin_costs(sales: DataFrame, costs: DataFrame, as_of_drop: bool = False) -> DataFrame:
-    """Pin each sale to the cost valid on its date. A sale without one is an orphan at cost 0."""
-    costed = with_cost(sales, costs, "transaction_date", "drop_date" if as_of_drop else None)
+def pin_costs(sales: DataFrame, costs: DataFrame | None, as_of_drop: bool = False) -> DataFrame:
+    """Pin each sale to the cost valid on its date. A sale without one is an orphan at cost 0.
+
+    Without ``costs`` to join, the sales must bring their product's ``cost_versions``.
+    """
+    dates = ("transaction_date", "drop_date" if as_of_drop else None)
+    costed = choose_cost(sales, *dates) if costs is None else with_cost(sales, costs, *dates)
     return costed.withColumns(
         {
             "is_orphan_cost": F.isnull("cost_key"),

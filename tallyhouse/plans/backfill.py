@@ -69,7 +69,8 @@ def load_facts(
 
     def screen() -> list[FactLoad]:
         _load_master_data(tx, source)
-        return in_parallel(tx.spark, *(partial(FactLoad, tx, *each) for each in raw.items()))
+        loads = (partial(FactLoad, tx, *each, costs_pending=True) for each in raw.items())
+        return in_parallel(tx.spark, *loads)
 
     steps = [screen]
     if any(spec.costed for spec in raw):

@@ -75,7 +75,8 @@ def load_fact(
 class FactLoad:
     """The two halves of :func:`load_fact`: screening on construction, then :meth:`store`.
 
-    Only the second half needs the cost dimension, so the first may run while that is merged.
+    Sales look up their product and cost in one join. If ``costs_pending``, the cost is left to the
+    second half instead, so that the first may run while the cost dimension is merged.
     """
 
     def __init__(
@@ -85,14 +86,18 @@ class FactLoad:
         raw: DataFrame,
         as_of_drop: bool = False,
         known: Snapshot | None = None,
+        costs_pending: bool = False,
     ) -> None:
         self._tx, self._spec, self._as_of_drop, self._known = tx, spec, as_of_drop, known
         self._calendar = stored_calendar(tx)
         products, stores = self._members(tables.DIM_PRODUCT), self._members(tables.DIM_STORE)
-        clean = spec.clean(raw, spec.place)
-        self._screened = materialise(
-            facts.resolve(clean, spec, products, stores, self._calendar, as_of_drop)
+        clean, costed = spec.clean(raw, spec.place), spec.costed and not costs_pending
+        if costed:
+            products = costs.with_versions(products, self._cost_versions())
+        rows = facts.resolve(
+            clean, spec, products, stores, self._calendar, as_of_drop, ["cost_versions"]
         )
+        self._screened = materialise(facts.pin_costs(rows, None, as_of_drop) if costed else rows)
         self._drops = sorted(facts.summarise_drops(self._screened).collect())
 
     def store(self, all_or_nothing: bool = False) -> list[DropLoad]:
@@ -123,7 +128,7 @@ class FactLoad:
         if tx.loads(table):
             stored = in_range_of(tx.read(table), accepted.where("reason IS NULL"), table.key[0])
             rows = absent_from(rows, never_broadcast(stored), table.key)
-        if spec.costed:
+        if spec.costed and "cost_key" not in rows.columns:
             rows = facts.pin_costs(rows, self._cost_versions(), self._as_of_drop)
         orphans = F.count_if("is_orphan_cost") if spec.costed else F.lit(0)
         counts = tx.append(table, rows).groupBy("drop_date").agg(F.count("*"), orphans)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import Star
-from tallyhouse.operators import cleaning, constraints, facts, feed_checks
+from tallyhouse.operators import cleaning, constraints, costs, facts, feed_checks
+from tallyhouse.policy import DEFAULT_CALENDAR
 from tallyhouse.queries.cleaning import load_reject_report
 from tallyhouse.queries.margin import category_margin_leaderboard
 from tallyhouse.queries.quality import source_consistency_check
@@ -80,6 +81,13 @@ def test_a_hot_sku_is_split_in_the_product_and_cost_joins(
     (cost_join,) = (line for line in joins if "Join" in line and "effective_to" in line)
     assert "skew=true" in cost_join
 
+    clean = cleaning.clean_transactions(source.read(feeds.TRANSACTIONS))
+    members = costs.with_versions(star.products, star.costs), star.stores, [DEFAULT_CALENDAR]
+    resolved = facts.resolve(clean, facts.SALES, *members, labels=["cost_versions"])
+    joins = final_plan(facts.pin_costs(resolved, None)).splitlines()
+    assert not any("Join" in line and "effective_to" in line for line in joins)
+    assert any(re.search(r"Join\(skew=true\) \[sku#\d+\], \[_member", line) for line in joins)
+
 
 def test_copies_of_one_id_are_reduced_or_split(spark, tmp_path, like_a_cluster, final_plan):
     source = land_skewed(
