@@ -21,7 +21,7 @@ BandKeys = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 def bin_minima(hashes: Ragged, bins: int) -> np.ndarray:
     """Deal each set's hashes into bins by their low 16 bits, and keep the least of each bin."""
-    minima = np.full((len(hashes.lengths), bins), NO_HASH)
+    minima = np.full((len(hashes.lengths), bins), NO_HASH, np.uint64)
     places = hashes.values.view(np.int64) & 0xFFFF
     places *= bins
     places >>= 16
