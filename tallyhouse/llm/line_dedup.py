@@ -17,7 +17,7 @@ from tallyhouse.llm.arrays import Ragged, code_points, shingles, slabs
 from tallyhouse.llm.banding import NO_HASH, Bands, bin_minima, shared_buckets
 from tallyhouse.llm.frames import stored, text_of
 from tallyhouse.llm.linking import Linker
-from tallyhouse.operators.rows import splittable
+from tallyhouse.operators.rows import never_broadcast, splittable
 
 # The two halves of the 128-bit hash by which equal lines are recognised.
 _CONTENT = ["handle", "check"]
@@ -31,7 +31,8 @@ def remove_duplicate_lines(documents: DataFrame, **options) -> DataFrame:
     """
     duplicates = find_duplicate_lines(documents, **options)
     cuts = stored(duplicates.groupBy("doc_id").agg(F.collect_set("line_no").alias("cuts")))
-    packed = documents.select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
+    whole = documents.select("doc_id", F.struct("*").alias("row"))
+    packed = whole.join(never_broadcast(cuts), "doc_id", "left")
     split = packed.withColumn("lines", F.when(F.col("cuts").isNotNull(), F.split("row.text", "\n")))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cuts")
     shortened = F.array_join(F.transform(remaining, lambda at: F.col("lines")[at]), "\n")
