@@ -70,16 +70,11 @@ def find_duplicate_lines(
     handled = lines.select("handle", "text")
     shared = stored(shared_buckets(handled, band_keys, places.count() * bands))
 
-    texts = handled.join(shared, "handle", "left_semi").distinct()
-    candidates = stored(
-        texts.join(shared, "handle").select(
-            F.monotonically_increasing_id().alias("node"),
-            *_content(),
-            "text",
-            F.octet_length("text").alias("bytes"),
-            "buckets",
-        )
-    )
+    # Copies are merged by text, not by the join's key, so that Spark may split a common line.
+    texts = handled.join(shared, "handle", "left_semi").select("text").distinct()
+    sized = texts.select("text", F.octet_length("text").alias("bytes"), *_content())
+    numbered = sized.join(shared, "handle").withColumn("node", F.monotonically_increasing_id())
+    candidates = stored(numbered)
     roots = Linker(shingler, percent, block_rows).roots(candidates)
     return _all_but_first(places, candidates.select("node", *_CONTENT), roots)
 
