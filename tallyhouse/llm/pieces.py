@@ -31,19 +31,23 @@ _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_ED
 _ENCODED = pa.schema(
     {"ids": pa.list_(pa.int32()), "score": pa.float64(), "alternatives": _ALTERNATIVES}
 )
+_ROUND_TRIP = pa.field("round_trip", pa.bool_())
 
 # What a task works on at once: text to encode, distinct words to run Viterbi on, ids to decode.
-_SLAB_BYTES = 6 << 20
+_SLAB_BYTES = 2 << 20
 _LATTICE_BYTES = 512 << 10
 _SLAB_IDS = 1 << 20
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, *, n_best: int = 4) -> DataFrame:
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, *, n_best: int = 4, verify: bool = False
+) -> DataFrame:
     """Encode the whole ``text`` of each row.
 
     It gives way to the ``ids`` and ``score`` of the best segmentation, and up to ``n_best`` - 1
     ``alternatives``, best first. Each has a ``score`` and the ``edits`` that make it from ``ids``;
-    ``segmentation`` applies them. Segmentations with equal scores come in a fixed order.
+    ``segmentation`` applies them. Segmentations with equal scores come in a fixed order. With
+    ``verify``, the same task decodes the ids, and ``round_trip`` tells whether they give the text.
 
     Texts get the usual leading space and are not normalised otherwise. Characters without a piece
     are spelt in bytes, so decoding gives every text back exactly. Null and empty texts have no ids
@@ -53,11 +57,19 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, n_best: int = 4) ->
         raise ValueError("n_best must be at least 1")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        surfaces = _surfaces(vocabulary)
         for slab in (slab for batch in batches for slab in slabs(batch, _SLAB_BYTES)):
-            yield _encode(slab, vocabulary, n_best - 1)
-
-    texts = documents.drop(*_ENCODED.names).withColumn("text", text_of("text"))
-    schema = StructType([*texts.drop("text").schema, *from_arrow_schema(_ENCODED)])
+            result = _encode(slab, vocabulary, n_best - 1)
+            if verify:
+                restored = pc.equal(_spell(result["ids"], surfaces), slab["text"])
+                result = result.append_column(_ROUND_TRIP, restored)
+            yield result
+        # The worker outlives the task, and Arrow would keep its buffers for good.
+        pa.default_memory_pool().release_unused()
+
+    added = _ENCODED.append(_ROUND_TRIP) if verify else _ENCODED
+    texts = documents.drop(*added.names).withColumn("text", text_of("text"))
+    schema = StructType([*texts.drop("text").schema, *from_arrow_schema(added)])
     return texts.mapInArrow(encoded, schema)
 
 
@@ -80,22 +92,26 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Control ids spell nothing, and neither does a null list. Null ids, ids that the model lacks and
     bytes that are not UTF-8 become U+FFFD.
     """
-    spellings = [*vocabulary.surfaces, "\ufffd".encode()]
     rows = rows.drop("text")
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surfaces = pa.array(spellings, pa.large_binary())
+        surfaces = _surfaces(vocabulary)
         for batch in batches:
             lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
             for start, end in runs(offsets_of(lengths)[:-1] // _SLAB_IDS):
                 slab = batch.slice(start, end - start)
-                yield slab.append_column("text", _spell(slab["ids"], lengths[start:end], surfaces))
+                yield slab.append_column("text", _spell(slab["ids"], surfaces))
 
     return rows.mapInArrow(decoded, StructType([*rows.schema, StructField("text", StringType())]))
 
 
-def _spell(lists: pa.Array, lengths: np.ndarray, surfaces: pa.Array) -> pa.Array:
-    unknown = len(surfaces) - 1
+def _surfaces(vocabulary: Vocabulary) -> pa.Array:
+    """Give the bytes of each id, and after them those that stand for any other."""
+    return pa.array([*vocabulary.surfaces, "\ufffd".encode()], pa.large_binary())
+
+
+def _spell(lists: pa.Array, surfaces: pa.Array) -> pa.Array:
+    unknown, lengths = len(surfaces) - 1, pc.list_value_length(lists).fill_null(0).to_numpy()
     ids = lists.flatten().fill_null(unknown).to_numpy()
     spelt = raw_bytes(surfaces.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
     texts = binary_array(Ragged(spelt.values, spelt.offsets[offsets_of(lengths)])).to_pylist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import pieces, warc
 from tallyhouse.llm.decontamination import flag_contaminated
-from tallyhouse.llm.frames import read_table, stored, text_of
+from tallyhouse.llm.frames import read_table, stored
 from tallyhouse.llm.html_extraction import extract_main_text
 from tallyhouse.llm.language import fit_language_model
 from tallyhouse.llm.lattice import Vocabulary
@@ -87,17 +87,8 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_verify(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode documents, adding ``n_tokens`` and ``round_trip``: whether decoding restores them."""
-    texts = documents.select("doc_id", text_of("text"))
-    # The text's digest rides along, so that no join is needed to compare it.
-    encoded = pieces.encode(texts.withColumn("sha256", F.sha2("text", 256)), vocabulary)
-    return pieces.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        "score",
-        "alternatives",
-        (F.sha2("text", 256) == F.col("sha256")).alias("round_trip"),
-    )
+    encoded = pieces.encode(documents.select("doc_id", "text"), vocabulary, verify=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

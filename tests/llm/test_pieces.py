@@ -62,8 +62,9 @@ def test_decoding_restores_every_text(spark, vocabulary):
     texts = [*SHORT, "", " ", "\0\r\n\t", prose(1, 60_000, "de"), "ab" * 4000, None, "same"]
     records = [(None, "same"), *enumerate(texts), (99, "same"), (99, "same")]
 
-    encoded = pieces.encode(table(spark, DOCUMENTS, records), vocabulary)
+    encoded = pieces.encode(table(spark, DOCUMENTS, records), vocabulary, verify=True)
 
+    assert all(rows(encoded, "round_trip"))
     expected = [(doc_id, text or "") for doc_id, text in records]
     assert rows(pieces.decode(encoded, vocabulary), "doc_id", "text") == expected
 
