@@ -35,7 +35,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is brought up to date where a text was shortened.
     """
-    cleaned = remove_duplicate_lines(docs.select("doc_id", "text", F.struct("*").alias("before")))
+    before = F.struct("*").withField("text", F.lit("")).alias("before")
+    cleaned = remove_duplicate_lines(docs.select("doc_id", "text", before))
     untouched = F.col("lines_removed") == 0
     after = F.col("before").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
