@@ -5,11 +5,13 @@ done in *cells*: small sets of texts that one task compares with each other.
 
 1. Each bucket has a pivot, and each other member shares a cell with it. A group of near copies of
    any size is joined up in this step, at one comparison per copy.
-2. Buckets whose members now lie in several components are cut into blocks, and two blocks make a
-   cell. Blocks of a bucket's largest component need not meet each other.
+2. A bucket that is still crowded with unlinked texts is split by their rare shingles. Texts that
+   only have a template or a passage in common drop out here, at a cost in line with their number.
+3. Buckets whose members lie in several components are cut into blocks, and two blocks make a cell.
+   Blocks of a bucket's largest component need not meet each other.
 
-A cell returns a spanning forest, so never more links than it has members. Only texts that share
-buckets without being linked cost comparisons that grow with the square of their number.
+A cell returns a spanning forest, so never more links than it has members. Only unlinked texts that
+share even their rarest shingles cost comparisons that grow with the square of their number.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -23,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Ragged, distinct, run_starts, slabs, to_batches
+from tallyhouse.llm.arrays import distinct, run_starts, slabs, to_batches
+from tallyhouse.llm.crowds import Shingler, split_crowds
 from tallyhouse.llm.frames import stored
 from tallyhouse.llm.union_find import components, forest
 from tallyhouse.operators.rows import splittable
@@ -39,13 +42,15 @@ class Linker:
     """Links texts whose sets of ``shingles`` have a Jaccard similarity of ``percent`` or more.
 
     A block holds about ``block_rows`` texts, or fewer if they exceed ``block_bytes``. The two
-    bound the memory of a task and have no effect on the result.
+    bound the memory of a task. A bucket is crowded if more than ``crowd_blocks`` blocks lie outside
+    its largest component. None of the three has an effect on the result.
     """
 
-    shingles: Callable[[pa.Array], Ragged]
+    shingles: Shingler
     percent: int
     block_rows: int = 256
     block_bytes: int = 1 << 20
+    crowd_blocks: int = 32
 
     def roots(
         self, candidates: DataFrame, screen: Callable[[DataFrame], DataFrame] | None = None
@@ -56,17 +61,19 @@ class Linker:
         ``screen`` may take members out of cells (``cell``, ``node``, ``root``) before texts are
         fetched for them.
         """
+        texts = candidates.select("node", "text")
 
         def links(cells: DataFrame) -> DataFrame:
-            cells = screen(cells) if screen else cells
-            filled = by_cell(cells, candidates.select("node", "text"))
+            filled = by_cell(screen(cells) if screen else cells, texts)
             verify = partial(_verify, shingles=self.shingles, percent=self.percent)
             return filled.mapInArrow(verify, "node long, root long")
 
         followers = stored(self._followers(candidates))
         near_pivots = components(links(_pivot_cells(followers)))
-        placed = followers.join(near_pivots, "node", "left")
-        others = links(self._block_cells(placed.withColumn("root", F.coalesce("root", "node"))))
+        placed = followers.join(near_pivots, "node", "left").select(
+            "bucket", "node", F.coalesce("root", "node").alias("root"), "weight"
+        )
+        others = links(self._block_cells(self._uncrowded(placed, texts)))
         return components(near_pivots.union(others))
 
     def _followers(self, candidates: DataFrame) -> DataFrame:
@@ -82,25 +89,44 @@ class Linker:
         pivots = splittable(members.groupBy("bucket").agg(pivot))
         return members.drop("degree").join(pivots, "bucket").where("node != pivot")
 
-    def _block_cells(self, members: DataFrame) -> DataFrame:
-        """Make cells in which any two members of a bucket with different roots meet."""
-        parts = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
-        buckets = parts.groupBy("bucket").agg(
-            F.sum("weight").alias("total"), F.max(F.struct("weight", "root")).alias("main")
+    def _uncrowded(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Put the parts of each crowded bucket in its place, unless they cost more than it does."""
+        crowded = stored(self._layouts(members).where(F.col("side_blocks") > self.crowd_blocks))
+        if crowded.isEmpty():
+            return members
+        crowds = members.join(crowded, "bucket", "left_semi")
+        parts = stored(split_crowds(crowds, texts, self.shingles, self.percent))
+        costs = self._layouts(parts, "part").groupBy("bucket").agg(F.sum("cost").alias("in_parts"))
+        split = stored(crowded.join(costs, "bucket", "left").where("coalesce(in_parts, 0) < cost"))
+        smaller = parts.join(split, "bucket", "left_semi").withColumn("bucket", F.col("part"))
+        return members.join(split, "bucket", "left_anti").unionByName(smaller.drop("part"))
+
+    def _layouts(self, members: DataFrame, *within: str) -> DataFrame:
+        """Count the blocks of each bucket with several roots, and the weight in all its cells."""
+        trees = members.groupBy("bucket", *within, "root").agg(F.sum("weight").alias("weight"))
+        buckets = trees.groupBy("bucket", *within).agg(
+            F.sum("weight").alias("total"), F.max(F.struct("weight", "root")).alias("largest")
         )
-        mixed = buckets.where("total > main.weight").select(
+        main, side = F.col("largest.weight"), F.col("total") - F.col("largest.weight")
+        main_blocks, side_blocks = F.ceil(main / self.block_bytes), F.ceil(side / self.block_bytes)
+        partners = main_blocks + side_blocks - 1
+        return buckets.where(side > 0).select(
             "bucket",
-            F.col("main.root").alias("main"),
-            F.ceil(F.col("main.weight") / self.block_bytes).alias("main_blocks"),
-            F.ceil((F.col("total") - F.col("main.weight")) / self.block_bytes).alias("side_blocks"),
+            F.col("largest.root").alias("main"),
+            main_blocks.alias("main_blocks"),
+            side_blocks.alias("side_blocks"),
+            (main.cast("double") * side_blocks + side.cast("double") * partners).alias("cost"),
         )
+
+    def _block_cells(self, members: DataFrame) -> DataFrame:
+        """Make cells in which any two members of a bucket with different roots meet."""
         # Blocks of the main component count down from -1, the others up from 0.
         in_main, lot = F.col("root") == F.col("main"), F.xxhash64("node")
         block = F.when(in_main, -1 - F.pmod(lot, "main_blocks")).otherwise(
             F.pmod(lot, "side_blocks")
         )
         lowest = F.when(in_main, 0).otherwise(-F.col("main_blocks"))
-        meetings = members.join(splittable(mixed), "bucket").select(
+        meetings = members.join(splittable(self._layouts(members)), "bucket").select(
             "bucket",
             "node",
             "root",
