@@ -17,6 +17,10 @@ from tallyhouse.operators.rows import computed_once, never_broadcast
 # Benchmark seeds that are broadcast at most, about 200 MB in memory. More are joined by a shuffle.
 BROADCAST_SEEDS = 4_000_000
 
+# The Bloom filter before that shuffle has 2^22 words of 64 bits, whatever the benchmark's size.
+_SIEVE_WORD_BITS = 22
+_SIEVE_PROBES = 4
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -92,10 +96,13 @@ def find_overlaps(
     items = stored(tokenised.withColumn("item", F.monotonically_increasing_id()))
     wanted = _seeds(items, "item", seeds).withColumnRenamed("at", "item_at")
     count = items.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()[0] * len(seeds.masks)
-    wanted = F.broadcast(wanted) if count <= broadcast_seeds else never_broadcast(wanted)
 
     texts = documents.select("doc_id", "text")
-    hits = _seeds(texts.withColumn("tokens", _tokens()), "doc_id", seeds).join(wanted, "seed")
+    offered = _seeds(texts.withColumn("tokens", _tokens()), "doc_id", seeds)
+    if count <= broadcast_seeds:
+        hits = offered.join(F.broadcast(wanted), "seed")
+    else:
+        hits = sieved(offered, wanted).join(never_broadcast(wanted), "seed")
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     alignments = stored(hits.select("doc_id", "item", shift).distinct())
 
@@ -112,6 +119,21 @@ def find_overlaps(
     return _verified(stretches.join(items, "item"), seeds).distinct()
 
 
+def sieved(offered: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep all ``offered`` rows whose ``seed`` is ``wanted``, and few others, without a shuffle.
+
+    A corpus's seeds are many times the size of its text, and nearly all match nothing. They are
+    tested against a Bloom filter, held as a table of at most 2^22 words that can always be
+    broadcast. A seed's high bits choose its word, and its low bits the places within that word.
+    """
+    word = F.shiftrightunsigned("seed", 64 - _SIEVE_WORD_BITS)
+    places = (f"int(shiftright(seed, {6 * probe}) & 63)" for probe in range(_SIEVE_PROBES))
+    pattern = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(pattern).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(pattern) == pattern)
+    return offered.join(F.broadcast(sieve), passes).drop("word", "bits")
+
+
 def _tokens() -> Column:
     words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
     return F.array_remove(words, "")

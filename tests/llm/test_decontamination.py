@@ -2,8 +2,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.decontamination import SpacedSeeds, find_overlaps, flag_contaminated
+from tallyhouse.llm.decontamination import SpacedSeeds, find_overlaps, flag_contaminated, sieved
 from tests.builders import rows
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, documents, prose, substituted, table
 
@@ -72,6 +73,15 @@ def test_an_empty_table_overlaps_nothing(spark, texts, items):
     assert find_overlaps(documents(spark, texts), benchmark).isEmpty()
 
 
+def test_the_sieve_passes_every_wanted_seed_and_hardly_any_other(spark):
+    offered = spark.range(1_000_000).withColumn("seed", F.xxhash64("id"))
+    wanted = spark.range(200_000).select(F.xxhash64("id").alias("seed"))
+
+    passed = sieved(offered, wanted).agg(F.count_if(F.col("id") < 200_000), F.count("*")).first()
+
+    assert passed[0] == 200_000 and passed[1] < 200_050
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask"):
         SpacedSeeds(masks=("#######",))
