@@ -58,6 +58,10 @@ class Location:
             elif wanted(path, size := entry.getLen()):
                 yield FileInfo(path, size, entry.getModificationTime())
 
+    def absolute_uri(self) -> str:
+        """Spell out the place that Spark takes this for, with its file system and with escapes."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def depth(self) -> int:
         """Count the names in the absolute path."""
         return self._system.makeQualified(self._path).depth()
