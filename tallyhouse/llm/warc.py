@@ -10,6 +10,7 @@ Executors open the folder with ``pyarrow.fs``: it may be on a shared mount, HDFS
 
 import hashlib
 import io
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, count, groupby
@@ -106,7 +107,7 @@ def write_archive(
         .repartitionById(len(ranges), "shard")
         .sortWithinPartitions("page_id", F.desc_nulls_last("original"), "url", "payload")
     )
-    write = partial(_write_shards, folder=folder, date=date, file_bytes=file_bytes)
+    write = partial(_write_shards, uri=_arrow_uri(spark, folder), date=date, file_bytes=file_bytes)
     files = stored(ordered.mapInArrow(write, from_arrow_schema(_MANIFEST)))
     files.write.mode("append").json(manifest.uri)
     return read_manifest(spark, folder)
@@ -129,9 +130,10 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     match its digests, or a file with more or fewer records than the manifest says, fails the job.
     """
     files = stored(read_manifest(spark, folder).select("file", "records"))
+    uri = _arrow_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (_read_file(folder, name, expected) for name, expected in from_batches(batches))
+        rows = (_read_file(uri, name, expected) for name, expected in from_batches(batches))
         return to_batches(chain.from_iterable(rows), _RECORDS, 128)
 
     return files.repartition(max(files.count(), 1)).mapInArrow(read, from_arrow_schema(_RECORDS))
@@ -158,6 +160,14 @@ def resolve_revisits(archived: DataFrame) -> DataFrame:
     )
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    """Name a folder so that Arrow opens the one that Spark means.
+
+    To Arrow a bare path is on the executor's own disk, whatever the cluster's file system is.
+    """
+    return re.sub(r"\As3[an]:", "s3:", Location(spark, folder).absolute_uri())
+
+
 def _revisit_notes(index: DataFrame) -> DataFrame:
     """Give each page that revisits another the id (``original``) and ``url`` of that other."""
     groups = index.groupBy("content").agg(
@@ -196,9 +206,9 @@ def _members(rows: Iterable[tuple], date: str) -> Iterator[tuple[int | None, byt
 
 
 def _write_shards(
-    batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int
+    batches: Iterator[pa.RecordBatch], uri: str, date: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(folder)
+    system, root = FileSystem.from_uri(uri)
 
     def write_files(shard: int, members: Iterator[tuple]) -> Iterator[tuple]:
         system.create_dir(root)
@@ -235,8 +245,8 @@ def _warcinfo(stem: str, date: str) -> bytes:
     return member(headers, b"software: tallyhouse\r\nformat: WARC File Format 1.1\r\n")
 
 
-def _read_file(folder: str, name: str, expected: int) -> Iterator[tuple]:
-    system, root = FileSystem.from_uri(folder)
+def _read_file(uri: str, name: str, expected: int) -> Iterator[tuple]:
+    system, root = FileSystem.from_uri(uri)
     found = 0
     with system.open_input_stream(f"{root}/{name}", compression="gzip") as stream:
         for headers, block in records(io.BufferedReader(stream, 1 << 20)):

@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import os
 import zlib
 
 import pytest
@@ -95,6 +96,17 @@ def test_a_damaged_record_fails_the_read(spark, tmp_path):
         read_archive(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("spelt", [os.path.relpath, "file:{}".format], ids=["relative", "scheme"])
+def test_tasks_write_to_the_folder_that_spark_means(spark, tmp_path, spelt):
+    folder = tmp_path / "crawl #1 é"
+    pages = table(spark, PAGES, [(1, "https://example.com/", "page")])
+
+    write_archive(pages, spelt(folder))
+
+    assert len(files(folder)) == 1
+    assert rows(read_archive(spark, spelt(folder)), "payload") == [b"page"]
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert write_archive(table(spark, PAGES, []), str(tmp_path)).isEmpty()
     assert resolve_revisits(read_archive(spark, str(tmp_path))).isEmpty()
