@@ -48,6 +48,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read a number with thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # An element's label and the distinct shapes of its children. Repeated siblings are one.
 Shape = tuple[str, tuple]
@@ -70,6 +72,8 @@ class _Element:
     label: str = ""
     furniture: bool = False
     in_article: bool = False
+    # Furniture for another reason than lying in a form.
+    aside: bool = False
     children: list = field(default_factory=list)
     position: int = 0
     place: Place = ()
@@ -150,6 +154,8 @@ class _Builder:
 
     def add_text(self, text: str) -> None:
         if not self._muted:
+            if "&#" in text:
+                text = _LONG_REFERENCE.sub(r"&#\1", text)
             self._texts.append(text := unescape(text))
             if not self._in_link and not self._has_plain_text:
                 self._has_plain_text = any(map(str.isalnum, text))
@@ -204,8 +210,11 @@ class _Builder:
         # An article's own header holds its headline.
         is_headline = tag == "header" and parent.in_article
         own = (marked or tag in _FURNITURE) and tag not in _CONTAINERS and not is_headline
-        furniture = bool(own or parent.furniture) and not is_main
-        element = _Element(tag, label, furniture, parent.in_article or is_main or tag == "article")
+        aside = (parent.aside or (own and (marked or tag != "form"))) and not is_main
+        # Some sites wrap each whole page in a form, which does not make its article part of one.
+        begins_article = is_main or (tag == "article" and not parent.in_article)
+        furniture = aside if begins_article else own or parent.furniture
+        element = _Element(tag, label, furniture, parent.in_article or begins_article, aside)
         self._open[min(len(self._open), _DEEPEST) - 1].children.append(element)
         self._open.append(element)
         self._counts[tag] += 1

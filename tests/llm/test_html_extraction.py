@@ -73,6 +73,19 @@ def test_markup_rules_out_what_varies_but_is_no_article(spark):
     assert extracted(spark, pages) == list(expected.values())
 
 
+def test_a_form_around_the_whole_page_does_not_hide_its_article(spark):
+    page = (
+        "<form id=page><nav>menu</nav><p>Search<aside><article>teaser</article></aside>"
+        "<div><article><p>story<form><p>Reply<article>preview</article></form></article></div>"
+    )
+    assert extracted(spark, [("http://a.test/", page)]) == ["story"]
+
+
+def test_character_references_of_any_length_are_decoded():
+    _, blocks = parse(f"<p>&#{'0' * 5000}65;&#{'9' * 5000};&#{'0' * 5000};&#0001114109;&#66")
+    assert [block.text for block in blocks] == ["A\ufffd\ufffd\U0010fffdB"]
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extracted(spark, []) == []
 
