@@ -3,6 +3,7 @@
 Each paragraph (non-empty line) is hashed to 256 lanes of 32 bits, and a text's fingerprint is the
 sum of its paragraphs' vectors modulo 2^32. So the order of paragraphs does not matter, and a
 paragraph is inserted or deleted by one addition or subtraction, without the rest of the text.
+Lines end at LF or CRLF, which are no part of them.
 
 The upper half of a lane is uniformly random, which gives 4,096 bits for telling multisets apart.
 The lower half is +1 or -1. Those halves add up to a random projection of the multiset, from which
@@ -103,7 +104,7 @@ def _applied(function: Callable, kind: pa.DataType, *columns: Column | str) -> C
 
 
 def _paragraphs(text: str) -> Counter:
-    return Counter(filter(None, text.split("\n")))
+    return Counter(filter(None, text.replace("\r\n", "\n").split("\n")))
 
 
 def _sum(counts: Mapping[str, int]) -> np.ndarray:

@@ -16,6 +16,7 @@ def paragraphs(first, end):
 
 def test_fingerprints_are_equal_exactly_for_equal_multisets_of_paragraphs(spark):
     groups = [["a\nb", "b\n\na\n"], ["a\na\nb", "a\nb\na"], ["ab"], ["a\nB"], [None, "", "\n"]]
+    groups += [["c\r\nd", "d\r\n\r\nc", "c\nd"]]
     texts = [text for group in groups for text in group]
 
     found = dict(rows(documents(spark, texts), "text", fingerprint("text")))
