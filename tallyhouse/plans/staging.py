@@ -75,7 +75,9 @@ def stage_uploads(tx: Transaction, files: DataFrame, feed: Feed, append: bool =
     Returns:
         The staged rows of these files.
     """
-    parsed = uploads.parse(files, feed)
+    # One parse serves both tables, and only the quarantine needs a line's text.
+    faulty_text = F.when(F.isnotnull("problem"), F.col("text"))
+    parsed = materialise(uploads.parse(files, feed).withColumn("text", faulty_text))
     store = tx.append if append else tx.replace
     staged, _ = in_parallel(
         tx.spark,

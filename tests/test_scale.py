@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse import Star
 from tallyhouse.operators import cleaning, constraints, costs, facts, feed_checks
+from tallyhouse.plans.staging import stage_uploads
 from tallyhouse.policy import DEFAULT_CALENDAR
 from tallyhouse.queries.cleaning import load_reject_report
 from tallyhouse.queries.margin import category_margin_leaderboard
 from tallyhouse.queries.quality import source_consistency_check
 from tallyhouse.queries.reconciliation import reconciliation_daily_summary
 from tallyhouse.queries.stock import stock_on_hand
-from tallyhouse.schema import feeds
+from tallyhouse.schema import feeds, tables
+from tallyhouse.sources import csv_text
 from tests.builders import cost, day, land, product, sale, site
 
 ROWS = 6000
@@ -137,3 +139,25 @@ def test_checks_of_the_raw_feeds_read_each_feed_once(spark, data_dir, settings,
 
     assert [consistency.count(f"{feed.table}.parquet") for feed in feeds.DAILY] == [1] * 4
     assert "FileScan" not in rejects and len(re.findall(r"\bExchange ", rejects)) <= 9
+
+
+def test_an_upload_is_read_once_for_staging_and_quarantine(spark, warehouse):
+    reads, header = spark.sparkContext.accumulator(0), csv_text.header(feeds.COSTS)
+
+    def content(_):
+        reads.add(1)
+        return f"{header}\nA,SUP1,1.5,NZD,each,2026-01-01 00:00:00\ntoo,few"
+
+    files = spark.range(1).select(
+        F.col("id").alias("file_id"),
+        F.lit(day(1)).alias("drop_date"),
+        F.lit(feeds.COSTS.name).alias("feed"),
+        F.lit("costs.csv").alias("file_name"),
+        F.udf(content, "string").asNondeterministic()("id").alias("content"),
+    )
+    with warehouse.transaction() as tx:
+        staged = stage_uploads(tx, files, feeds.COSTS)
+
+    (refused,) = tx.read(tables.QUARANTINE).collect()
+    assert staged.count() == 1 and "too,few" in refused.record
+    assert reads.value == 1
