@@ -158,6 +158,31 @@ def test_compaction_keeps_keys_and_what_a_reader_has_yet_to_see(warehouse, named
     assert rows(warehouse.read(KEYED))[:-1] == before
 
 
+def test_compaction_gives_each_month_a_task_of_its_own(warehouse, named):
+    with warehouse.transaction() as tx:
+        for names, on in (("a", 1), ("b", 31), ("cd", 32), ("e", 60)):
+            tx.append(KEYED, named(names, on))
+    before = rows(warehouse.read(KEYED))
+
+    (done,) = compact(warehouse, [KEYED])
+
+    # The files that one task writes have the same name, in whichever month they are.
+    writers = {path.rpartition("/")[2] for path in warehouse.read(KEYED).inputFiles()}
+    assert done.files_after == len(writers) == 3
+    assert rows(warehouse.read(KEYED)) == before
+    assert rows(warehouse.snapshot().read(KEYED, [day(31), day(32)]), "name") == list("bcd")
+
+
+def test_compaction_keeps_rows_without_a_date(spark, warehouse, named):
+    with warehouse.transaction() as tx:
+        tx.append(KEYED, named("a"))
+        tx.append(KEYED, frame(spark, COLUMNS, [{"name": "b"}]))
+
+    compact(warehouse, [KEYED])
+
+    assert rows(warehouse.read(KEYED), "name", "day") == [("a", day(1)), ("b", None)]
+
+
 def test_a_compaction_that_would_change_rows_publishes_nothing(warehouse, named, monkeypatch):
     with warehouse.transaction() as tx:
         tx.append(PLAIN, named("a"))
