@@ -7,11 +7,13 @@ import pytest
 from tallyhouse import Period, Policy, Thresholds, Warehouse
 from tallyhouse.errors import MissingColumnsError
 from tallyhouse.operators import facts, reconciliation, scope, stock
+from tallyhouse.operators.variance_history import flags_by_run
 from tallyhouse.plans import dimensions, marts
 from tallyhouse.plans.loads import load_fact
 from tallyhouse.queries.margin import daily_margin_refresh
 from tallyhouse.queries.reconciliation import reconciliation_scope_refresh
 from tallyhouse.queries.stock import dense_stock_balance
+from tallyhouse.runtime import materialise
 from tallyhouse.schema import feeds, tables
 from tests.builders import day, frame, product, rows, sale
 
@@ -248,3 +250,34 @@ def test_new_thresholds_reach_old_days_and_no_facts_empty_the_mart(spark, wareho
     assert flags(strict, known, nothing) == flags(strict, known) == [True]
     assert rows(warehouse.read(tables.ALERTS), "affected_rows") == [1]
     assert flags(strict, nothing) == []
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.rows.ROWS_PER_TASK", 100, raising=False)
+
+
+@pytest.fixture
+def materialised(monkeypatch):
+    """The frames that the variance history stores, by the name of their last column."""
+    frames = {}
+
+    def record(result):
+        frames[result.columns[-1]] = result
+        return materialise(result)
+
+    monkeypatch.setattr("tallyhouse.operators.variance_history.materialise", record)
+    return frames
+
+
+def test_tasks_grow_with_the_days_that_late_movements_restate(spark, small_tasks, materialised):
+    records = [
+        record
+        for sku in map(str, range(40))
+        for record in (moved(sku, 1, 10), reported(sku, 50, 30), moved(sku, 2, 20, drop=2))
+    ]
+
+    history = flags_by_run(events(spark, records), [day(1), day(2)], Policy())
+
+    assert rows(history.drop("samples")) == [(day(1), 2000, 40, 40, 0), (day(2), 2000, 0, 0, 40)]
+    assert materialised["cleared"].rdd.getNumPartitions() == 20
