@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal, month_start
 from tallyhouse.functions.numbers import ratio, sum_where
-from tallyhouse.operators.rows import absent_from, never_broadcast, stack
+from tallyhouse.operators.rows import absent_from, never_broadcast, spread, stack
 from tallyhouse.operators.scope import warehouse_names
 from tallyhouse.operators.stock import fill_days, in_order, so_far
 from tallyhouse.policy import Period, Thresholds
@@ -107,7 +107,7 @@ def compare(positions: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 
 def reconcile(
-    activity: DataFrame, pairs: DataFrame, period: Period, thresholds: Thresholds
+    activity: DataFrame, pairs: DataFrame, period: Period, thresholds: Thresholds, size: int = 0
 ) -> DataFrame:
     """Compare derived with reported stock for each of the pairs on every day of a period.
 
@@ -116,10 +116,11 @@ def reconcile(
         pairs: The pairs to reconcile. If they have a ``first_day``, each starts there instead.
         period: The days to reconcile.
         thresholds: When a variance is an alert.
+        size: About how many positions there will be, if known. It sets the number of tasks.
     """
     if "first_day" not in pairs.columns:
         pairs = pairs.withColumn("first_day", date_literal(period.start))
-    days = fill_days(activity, pairs.select(*PAIR, "first_day"), period.end)
+    days = fill_days(activity, spread(pairs.select(*PAIR, "first_day"), PAIR, size), period.end)
     report = F.when(F.col("reconciliation_date") == F.col("day"), F.col("report"))
     positions = days.select(
         *POSITION,
@@ -137,6 +138,7 @@ def reconcile_since(
     period: Period,
     since: date,
     thresholds: Thresholds,
+    size: int = 0,
 ) -> DataFrame:
     """Give the rows that bring a mart up to date whose facts have changed from ``since`` on.
 
@@ -152,6 +154,7 @@ def reconcile_since(
         period: The days that the mart now covers. They begin before ``since``.
         since: The first day to compute again.
         thresholds: The thresholds that the stored mart was built with.
+        size: As for :func:`reconcile`.
     """
     cutoff, pair = date_literal(since), list(PAIR)
     opening = mart.where(F.col("reconciliation_date") == F.date_sub(cutoff, 1)).selectExpr(
@@ -166,7 +169,7 @@ def reconcile_since(
         last_kept = F.max("reconciliation_date")
         resumed = F.coalesce(F.date_add(last_kept, 1), date_literal(period.start))
         starts.append(stack([entering, kept]).groupBy(*PAIR).agg(resumed.alias("first_day")))
-    return reconcile(daily_activity(stack(needed)), stack(starts), period, thresholds)
+    return reconcile(daily_activity(stack(needed)), stack(starts), period, thresholds, size)
 
 
 def threshold_sweep(

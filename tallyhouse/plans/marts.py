@@ -126,7 +126,7 @@ def reconcile_events(
     mart, thresholds = tables.STOCK_RECONCILIATION, tx.policy.thresholds
     covered = None if new_events is None else _reconciled_period(tx)
     arrived, old, since = new_events if covered else events, tx.read(mart), None
-    news, _ = in_parallel(
+    news, active_pairs = in_parallel(
         tx.spark,
         lambda: reconciliation.extent(arrived),
         lambda: refresh_scope(tx, reconciliation.movements_among(arrived)),
@@ -135,14 +135,17 @@ def reconcile_events(
         period = news.period.spanning(covered or news.period)
         since = min(news.first_day, covered.end + timedelta(days=1)) if covered else period.start
         pairs = scope.active(tx.read(tables.RECONCILIATION_SCOPE))
+        size = active_pairs * ((period.end - period.start).days + 1)
         if since > period.start:
             stored = tx.read_with_hidden(mart)
-            rows = reconciliation.reconcile_since(stored, events, pairs, period, since, thresholds)
+            rows = reconciliation.reconcile_since(
+                stored, events, pairs, period, since, thresholds, size
+            )
             stale = range((covered.end - since).days + 1)
             tx.replace_dates(mart, rows, [since + timedelta(days=days) for days in stale])
         else:
             activity = reconciliation.daily_activity(events)
-            tx.replace(mart, reconciliation.reconcile(activity, pairs, period, thresholds))
+            tx.replace(mart, reconciliation.reconcile(activity, pairs, period, thresholds, size))
         tx.marks[_RECONCILIATION_BASIS] = [str(period.start), str(period.end), tx.policy.saved()]
         if alert:
             alert_of_variances(tx, tx.read(mart), news.last_drop_date)

@@ -281,3 +281,17 @@ def test_tasks_grow_with_the_days_that_late_movements_restate(spark, small_tasks
 
     assert rows(history.drop("samples")) == [(day(1), 2000, 40, 40, 0), (day(2), 2000, 0, 0, 40)]
     assert materialised["cleared"].rdd.getNumPartitions() == 20
+
+
+def test_tasks_grow_with_the_positions_of_the_mart(spark, warehouse, small_tasks):
+    mart, known = tables.STOCK_RECONCILIATION, []
+    for first, last in ((1, 10), (11, 20)):
+        new = [moved(str(sku), on) for sku in range(200) for on in (first, last)]
+        known += new
+        with warehouse.transaction() as tx:
+            marts.reconcile_events(tx, events(spark, known), events(spark, new), alert=False)
+
+    files = tx.read_with_hidden(mart).selectExpr("input_file_name() AS file")
+    assert max(rows(files.groupBy("file").count(), "count")) <= 200
+    balances = rows(tx.read(mart).groupBy("derived_qty").count())
+    assert balances == [(1, 1800), (2, 200), (3, 1800), (4, 200)]
