@@ -295,3 +295,16 @@ def test_tasks_grow_with_the_positions_of_the_mart(spark, warehouse, small_tasks
     assert max(rows(files.groupBy("file").count(), "count")) <= 200
     balances = rows(tx.read(mart).groupBy("derived_qty").count())
     assert balances == [(1, 1800), (2, 200), (3, 1800), (4, 200)]
+
+
+def test_the_variance_history_sorts_its_positions_once_for_all_windows(spark, materialised, capsys):
+    records = [moved("A", 1, 10), reported("A", 5, 30), moved("A", 2, 20, 2), moved("A", 3, 9, 3)]
+
+    history = flags_by_run(events(spark, records), [day(1), day(2), day(3)], Policy())
+
+    flagged = history.selectExpr("drop_date", "samples.derived_qty AS derived")
+    assert rows(flagged) == [(day(1), [10]), (day(2), []), (day(3), [39])]
+    materialised["cleared"].explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    windows = plan[plan.index("Window") : plan.rindex("Window")]
+    assert "Sort" not in windows
