@@ -63,12 +63,20 @@ def dangling_values(
             F.lit(link).alias("link"), F.col(column).cast("string").alias("missing_value")
         )
 
-    used = F.array(*(as_value(link, column) for link, (column, _) in links.items()))
+    # Rows are grouped by each column as it is stored. Only the distinct values become text.
+    columns = list(dict.fromkeys(column for column, _ in links.values()))
+    used = (
+        F.when(F.grouping(column) == 0, as_value(link, column))
+        for link, (column, _) in links.items()
+    )
+    grouped = rows.groupingSets([[column] for column in columns], *columns).agg(
+        F.array(*used).alias("_used"), *measures
+    )
     known = stack(
         parent.select(as_value(link, parent.columns[0]).alias("value")).select("value.*")
         for link, (_, parent) in links.items()
     )
-    wanted = rows.select("*", F.inline(used)).groupBy("link", "missing_value").agg(*measures)
+    wanted = grouped.select(F.inline(F.array_compact("_used")), "*").drop("_used", *columns)
     return wanted.join(known, ["link", "missing_value"], "left_anti")
 
 

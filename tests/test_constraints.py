@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError, EmptyFeedError
 from tallyhouse.operators import constraints
@@ -53,6 +54,18 @@ def test_a_fact_is_checked_for_rules_keys_and_parents(spark):
     ]
 
 
+def test_foreign_keys_become_text_only_after_repeats_are_reduced(spark, capsys):
+    children = spark.range(90).selectExpr("id % 3 AS product", "nullif(id % 2, 1) AS site")
+    links = {"products": ("product", spark.range(2)), "sites": ("site", spark.range(1))}
+
+    missing = constraints.dangling_values(children, links, F.count("*").alias("copies"))
+
+    assert rows(missing) == [("products", "2", 30), ("sites", None, 45)]
+    missing.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("Aggregate")
+
+
 def test_history_violations_equal_a_comparison_of_all_pairs(spark):
     chance = random.Random(2)
     versions = []
