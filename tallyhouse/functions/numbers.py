@@ -1,5 +1,7 @@
 """Exact arithmetic on money and quantities."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ def ratio(numerator: Column, denominator: Column, digits: int = 18, scale: int =
     """
     shift = 10 ** (scale + 1)
     truncated = F.call_function("div", numerator * shift, F.nullif(denominator, F.lit(0)))
-    return F.round(truncated.cast("decimal(19,0)") / shift, scale).cast(
-        f"decimal({digits},{scale})"
-    )
+    # Multiplying is as exact as dividing by the shift, and far cheaper for decimals.
+    quotient = truncated.cast("decimal(19,0)") * F.lit(1 / Decimal(shift))
+    return F.round(quotient, scale).cast(f"decimal({digits},{scale})")
 
 
 def cents(price: Column) -> Column:

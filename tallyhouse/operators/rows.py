@@ -4,7 +4,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from math import ceil
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +15,9 @@ ROWS_PER_TASK = 500_000
 # Work for no more tasks than this is dealt out as Spark sees fit.
 _FEW_TASKS = 8
 
+# No more 8-byte hashes of keys than this are broadcast. Beyond it all rows are shuffled instead.
+BROADCAST_HASHES = 2_000_000
+
 
 def top_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -51,8 +53,21 @@ def in_range_of(stored: DataFrame, batch: DataFrame, column: str, ranges: int =
     counts = batch.agg(*(F.approx_count_distinct(each, 0.15) for each in prefixes)).first()
     prefix = prefixes[max(length for length, count in enumerate(counts) if count <= ranges)]
     found = batch.where(value.isNotNull()).groupBy(prefix).agg(F.min(value), F.max(value)).collect()
-    tests = (value.between(*(F.lit(str(end)).cast(kind) for end in ends)) for _, *ends in found)
-    return stored.where(reduce(or_, tests, F.lit(False)))
+    if not found:
+        return stored.where(F.lit(False))
+    ends = sorted(end for _, *both in found for end in both)
+    first, *gaps, last = (F.lit(str(end)).cast(kind) for end in ends)
+    return stored.where(value.between(first, last) & _outside(value, gaps))
+
+
+def sieved_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Thin out stored rows before they are joined with a batch. All that have one of its keys stay.
+
+    The batch is read twice, and its key columns must have the types of the stored ones.
+    """
+    if batch.count() > BROADCAST_HASHES:
+        return stored
+    return _by_hash(stored, key, batch.select(F.xxhash64(*key).alias("_hash")), "left_semi")
 
 
 def missing_keys(wanted: DataFrame, present: DataFrame) -> DataFrame:
@@ -132,3 +147,18 @@ def latest_date(rows: DataFrame, column: str) -> date | None:
 def distinct_dates(rows: DataFrame, column: str = "drop_date") -> list[date]:
     """List the dates in a column, ascending. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
+def _outside(value: Column, gaps: Sequence[Column]) -> Column:
+    """Test by bisection that a value is in no gap. ``gaps`` has both ends of each, ascending."""
+    if not gaps:
+        return F.lit(True)
+    middle = len(gaps) // 4 * 2
+    below = (value <= gaps[middle]) & _outside(value, gaps[:middle])
+    return below | ((value >= gaps[middle + 1]) & _outside(value, gaps[middle + 2 :]))
+
+
+def _by_hash(
+    rows: DataFrame, key: Sequence[Column | str], hashes: DataFrame, how: str
+) -> DataFrame:
+    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), how)

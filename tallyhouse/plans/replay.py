@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import facts
 from tallyhouse.operators.facts import ALREADY_LOADED, FactSpec
-from tallyhouse.operators.rows import absent_from, in_range_of, never_broadcast, stack
+from tallyhouse.operators.rows import absent_from, in_range_of, never_broadcast, sieved_by, stack
 from tallyhouse.plans import dimensions, marts
 from tallyhouse.runtime import in_parallel, materialise
 from tallyhouse.schema import tables
@@ -50,7 +50,8 @@ def _retry(tx: Transaction, spec: FactSpec) -> DataFrame:
     products, stores = tx.read(tables.DIM_PRODUCT), tx.read(tables.DIM_STORE)
     screened = materialise(facts.resolve(_waiting(tx, spec), spec, products, stores, calendar))
 
-    stored = in_range_of(tx.read(table), screened.where("reason IS NULL"), table.key[0])
+    loadable = screened.where("reason IS NULL")
+    stored = sieved_by(in_range_of(tx.read(table), loadable, table.key[0]), loadable, table.key)
     winners = absent_from(facts.first_loadable(screened, spec), never_broadcast(stored), table.key)
     if spec.costed:
         winners = facts.pin_costs(winners, tx.read(tables.DIM_PRODUCT_COST))

@@ -6,8 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import Star
+from tallyhouse import Star, replay_quarantine
 from tallyhouse.operators import cleaning, constraints, costs, facts, feed_checks
+from tallyhouse.operators.rows import in_range_of, never_broadcast
+from tallyhouse.plans.dimensions import upsert_products
+from tallyhouse.plans.loads import load_fact
 from tallyhouse.plans.staging import stage_uploads
 from tallyhouse.policy import DEFAULT_CALENDAR
 from tallyhouse.queries.cleaning import load_reject_report
@@ -17,7 +20,7 @@ from tallyhouse.queries.reconciliation import reconciliation_daily_summary
 from tallyhouse.queries.stock import stock_on_hand
 from tallyhouse.schema import feeds, tables
 from tallyhouse.sources import csv_text
-from tests.builders import cost, day, land, product, sale, site
+from tests.builders import cost, day, frame, land, product, rows, sale, site
 
 ROWS = 6000
 SKUS = [f"K{number}" for number in range(200)]
@@ -161,3 +164,41 @@ def test_an_upload_is_read_once_for_staging_and_quarantine(spark, warehouse):
     (refused,) = tx.read(tables.QUARANTINE).collect()
     assert staged.count() == 1 and "too,few" in refused.record
     assert reads.value == 1
+
+
+@pytest.mark.parametrize(("hashes", "joined"), [(2, 1), (1, 50)])
+def test_a_replay_shuffles_only_the_stored_keys_that_wait(
+    spark, stocked, monkeypatch, hashes, joined
+):
+    sales = [sale(f"T{number:02}") for number in range(0, 100, 2)]
+    waiting = [sale("T00", 2, sku="NEW"), sale("T99", 2, sku="NEW")]
+    with stocked.transaction() as tx:
+        load_fact(tx, facts.SALES, frame(spark, feeds.TRANSACTIONS, sales + waiting))
+        upsert_products(tx, frame(spark, feeds.PRODUCTS, [product("NEW", 3)]))
+    sizes = []
+
+    def measured(stored):
+        sizes.append(stored.count())
+        return never_broadcast(stored)
+
+    monkeypatch.setattr("tallyhouse.operators.rows.BROADCAST_HASHES", hashes, raising=False)
+    # Key ranges skip nothing once many rows wait, from all over the history.
+    monkeypatch.setattr("tallyhouse.plans.replay.in_range_of", lambda stored, *_: stored)
+    monkeypatch.setattr("tallyhouse.plans.replay.never_broadcast", measured)
+
+    assert rows(replay_quarantine(stocked), "outcome") == ["already_loaded", "loaded"]
+    assert stocked.read(tables.FACT_SALES).count() == 51
+    assert sum(sizes) == joined
+
+
+@pytest.mark.parametrize("prefixes", ["", "c", "ace", "bcdeg\u00e9"])
+def test_key_ranges_keep_their_ends_and_skip_their_gaps(spark, prefixes):
+    def keys(letters, digits):
+        records = ({"key": letter + digit} for letter in letters for digit in digits)
+        return frame(spark, {"key": "string"}, records)
+
+    stored, batch = keys("abcdefg\u00e9", "0123456"), keys(prefixes, "1235")
+
+    near = in_range_of(stored, batch, "key", ranges=len(prefixes) + 1)
+
+    assert rows(near) == rows(keys(prefixes, "12345"))
