@@ -22,7 +22,10 @@ def trimmed(text: Column | str) -> Column:
 
 def normalised_sku(sku: Column | str) -> Column:
     """Trim and upper-case a SKU so that all feeds spell it alike. A blank one becomes null."""
-    return F.upper(F.nullif(trimmed(sku), F.lit("")))
+    sku = F.col(sku) if isinstance(sku, str) else sku
+    # Trimming by a list of characters is slow, and needless if both ends are visible ASCII.
+    bare = sku.between("!", "~") & F.substring(sku, -1, 1).between("!", "~")
+    return F.upper(F.when(bare, sku).otherwise(F.nullif(trimmed(sku), F.lit(""))))
 
 
 def text_flag(text: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start, parse_date
 from tallyhouse.functions.numbers import REVENUE, sum_where
 from tallyhouse.functions.text import normalised_sku
-from tallyhouse.operators.rows import computed_once, keep_first, stack
+from tallyhouse.operators.rows import computed_once, keep_first, keep_first_stored, stack
 from tallyhouse.schema import feeds
 from tallyhouse.schema.feeds import Feed
 
@@ -46,12 +46,21 @@ class Recipe:
         """Test a normalised row for its required values."""
         return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in self.required))
 
-    def complete_rows(self, raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
-        """Apply every step but the removal of invalid rows."""
-        if self.key:
-            rows = keep_first(raw.withColumns(self.normal_forms()), (self.key, "drop_date"), order)
+    def complete_rows(
+        self, raw: DataFrame, order: Sequence[str] = FILE_ORDER, stored: bool = False
+    ) -> DataFrame:
+        """Apply every step but the removal of invalid rows.
+
+        If the raw rows are ``stored``, and so cheap to read again, only the repeats are shuffled.
+        """
+        forms = self.normal_forms()
+        if not self.key:
+            rows = computed_once(raw, forms)
+        elif stored:
+            key = (forms.get(self.key, self.key), "drop_date")
+            rows = computed_once(keep_first_stored(raw, key, order), forms)
         else:
-            rows = computed_once(raw, self.normal_forms())
+            rows = keep_first(raw.withColumns(forms), (self.key, "drop_date"), order)
         return rows.where(self.is_complete())
 
 
@@ -83,14 +92,17 @@ RECIPES = {
 }
 
 
-def clean_transactions(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
+def clean_transactions(
+    raw: DataFrame, order: Sequence[str] = FILE_ORDER, stored: bool = False
+) -> DataFrame:
     """Clean sales, recompute the till's total and flag returns.
 
     Args:
         raw: Rows of the transactions feed.
         order: The columns that give a row's place within its drop.
+        stored: As for :meth:`Recipe.complete_rows`.
     """
-    sales = RECIPES[feeds.TRANSACTIONS].complete_rows(raw, order)
+    sales = RECIPES[feeds.TRANSACTIONS].complete_rows(raw, order, stored)
     return sales.withColumns(
         {
             "total_amount": F.expr("CAST(quantity * unit_price AS decimal(20,2))"),
@@ -115,9 +127,11 @@ def till_differences(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_movements(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
+def clean_movements(
+    raw: DataFrame, order: Sequence[str] = FILE_ORDER, stored: bool = False
+) -> DataFrame:
     """Clean stock movements. Wrong signs stay, so that the load can refuse them loudly."""
-    return RECIPES[feeds.MOVEMENTS].complete_rows(raw, order)
+    return RECIPES[feeds.MOVEMENTS].complete_rows(raw, order, stored)
 
 
 def clean_snapshots(raw: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import breaks_any, dangling_values
 from tallyhouse.operators.costs import choose_cost, with_cost
 from tallyhouse.operators.history import UNKNOWN_KEY
-from tallyhouse.operators.rows import keep_first, splittable
+from tallyhouse.operators.rows import keep_first, keep_first_stored, splittable
 from tallyhouse.policy import Period
 from tallyhouse.runtime import materialise
 from tallyhouse.schema import feeds, tables
@@ -34,7 +34,8 @@ class FactSpec:
     Attributes:
         feed: The raw input.
         table: The fact.
-        clean: Cleans raw rows, given the columns that order them within a drop.
+        clean: Cleans raw rows, given the columns that order them within a drop, and optionally
+            that they are ``stored``.
         site: The column that names a store or warehouse.
         site_key: The column for that site's surrogate key.
         place: The columns that give a row's place within its drop.
@@ -43,7 +44,7 @@ class FactSpec:
 
     feed: Feed
     table: Table
-    clean: Callable[[DataFrame, Sequence[str]], DataFrame]
+    clean: Callable[..., DataFrame]
     site: str = "warehouse_id"
     site_key: str = "warehouse_key"
     place: tuple[str, ...] = cleaning.FILE_ORDER
@@ -55,7 +56,7 @@ class FactSpec:
         return ("drop_date", *self.place)
 
 
-def _timed_snapshots(raw: DataFrame, _order: Sequence[str]) -> DataFrame:
+def _timed_snapshots(raw: DataFrame, _order: Sequence[str], stored: bool = False) -> DataFrame:
     """Clean reported stock and read its time, keeping the text for whoever repairs a reject."""
     text = F.col("snapshot_taken_at")
     return cleaning.clean_snapshots(raw).withColumns(
@@ -133,10 +134,13 @@ def summarise_drops(screened: DataFrame) -> DataFrame:
     )
 
 
-def first_loadable(screened: DataFrame, spec: FactSpec) -> DataFrame:
-    """Keep, of the screened rows that can load, the one of each key that was delivered first."""
+def first_loadable(screened: DataFrame, spec: FactSpec, stored: bool = False) -> DataFrame:
+    """Keep, of the screened rows that can load, the one of each key that was delivered first.
+
+    If they are ``stored``, and so cheap to read again, only the repeats are shuffled.
+    """
     loadable = screened.where("reason IS NULL").drop("reason")
-    return keep_first(loadable, spec.table.key, spec.arrival)
+    return (keep_first_stored if stored else keep_first)(loadable, spec.table.key, spec.arrival)
 
 
 def pin_costs(sales: DataFrame, costs: DataFrame | None, as_of_drop: bool = False) -> DataFrame:

@@ -8,6 +8,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime import materialise
+
 _LONGEST_PREFIX = 20
 
 ROWS_PER_TASK = 500_000
@@ -20,7 +22,11 @@ BROADCAST_HASHES = 2_000_000
 
 
 def top_rows(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
+    rows: DataFrame,
+    key: Sequence[Column | str],
+    order: Sequence[Column | str],
+    limit: int,
+    rank: str,
 ) -> DataFrame:
     """Keep the first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
 
@@ -31,11 +37,32 @@ def top_rows(
     return rows.withColumn(rank, position).where(f"{rank} <= {limit}")
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_first(
+    rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]
+) -> DataFrame:
     """Keep the first row of each key. ``dropDuplicates`` would keep an arbitrary one."""
     return top_rows(rows, key, order, 1, "_position").drop("_position")
 
 
+def keep_first_stored(
+    rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Do as :func:`keep_first`, but sort and shuffle only the rows of keys that repeat.
+
+    Those are found at once, by counting hashes of the keys. Keys that merely share a hash are told
+    apart afterwards. The rows are read three times, so they should come straight from storage.
+    """
+    counts = rows.groupBy(F.xxhash64(*key).alias("_hash")).count()
+    repeated = materialise(counts.where("count > 1").select("_hash"))
+    size = repeated.count()
+    if size == 0:
+        return rows
+    if size > BROADCAST_HASHES:
+        return keep_first(rows, key, order)
+    winners = keep_first(_by_hash(rows, key, repeated, "left_semi"), key, order)
+    return _by_hash(rows, key, repeated, "left_anti").unionByName(winners)
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the rows whose key is not stored yet."""
     return rows.join(stored.select(*key), list(key), "left_anti")

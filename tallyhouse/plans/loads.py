@@ -61,7 +61,7 @@ def load_fact(
     Args:
         tx: The open transaction, in which the dimensions are already loaded.
         spec: The fact to load.
-        raw: Any number of whole drops of its feed.
+        raw: Any number of whole drops of its feed. They are read up to three times.
         all_or_nothing: Refuse a whole drop if one of its candidates breaks a rule.
         as_of_drop: Load each drop against the dimensions as they stood on its day.
         known: An earlier state, all of which counts as having stood on any drop's day.
@@ -91,7 +91,7 @@ class FactLoad:
         self._tx, self._spec, self._as_of_drop, self._known = tx, spec, as_of_drop, known
         self._calendar = stored_calendar(tx)
         products, stores = self._members(tables.DIM_PRODUCT), self._members(tables.DIM_STORE)
-        clean, costed = spec.clean(raw, spec.place), spec.costed and not costs_pending
+        clean, costed = spec.clean(raw, spec.place, stored=True), spec.costed and not costs_pending
         if costed:
             products = costs.with_versions(products, self._cost_versions())
         rows = facts.resolve(
@@ -132,10 +132,13 @@ class FactLoad:
         """Append the absent keys, and count per drop the rows added and the orphans among them."""
         tx, spec, table = self._tx, self._spec, self._spec.table
         accepted = self._screened.where(~on_dates("drop_date", refused))
-        rows = facts.first_loadable(accepted, spec)
         if tx.loads(table):
+            # One shuffle by key serves both to drop repeats and to meet the stored keys.
+            rows = facts.first_loadable(accepted, spec)
             stored = in_range_of(tx.read(table), accepted.where("reason IS NULL"), table.key[0])
             rows = absent_from(rows, never_broadcast(stored), table.key)
+        else:
+            rows = facts.first_loadable(accepted, spec, stored=True)
         if spec.costed and "cost_key" not in rows.columns:
             rows = facts.pin_costs(rows, self._cost_versions(), self._as_of_drop)
         orphans = F.count_if("is_orphan_cost") if spec.costed else F.lit(0)

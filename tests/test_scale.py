@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import Star, replay_quarantine
 from tallyhouse.operators import cleaning, constraints, costs, facts, feed_checks
-from tallyhouse.operators.rows import in_range_of, never_broadcast
+from tallyhouse.operators.rows import in_range_of, keep_first_stored, never_broadcast, top_rows
 from tallyhouse.plans.dimensions import upsert_products
 from tallyhouse.plans.loads import load_fact
 from tallyhouse.plans.staging import stage_uploads
@@ -202,3 +202,46 @@ def test_key_ranges_keep_their_ends_and_skip_their_gaps(spark, prefixes):
     near = in_range_of(stored, batch, "key", ranges=len(prefixes) + 1)
 
     assert rows(near) == rows(keys(prefixes, "12345"))
+
+
+@pytest.mark.parametrize(("hashes", "ranked"), [(1, [2, 2]), (0, [52, 51])])
+def test_a_load_sorts_and_shuffles_only_the_rows_of_repeated_ids(
+    spark, stocked, monkeypatch, hashes, ranked
+):
+    firsts = [sale(f"T{number}") for number in range(50)]
+    repeats = [sale("T1", quantity=2), sale("T2", 2, quantity=3)]
+    sizes = []
+
+    def measured(rivals, key, *rest):
+        if "transaction_id" in key:
+            sizes.append(rivals.count())
+        return top_rows(rivals, key, *rest)
+
+    monkeypatch.setattr("tallyhouse.operators.rows.BROADCAST_HASHES", hashes, raising=False)
+    monkeypatch.setattr("tallyhouse.operators.rows.top_rows", measured)
+    with stocked.transaction() as tx:
+        load_fact(tx, facts.SALES, frame(spark, feeds.TRANSACTIONS, repeats + firsts))
+
+    assert rows(tx.read(tables.FACT_SALES), "quantity") == [1] * 50
+    assert len(set(rows(tx.read(tables.FACT_SALES), "sale_key"))) == 50
+    assert sizes == ranked
+
+
+def test_stored_cost_lists_are_cleaned_like_any_others(spark):
+    spellings = ["A", " a", "a\u3000", "B", None, None, " ", "~c", "~C\t", "D"]
+    lists = [cost(sku, price, drop) for drop in (1, 2) for price, sku in enumerate(spellings)]
+    raw = frame(spark, feeds.COSTS, reversed(lists))
+
+    clean = cleaning.RECIPES[feeds.COSTS].complete_rows(raw, stored=True)
+
+    assert rows(clean) == rows(cleaning.complete_costs(raw))
+    assert set(rows(clean, "sku", "unit_cost")) == {("A", 0), ("B", 3), ("~C", 7), ("D", 9)}
+
+
+def test_keys_that_share_a_hash_are_told_apart(spark):
+    # Spark's hashes skip nulls, so the first two keys collide.
+    keys = [("x", None), (None, "x"), ("x", None), (None, None), (None, None), ("y", "y")]
+    records = ({"a": a, "b": b, "place": place} for place, (a, b) in enumerate(keys))
+    table = frame(spark, {"a": "string", "b": "string", "place": "int"}, records)
+
+    assert rows(keep_first_stored(table, ["a", "b"], ["place"]), "place") == [0, 1, 3, 5]
